@@ -8,6 +8,7 @@ landing on one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,29 @@ DEFAULT_HOT_KEY_SHARE = 0.002
 DEFAULT_SALT_BUCKETS = 64
 
 
+# Largest table that materialize_small keeps as a local relation.
+DEFAULT_LOCAL_ROWS = 100_000
+
+
+def materialize_small(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Statistics tables (one row per group) are fetched, at most
+    ``max_rows + 1`` rows, and rebuilt as a local relation: later plans then
+    embed the values, broadcast them at a known size and never recompute
+    the aggregation that produced them.  A larger table is persisted and
+    written to the checkpoint folder instead, so it is computed once and
+    survives the loss of an executor.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return df.sparkSession.createDataFrame(rows, df.schema)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpointed = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return checkpointed
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
@@ -95,8 +119,12 @@ def left_join_dimension(
 
     A dimension of at most ``broadcast_max_rows`` rows is broadcast, so the
     fact table is never shuffled.  A larger one is joined by shuffle, with
-    hot fact keys salted; adaptive execution splits any remaining skew.
+    hot fact keys salted; adaptive execution splits any remaining skew.  A
+    streaming fact table cannot be counted ahead of time, so it is joined to
+    a large dimension by a plain shuffle join.
     """
     if dim.count() <= broadcast_max_rows:
         return fact.join(F.broadcast(dim), on=key, how="left")
+    if fact.isStreaming:
+        return fact.join(dim, on=key, how="left")
     return salted_left_join(fact, dim, key, hot_keys(fact, key, hot_key_share), salt_buckets)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscope.functions import classify_fences, money_cents
-from txnscope.operators.joins import broadcast_if_small
+from txnscope.operators.joins import broadcast_if_small, materialize_small
 from txnscope.operators.quantiles import TARGET_BROADCAST_ROWS, exact_quartiles
 from txnscope.schemas import FLAGS
 
@@ -271,7 +271,7 @@ def fence_method_comparison(
     for m, s in stats.items():
         part = s.select(group, *[F.col(c).alias(f"{c}_{m}") for c in ("Q1", "Q3", "IQR")])
         wide = part if wide is None else wide.join(part, on=group, how="full_outer")
-    small = broadcast_if_small(wide.checkpoint(), TARGET_BROADCAST_ROWS)
+    small = broadcast_if_small(materialize_small(wide), TARGET_BROADCAST_ROWS)
     joined = enriched.where(F.col(value).isNotNull()).select("TransactionID", "LoadedAt", group, value).join(
         small, on=group, how="left"
     )

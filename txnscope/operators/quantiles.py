@@ -33,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscope.operators.joins import broadcast_if_small
+from txnscope.operators.joins import broadcast_if_small, materialize_small
 
 METHODS = ("discrete", "linear", "averaged")
 QUARTILES = (0.25, 0.75)
@@ -227,11 +227,11 @@ def _select_ranks(
     vc: DataFrame, by: list[str], targets: DataFrame, buckets: int, candidate_limit: int
 ) -> DataFrame:
     """(group..., __rank, __value) for every target row."""
-    state = targets.checkpoint()
+    state = materialize_small(targets)
     too_many = (~F.col("__done")) & (F.col("__nd") > candidate_limit)
     while not state.where(too_many).isEmpty():
         refined = _histogram_pass(vc, by, state.where(too_many), buckets)
-        state = state.where(~too_many).unionByName(refined).checkpoint()
+        state = materialize_small(state.where(~too_many).unionByName(refined))
     finished = state.where(F.col("__done")).select(*by, "__rank", "__value")
     ranked = _final_pass(vc, by, state.where(~F.col("__done")))
     return finished.unionByName(ranked)
@@ -249,8 +249,8 @@ def exact_quartiles(
     """Exact Q1, Q3 and IQR per group for each requested definition.
 
     All definitions share one pre-aggregation and one selection run.  The
-    returned tables are small (one row per group) and already materialized
-    in the checkpoint folder, so using them never repeats the selection.
+    returned tables are small (one row per group) and already materialized,
+    so using them never repeats the selection.
     """
     groups = _as_list(by)
     for m in methods:
@@ -270,7 +270,7 @@ def exact_quartiles(
                 lo, hi, wt = _rank_terms(n, p, m)
                 terms[(m, i)] = (f"__lo_{m}_{i}", f"__hi_{m}_{i}", f"__wt_{m}_{i}")
                 spec_cols += [lo.alias(terms[(m, i)][0]), hi.alias(terms[(m, i)][1]), wt.alias(terms[(m, i)][2])]
-        specs = totals.select("*", *spec_cols).checkpoint()
+        specs = materialize_small(totals.select("*", *spec_cols))
         rank_cols = [name for (lo_name, hi_name, _) in terms.values() for name in (lo_name, hi_name)]
         targets = _initial_targets(specs, groups, rank_cols)
         values = _select_ranks(vc, groups, targets, bucket_count, candidate_limit)
@@ -278,9 +278,9 @@ def exact_quartiles(
             F.map_from_entries(F.collect_list(F.struct("__rank", "__value"))).alias("__x")
         )
         renamed = by_group.select(*[F.col(g).alias(f"__g_{g}") for g in groups], "__x")
-        joined = specs.join(
+        joined = materialize_small(specs.join(
             renamed, on=[F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in groups], how="left"
-        ).checkpoint()
+        ))
     finally:
         vc.unpersist()
 
@@ -312,7 +312,7 @@ def group_quartiles(
     ``averaged`` are exact.  The result is materialized, one row per group.
     """
     if method == "approx":
-        return approx_quartiles(df, by, value, accuracy).checkpoint()
+        return materialize_small(approx_quartiles(df, by, value, accuracy))
     return exact_quartiles(df, by, value, methods=(method,), **exact_options)[method]
 
 
@@ -332,7 +332,7 @@ def rank_error(
     """
     groups = _as_list(by)
     exact = exact_quartiles(df, groups, value, methods=("discrete",), **exact_options)["discrete"]
-    approx = approx_quartiles(df, groups, value, accuracy).checkpoint()
+    approx = materialize_small(approx_quartiles(df, groups, value, accuracy))
     a = approx.select(*[F.col(g).alias(f"__a_{g}") for g in groups], F.col("Q1").alias("__a1"), F.col("Q3").alias("__a3"))
     vc = value_counts(df, groups, value)
     joined = vc.join(

@@ -26,6 +26,7 @@ from txnscope.plans.incremental import merge_monthly_increment, read_monthly_tab
 from txnscope.plans.pipeline import run_pipeline
 from txnscope.session import fresh_dir, table_path
 from txnscope.sources import readers, sinks
+from txnscope.streaming import jobs as streams
 
 log = logging.getLogger("txnscope.queries")
 
@@ -288,3 +289,66 @@ def incremental_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for through in (middle, bounds["hi"], bounds["hi"]):
         merge_monthly_increment(spark, tx, cust, table, through)
     return read_monthly_table(spark, table)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _payments_stream_source(data_dir: str) -> str:
+    return streams.as_glob(table_path(data_dir, "payments"))
+
+
+def stream_clean_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments streamed through cleaning and enrichment into an appended table."""
+    base = fresh_dir(spark, "stream-enriched")
+    streams.clean_enrich_stream(
+        spark, _payments_stream_source(data_dir), customers(spark, data_dir), f"{base}/table", f"{base}/checkpoint"
+    )
+    return spark.read.parquet(f"{base}/table")
+
+
+def stream_monthly_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly region totals kept current by a streaming aggregation."""
+    base = fresh_dir(spark, "stream-monthly")
+    streams.monthly_region_stream(
+        spark, _payments_stream_source(data_dir), customers(spark, data_dir), f"{base}/table", f"{base}/checkpoint"
+    )
+    return streams.read_monthly_region(spark, f"{base}/table")
+
+
+def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivered version of each transaction, maintained from the stream."""
+    base = fresh_dir(spark, "stream-latest")
+    streams.dedup_latest_stream(spark, _payments_stream_source(data_dir), f"{base}/table", f"{base}/checkpoint")
+    return streams.read_latest_transactions(spark, f"{base}/table")
+
+
+def stream_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving transactions flagged against exact quartile fences computed
+    once over the stored payments before the stream starts."""
+    fences = group_quartiles(enrich_transactions(spark, data_dir), "Region", "Amount", method="discrete")
+    base = fresh_dir(spark, "stream-flags")
+    streams.outlier_flag_stream(
+        spark, _payments_stream_source(data_dir), customers(spark, data_dir), fences,
+        f"{base}/table", f"{base}/checkpoint",
+    )
+    return spark.read.parquet(f"{base}/table")
+
+
+def stream_region_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch quartiles per region over all transactions streamed so far."""
+    base = fresh_dir(spark, "stream-stats")
+    streams.region_stats_stream(
+        spark, _payments_stream_source(data_dir), customers(spark, data_dir), f"{base}/table", f"{base}/checkpoint"
+    )
+    return streams.read_region_stats(spark, f"{base}/table")
+
+
+def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded more than 30 days after their business date, set aside
+    by the stream into a late table (returned); the rest go on."""
+    base = fresh_dir(spark, "stream-late")
+    streams.late_quarantine_stream(
+        spark, _payments_stream_source(data_dir), f"{base}/late", f"{base}/main", f"{base}/checkpoint"
+    )
+    return streams.read_batches(spark, f"{base}/late")

@@ -263,3 +263,17 @@ EXPORT_SINGLE_CSV_SQL = MONTHLY_REGION_SQL
 EXPORT_OUTLIERS_PARQUET_SQL = FLAG_OUTLIERS_DISCRETE_SQL
 EXPORT_PARTITIONED_BY_REGION_SQL = FLAG_OUTLIERS_DISCRETE_SQL
 INCREMENTAL_MONTHLY_MERGE_SQL = MONTHLY_REGION_SQL
+
+# Rows loaded more than 30 days after their business date (UTC load day).
+STREAM_LATE_QUARANTINE_SQL = """
+SELECT TransactionID, CustomerID, TranDate, Amount, PaymentMethod, Status, LoadedAt,
+       CAST(date_diff('day', TranDate, CAST(timezone('UTC', LoadedAt) AS DATE)) AS INTEGER) AS days_late
+FROM payments
+WHERE TranDate IS NOT NULL
+  AND date_diff('day', TranDate, CAST(timezone('UTC', LoadedAt) AS DATE)) > 30"""
+
+# Streamed outputs equal the batch answers once every row has arrived.
+STREAM_CLEAN_ENRICH_SQL = ENRICH_TRANSACTIONS_SQL
+STREAM_MONTHLY_REGION_SQL = MONTHLY_REGION_SQL
+STREAM_DEDUP_LATEST_SQL = DEDUP_TRANSACTIONS_SQL
+STREAM_OUTLIER_FLAGS_SQL = FLAG_OUTLIERS_DISCRETE_SQL
