@@ -153,3 +153,11 @@ def test_batch_sketch_within_rank_bound_over_many_partitions(spark, odd_dir):
     enriched = enrich_transactions(clean_transactions(tx), cust).repartition(64)
     assert_rank_bound(enriched, approx_quartiles(enriched), accuracy=10000)
     assert_rank_bound(enriched, approx_quartiles(enriched, accuracy=100), accuracy=100)
+
+
+def test_self_check_runs_every_stage(spark):
+    from txnscope.plans.pipeline import self_check
+    checks = {r["check"]: r for r in self_check(spark, raise_on_failure=False).collect()}
+    assert len(checks) == 10
+    must_pass = set(checks) - {"unknown_status"}
+    assert all(checks[c]["passed"] for c in must_pass)

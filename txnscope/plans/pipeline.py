@@ -91,3 +91,27 @@ def run_pipeline(
         log.info("pipeline wrote %s", result.written)
         enriched.unpersist()
     return result
+
+
+def self_check(spark: SparkSession, raise_on_failure: bool = True) -> DataFrame:
+    """The job's built-in check: generate 5 customers and 50 transactions
+    (seeds 1 and 2), run every stage and test the quality properties.
+
+    Writes nothing.  Returns the (check, observed, passed) table; with
+    ``raise_on_failure`` a failed check raises ``AssertionError``.
+    """
+    from txnscope.operators.quality import quality_checks
+
+    customers = generate_customers(spark, seed=1, n_customers=5)
+    transactions = generate_transactions(spark, seed=2, n_transactions=50)
+    result = run_pipeline(spark, output_base="", transactions=transactions, customers=customers, write=False)
+    clean = clean_transactions(transactions)
+    checks = quality_checks(
+        transactions, customers, clean, result.enriched, result.monthly, attach_fences(result.enriched, result.stats,
+                                                                                       sort=False)
+    ).collect()
+    result.enriched.unpersist()
+    failed = [r["check"] for r in checks if not r["passed"]]
+    if failed and raise_on_failure:
+        raise AssertionError(f"self check failed: {', '.join(failed)}")
+    return spark.createDataFrame(checks)
