@@ -26,23 +26,36 @@ DEFAULT_SALT_BUCKETS = 64
 DEFAULT_LOCAL_ROWS = 100_000
 
 
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def materialize(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> tuple[DataFrame, list | None]:
+    """Compute ``df`` once and cut its lineage; return it and, if small, its rows.
 
     Statistics tables (one row per group) are fetched, at most
     ``max_rows + 1`` rows, and rebuilt as a local relation: later plans then
     embed the values, broadcast them at a known size and never recompute
     the aggregation that produced them.  A larger table is persisted and
     written to the checkpoint folder instead, so it is computed once and
-    survives the loss of an executor.
+    survives the loss of an executor; its rows are not returned.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
-        return df.sparkSession.createDataFrame(rows, df.schema)
+        return df.sparkSession.createDataFrame(rows, df.schema), rows
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     checkpointed = kept.checkpoint(eager=True)
     kept.unpersist()
-    return checkpointed
+    return checkpointed, None
+
+
+def materialize_small(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
+    """:func:`materialize` without the rows."""
+    return materialize(df, max_rows)[0]
+
+
+def broadcast_materialized(df: DataFrame, rows: list | None, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for a table from :func:`materialize`: its size is known
+    when its rows were fetched, and is counted otherwise."""
+    if rows is not None:
+        return F.broadcast(df) if len(rows) <= max_rows else df
+    return broadcast_if_small(df, max_rows)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscope.operators.joins import broadcast_if_small, materialize_small
+from txnscope.operators.joins import broadcast_if_small, broadcast_materialized, materialize, materialize_small
 
 METHODS = ("discrete", "linear", "averaged")
 QUARTILES = (0.25, 0.75)
@@ -182,10 +182,10 @@ def _initial_targets(specs: DataFrame, by: list[str], rank_cols: list[str]) -> D
     )
 
 
-def _candidates(vc: DataFrame, by: list[str], targets: DataFrame) -> DataFrame:
+def _candidates(vc: DataFrame, by: list[str], targets: DataFrame, rows: list | None) -> DataFrame:
     """Value rows of each target's group that lie in the target's range."""
     renamed = targets.select(*[F.col(g).alias(f"__t_{g}") for g in by], *[c for c in targets.columns if c not in by])
-    small = broadcast_if_small(renamed, TARGET_BROADCAST_ROWS)
+    small = broadcast_materialized(renamed, rows, TARGET_BROADCAST_ROWS)
     cond = [F.col(g).eqNullSafe(F.col(f"__t_{g}")) for g in by]
     joined = vc.join(small, on=cond, how="inner").where(
         _finite(F.col("__v")) & (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
@@ -193,9 +193,9 @@ def _candidates(vc: DataFrame, by: list[str], targets: DataFrame) -> DataFrame:
     return joined.select(*by, *[c for c in renamed.columns if not c.startswith("__t_")], "__v", "__w")
 
 
-def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, buckets: int) -> DataFrame:
+def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, rows: list | None, buckets: int) -> DataFrame:
     """Narrow each pending target to the one bucket of its range holding its rank."""
-    c = _candidates(vc, by, pending)
+    c = _candidates(vc, by, pending, rows)
     lo_half, span = F.col("__lo") / 2, F.col("__hi") / 2 - F.col("__lo") / 2
     bucket = F.when(
         span > 0,
@@ -224,9 +224,9 @@ def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, buckets: i
     )
 
 
-def _final_pass(vc: DataFrame, by: list[str], targets: DataFrame) -> DataFrame:
+def _final_pass(vc: DataFrame, by: list[str], targets: DataFrame, rows: list | None) -> DataFrame:
     """Exact value at each target rank, ranking at most the candidate limit per target."""
-    c = _candidates(vc, by, targets)
+    c = _candidates(vc, by, targets, rows)
     order = Window.partitionBy(*by, "__rank").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     c = c.withColumn("__cum", F.sum("__w").over(order))
     return c.where(F.col("__below") + F.col("__cum") >= F.col("__rank")).groupBy(*by, "__rank").agg(
@@ -237,14 +237,31 @@ def _final_pass(vc: DataFrame, by: list[str], targets: DataFrame) -> DataFrame:
 def _select_ranks(
     vc: DataFrame, by: list[str], targets: DataFrame, buckets: int, candidate_limit: int
 ) -> DataFrame:
-    """(group..., __rank, __value) for every target row."""
-    state = materialize_small(targets)
-    too_many = (~F.col("__done")) & (F.col("__nd") > candidate_limit)
-    while not state.where(too_many).isEmpty():
-        refined = _histogram_pass(vc, by, state.where(too_many), buckets)
-        state = materialize_small(state.where(~too_many).unionByName(refined))
+    """(group..., __rank, __value) for every target row.
+
+    The target table (groups x ranks) is materialized after each pass.  When
+    it is small its rows are on hand, so whether another pass is needed and
+    the size of each broadcast are known without running a job.
+    """
+    def too_many(row) -> bool:
+        return (not row["__done"]) and row["__nd"] > candidate_limit
+
+    too_many_col = (~F.col("__done")) & (F.col("__nd") > candidate_limit)
+    state, rows = materialize(targets)
+    while True:
+        if rows is not None:
+            pending_rows = [r for r in rows if too_many(r)]
+            if not pending_rows:
+                break
+        elif state.where(too_many_col).isEmpty():
+            break
+        else:
+            pending_rows = None
+        refined = _histogram_pass(vc, by, state.where(too_many_col), pending_rows, buckets)
+        state, rows = materialize(state.where(~too_many_col).unionByName(refined))
     finished = state.where(F.col("__done")).select(*by, "__rank", "__value")
-    ranked = _final_pass(vc, by, state.where(~F.col("__done")))
+    open_rows = None if rows is None else [r for r in rows if not r["__done"]]
+    ranked = _final_pass(vc, by, state.where(~F.col("__done")), open_rows)
     return finished.unionByName(ranked)
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscope import schemas
 from txnscope.operators.clean import clean_transactions
 from txnscope.operators.enrich import enrich_transactions
+from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from txnscope.operators.outliers import attach_fences
 from txnscope.operators.quantiles import group_quartiles
 from txnscope.operators.reports import region_reports, region_trend
 from txnscope.operators.summaries import monthly_region
 from txnscope.sources.generate import generate_customers, generate_transactions
 from txnscope.sources.readers import load_customers, load_transactions, report_regions_frame
+from txnscope.session import fresh_dir
 from txnscope.sources.sinks import write_csv, write_parquet
 
 log = logging.getLogger("txnscope.pipeline")
@@ -35,6 +37,13 @@ class PipelineResult:
     reports: DataFrame
     trend: DataFrame
     written: dict[str, str] = field(default_factory=dict)
+    kept: DataFrame | None = None
+
+    def release(self) -> None:
+        """Free the cached enriched table of a small-input run, if any."""
+        if self.kept is not None:
+            self.kept.unpersist()
+            self.kept = None
 
 
 def run_pipeline(
@@ -48,6 +57,7 @@ def run_pipeline(
     single_file: bool = False,
     write_parquet_copy: bool = False,
     write: bool = True,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> PipelineResult:
     """Run the whole job and write its outputs below ``output_base``.
 
@@ -57,8 +67,15 @@ def run_pipeline(
     replaced whole), optionally ``outlib.tx_outliers`` as Parquet, plus the
     region reports ``region_reports.csv`` and ``region_trend.csv``.
 
-    The enriched table feeds three outputs, so it is persisted once and
-    released at the end; a lost block is recomputed from its lineage.
+    The enriched table feeds every output.  When the customer table is
+    small enough to broadcast, each output recomputes it from the scan,
+    reading only the columns that output needs, which is cheaper than
+    holding every column in a cache.  When the customers must be joined by
+    shuffle, the enriched rows are written once as Parquet below the shared
+    folder and every output reads that table instead.  An input that
+    arrives in fewer splits than the cluster has cores (one large file, say)
+    would leave every pass to a few tasks, so it is spread over the cores
+    once and kept for the run instead.
     """
     if isinstance(transactions, str):
         transactions = load_transactions(spark, transactions)
@@ -73,12 +90,19 @@ def run_pipeline(
     if isinstance(report_regions, list):
         report_regions = report_regions_frame(spark, report_regions)
 
-    enriched = enrich_transactions(clean_transactions(transactions), customers)
-    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = enrich_transactions(clean_transactions(transactions), customers, broadcast_max_rows=broadcast_max_rows)
+    cores = spark.sparkContext.defaultParallelism
+    kept = None
+    if write and customers.count() > broadcast_max_rows:
+        path = write_parquet(enriched, fresh_dir(spark, "enriched"), "enriched")
+        enriched = spark.read.parquet(path)
+    elif transactions.rdd.getNumPartitions() < cores:
+        kept = enriched = enriched.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
     monthly = monthly_region(enriched)
     stats = group_quartiles(enriched, "Region", "Amount", method=quartiles, accuracy=accuracy)
+    unsorted = attach_fences(enriched, stats, sort=False)
     outliers = attach_fences(enriched, stats)
-    reports = region_reports(attach_fences(enriched, stats, sort=False), report_regions)
+    reports = region_reports(unsorted, report_regions)
     trend = region_trend(monthly, report_regions)
     result = PipelineResult(transactions, customers, enriched, monthly, stats, outliers, reports, trend)
     if write:
@@ -87,9 +111,10 @@ def run_pipeline(
         result.written["region_reports"] = write_csv(reports, output_base, "region_reports.csv", True)
         result.written["region_trend"] = write_csv(trend, output_base, "region_trend.csv", True)
         if write_parquet_copy:
-            result.written["outlib.tx_outliers"] = write_parquet(outliers, output_base, "outlib.tx_outliers")
+            # Parquet readers do not keep row order, so the copy skips the sort.
+            result.written["outlib.tx_outliers"] = write_parquet(unsorted, output_base, "outlib.tx_outliers")
         log.info("pipeline wrote %s", result.written)
-        enriched.unpersist()
+    result.kept = kept
     return result
 
 
@@ -110,7 +135,7 @@ def self_check(spark: SparkSession, raise_on_failure: bool = True) -> DataFrame:
         transactions, customers, clean, result.enriched, result.monthly, attach_fences(result.enriched, result.stats,
                                                                                        sort=False)
     ).collect()
-    result.enriched.unpersist()
+    result.release()
     failed = [r["check"] for r in checks if not r["passed"]]
     if failed and raise_on_failure:
         raise AssertionError(f"self check failed: {', '.join(failed)}")

@@ -20,7 +20,8 @@ from txnscope.operators import quality, reports, summaries
 from txnscope.operators.clean import clean_transactions as _clean
 from txnscope.operators.clean import latest_versions, split_schema_violations
 from txnscope.operators.enrich import enrich_transactions as _enrich
-from txnscope.operators.outliers import attach_fences, flag_outliers as _flag
+from txnscope.operators.outliers import attach_fences, outlier_order
+from txnscope.operators.outliers import flag_outliers as _flag
 from txnscope.operators.quantiles import exact_quartiles, group_quartiles, rank_error
 from txnscope.plans.incremental import merge_monthly_increment, read_monthly_table
 from txnscope.plans.pipeline import run_pipeline
@@ -258,11 +259,14 @@ def _pipeline(spark: SparkSession, data_dir: str, quartiles: str) -> DataFrame:
         quartiles=quartiles,
         write_parquet_copy=True,
     )
-    return result.outliers
+    result.release()
+    written = spark.read.parquet(result.written["outlib.tx_outliers"])
+    return written.orderBy(*outlier_order(written))
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job with sketch quartiles; returns the outlier table."""
+    """The whole job with sketch quartiles; returns the outlier table as
+    written (read back from its Parquet copy), in output order."""
     return _pipeline(spark, data_dir, "approx")
 
 
