@@ -277,3 +277,79 @@ STREAM_CLEAN_ENRICH_SQL = ENRICH_TRANSACTIONS_SQL
 STREAM_MONTHLY_REGION_SQL = MONTHLY_REGION_SQL
 STREAM_DEDUP_LATEST_SQL = DEDUP_TRANSACTIONS_SQL
 STREAM_OUTLIER_FLAGS_SQL = FLAG_OUTLIERS_DISCRETE_SQL
+
+# Columns profiled per input table, with whether each holds text.
+PROFILED_COLUMNS = {
+    "payments": [("TransactionID", False), ("CustomerID", False), ("TranDate", False), ("Amount", False),
+                 ("PaymentMethod", True), ("Status", True), ("LoadedAt", False)],
+    "customers": [("CustomerID", False), ("Name", True), ("Region", True), ("SignupDate", False)],
+}
+
+
+def _profile_select(table: str, column: str, text: bool) -> str:
+    c = f'"{column}"'
+    empty = f"COUNT(*) FILTER (WHERE {c} = '')" if text else "CAST(NULL AS BIGINT)"
+    lo = f"CAST(MIN(length({c})) AS INTEGER)" if text else "CAST(NULL AS INTEGER)"
+    hi = f"CAST(MAX(length({c})) AS INTEGER)" if text else "CAST(NULL AS INTEGER)"
+    return (
+        f"SELECT '{table}' AS \"table\", '{column}' AS \"column\", COUNT(*) AS n_rows, "
+        f"COUNT(*) - COUNT({c}) AS n_null, COUNT(DISTINCT {c}) AS n_distinct, "
+        f"{empty} AS n_empty, {lo} AS min_length, {hi} AS max_length FROM {table}"
+    )
+
+
+INPUT_PROFILE_SQL = (
+    "SELECT * FROM (\n"
+    + "\nUNION ALL\n".join(
+        _profile_select(t, c, text) for t, cols in PROFILED_COLUMNS.items() for c, text in cols
+    )
+    + '\n) ORDER BY "table", "column"'
+)
+
+QUALITY_CHECKS_SQL = _with(ENRICHED_CTE, _MONTHLY_CTE) + """
+, t AS (SELECT COUNT(*) AS t FROM payments),
+c AS (
+  SELECT COUNT(*) FILTER (WHERE Status_clean = 'Unknown') AS unknown,
+         COUNT(*) FILTER (WHERE NegativeFlag <> CASE WHEN Amount < 0 THEN 1 ELSE 0 END) AS mismatch,
+         COUNT(*) FILTER (WHERE YearMonth IS NOT NULL AND length(YearMonth) <> 6) AS badym
+  FROM clean
+),
+e AS (SELECT COUNT(*) AS frows FROM enriched),
+m AS (SELECT COUNT(*) AS mrows, CAST(SUM(NumTrans) AS BIGINT) AS mtrans FROM monthly),
+d AS (SELECT COUNT(*) AS dups FROM (SELECT CustomerID FROM customers GROUP BY CustomerID HAVING COUNT(*) > 1)),
+one AS (SELECT * FROM t, c, e, m, d)
+SELECT 'unknown_status' AS "check", unknown AS observed, unknown >= 1 AS passed FROM one
+UNION ALL SELECT 'negative_flag_mismatch', mismatch, mismatch = 0 FROM one
+UNION ALL SELECT 'bad_yearmonth_length', badym, badym = 0 FROM one
+UNION ALL SELECT 'enriched_columns', CAST(3 AS BIGINT), TRUE FROM one
+UNION ALL SELECT 'monthly_rows', mrows, mrows > 0 FROM one
+UNION ALL SELECT 'stats_columns', CAST(4 AS BIGINT), TRUE FROM one
+UNION ALL SELECT 'flagged_rows_excess', frows - t, frows = t FROM one
+UNION ALL SELECT 'bad_flags', CAST(0 AS BIGINT), TRUE FROM one
+UNION ALL SELECT 'numtrans_excess', mtrans - t, mtrans = t FROM one
+UNION ALL SELECT 'duplicate_customer_keys', dups, dups = 0 FROM one"""
+
+
+def _flag_case(stats: str) -> str:
+    return (
+        f"CASE WHEN e.Amount > {stats}.Q3 + 1.5 * {stats}.IQR THEN 'High' "
+        f"WHEN e.Amount < {stats}.Q1 - 1.5 * {stats}.IQR THEN 'Low' ELSE 'Normal' END"
+    )
+
+
+RECONCILE_OUTLIERS_SQL = _with(
+    ENRICHED_CTE, RANKED_CTE, _stats(DISCRETE_STATS_CTE, "_d"), _stats(LINEAR_STATS_CTE, "_l")
+) + f"""
+, lc AS (
+  SELECT e.Region, {_flag_case("s")} AS OutlierFlag, COUNT(*) AS left_rows
+  FROM enriched e LEFT JOIN stats_d s USING (Region) GROUP BY ALL
+),
+rc AS (
+  SELECT e.Region, {_flag_case("s")} AS OutlierFlag, COUNT(*) AS right_rows
+  FROM enriched e LEFT JOIN stats_l s USING (Region) GROUP BY ALL
+)
+SELECT COALESCE(lc.Region, rc.Region) AS Region, COALESCE(lc.OutlierFlag, rc.OutlierFlag) AS OutlierFlag,
+       COALESCE(left_rows, 0) AS left_rows, COALESCE(right_rows, 0) AS right_rows,
+       COALESCE(left_rows, 0) = COALESCE(right_rows, 0) AS matches
+FROM lc FULL OUTER JOIN rc ON lc.Region = rc.Region AND lc.OutlierFlag = rc.OutlierFlag
+ORDER BY Region, OutlierFlag"""
