@@ -289,3 +289,28 @@ def fence_method_comparison(
     return out.where(differs).orderBy(
         F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last(), "TransactionID", "LoadedAt"
     )
+
+
+def status_transitions(transactions: DataFrame) -> DataFrame:
+    """Re-delivered transactions whose status changed, per month and change.
+
+    Per TransactionID, the first and latest delivered versions (by LoadedAt)
+    are compared; a transaction counts when it has more than one distinct
+    LoadedAt and its Status differs between the two (null compared as a
+    value).  One row per (YearMonth of TranDate, first_status,
+    latest_status) with the number of transactions and their latest total.
+    The per-transaction step is a hash aggregate on a high-cardinality key.
+    """
+    per_tx = transactions.groupBy("TransactionID").agg(
+        F.min_by("Status", "LoadedAt").alias("first_status"),
+        F.max_by("Status", "LoadedAt").alias("latest_status"),
+        F.count_distinct("LoadedAt").alias("__versions"),
+        F.max_by("TranDate", "LoadedAt").alias("__date"),
+        F.max_by("Amount", "LoadedAt").alias("__amount"),
+    )
+    changed = per_tx.where((F.col("__versions") > 1) & ~F.col("first_status").eqNullSafe(F.col("latest_status")))
+    keys = [F.date_format("__date", "yyyyMM").alias("YearMonth"), "first_status", "latest_status"]
+    return changed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        (F.sum(money_cents("__amount")).cast("double") / F.lit(100.0)).alias("TotalAmt"),
+    ).orderBy(*[F.col(c).asc_nulls_first() for c in ("YearMonth", "first_status", "latest_status")])

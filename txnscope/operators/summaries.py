@@ -133,3 +133,29 @@ def status_values(tx: DataFrame) -> DataFrame:
 def legacy_dates(tx: DataFrame) -> DataFrame:
     """TransactionID, TranDate and the date as legacy text such as '01JAN2024'."""
     return tx.select("TransactionID", "TranDate", legacy_date("TranDate").alias("TranDateText"))
+
+
+# Arrival delays, in days after the business date, that load_lag_profile counts up to.
+LAG_LIMITS = (1, 7, 30, 150)
+
+
+def load_lag_profile(tx: DataFrame, limits: tuple[int, ...] = LAG_LIMITS) -> DataFrame:
+    """Per UTC load month: rows, and how many arrived within each delay.
+
+    The delay is the load date (UTC) minus TranDate, in days.  within_<d>d
+    counts rows with a delay of at most d days; rows without a TranDate are
+    counted in no_date.  This shows which late-row threshold or stream
+    watermark would keep which share of the rows.
+    """
+    lag = F.datediff(F.to_date("LoadedAt"), F.col("TranDate"))
+    within = [F.count_if(lag <= F.lit(d)).alias(f"within_{d}d") for d in limits]
+    return (
+        tx.groupBy(F.date_format("LoadedAt", "yyyyMM").alias("LoadMonth"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            *within,
+            F.count_if(F.col("TranDate").isNull()).alias("no_date"),
+            F.max(lag).cast("int").alias("max_days_late"),
+        )
+        .orderBy(F.col("LoadMonth").asc_nulls_first())
+    )

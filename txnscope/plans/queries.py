@@ -356,3 +356,16 @@ def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _payments_stream_source(data_dir), f"{base}/late", f"{base}/main", f"{base}/checkpoint"
     )
     return streams.read_batches(spark, f"{base}/late")
+
+
+# ---------------------------------------------------------------- delivery
+
+
+def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows arrive after their business date, per load month."""
+    return summaries.load_lag_profile(payments(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions re-delivered with a changed status, per month and change."""
+    return quality.status_transitions(payments(spark, data_dir))

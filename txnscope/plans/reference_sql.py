@@ -353,3 +353,33 @@ SELECT COALESCE(lc.Region, rc.Region) AS Region, COALESCE(lc.OutlierFlag, rc.Out
        COALESCE(left_rows, 0) = COALESCE(right_rows, 0) AS matches
 FROM lc FULL OUTER JOIN rc ON lc.Region = rc.Region AND lc.OutlierFlag = rc.OutlierFlag
 ORDER BY Region, OutlierFlag"""
+
+LOAD_LAG_PROFILE_SQL = """
+WITH l AS (
+  SELECT strftime(timezone('UTC', LoadedAt), '%Y%m') AS LoadMonth, TranDate,
+         date_diff('day', TranDate, CAST(timezone('UTC', LoadedAt) AS DATE)) AS lag
+  FROM payments
+)
+SELECT LoadMonth, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE lag <= 1) AS within_1d,
+       COUNT(*) FILTER (WHERE lag <= 7) AS within_7d,
+       COUNT(*) FILTER (WHERE lag <= 30) AS within_30d,
+       COUNT(*) FILTER (WHERE lag <= 150) AS within_150d,
+       COUNT(*) FILTER (WHERE TranDate IS NULL) AS no_date,
+       CAST(MAX(lag) AS INTEGER) AS max_days_late
+FROM l GROUP BY LoadMonth ORDER BY LoadMonth NULLS FIRST"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH v AS (
+  SELECT TransactionID,
+         arg_min_null(Status, LoadedAt) AS first_status,
+         arg_max_null(Status, LoadedAt) AS latest_status,
+         COUNT(DISTINCT LoadedAt) AS versions,
+         arg_max_null(TranDate, LoadedAt) AS d,
+         arg_max_null(Amount, LoadedAt) AS Amount
+  FROM payments GROUP BY TransactionID
+)
+SELECT strftime(d, '%Y%m') AS YearMonth, first_status, latest_status, COUNT(*) AS transactions,
+       {MONEY_TOTAL} AS TotalAmt
+FROM v WHERE versions > 1 AND first_status IS DISTINCT FROM latest_status
+GROUP BY ALL ORDER BY YearMonth NULLS FIRST, first_status NULLS FIRST, latest_status NULLS FIRST"""
