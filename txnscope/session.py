@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,21 +45,31 @@ def build_session(
     return builder.getOrCreate()
 
 
+log = logging.getLogger("txnscope.session")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep work between runs write here, never
-    to a machine-local temporary folder.
+    to a machine-local temporary folder.  A folder set with
+    ``SparkContext.setCheckpointDir`` counts as well.  Only a local-mode
+    session (one machine, so nothing to share) with neither gets a fresh
+    temporary folder; on a cluster the setting is required.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach"
-        )
-    return configured.rstrip("/")
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="txnscope-")
+        sc.setCheckpointDir(folder)
+        log.warning("spark.checkpoint.dir is not set; using %s for this local session", folder)
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
