@@ -278,3 +278,12 @@ def test_materialize_small_cuts_lineage(spark):
     assert sorted(r["x"] for r in local.collect()) == list(range(0, 20, 2))
     big = materialize_small(df, max_rows=3)
     assert big.count() == 10
+
+
+def test_rows_of_region_and_count_where(spark):
+    flagged = flagged_sample(spark)
+    north = reports.rows_of_region(flagged, "north")
+    assert sorted({r["Region"] for r in north.collect()}) == ["NORTH", "North"]
+    row = summaries.count_where(flagged, F.col("OutlierFlag") == "High").first()
+    assert (row["rows"], row["matching"]) == (9, 1)
+    assert tuple(summaries.count_where(flagged).first()) == (9, 9)

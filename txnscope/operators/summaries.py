@@ -159,3 +159,10 @@ def load_lag_profile(tx: DataFrame, limits: tuple[int, ...] = LAG_LIMITS) -> Dat
         )
         .orderBy(F.col("LoadMonth").asc_nulls_first())
     )
+
+
+def count_where(df: DataFrame, predicate=None) -> DataFrame:
+    """One row: ``rows`` (all rows) and ``matching`` (rows where ``predicate``
+    holds; all rows when no predicate is given), from one aggregate."""
+    match = F.count_if(predicate) if predicate is not None else F.count(F.lit(1))
+    return df.agg(F.count(F.lit(1)).alias("rows"), match.alias("matching"))
