@@ -58,12 +58,17 @@ def write_parquet(df: DataFrame, base_path: str, subdir: str) -> str:
 def write_partitioned(df: DataFrame, path: str, column: str = "Region") -> str:
     """Write Parquet with one sub-folder per distinct value of ``column``.
 
-    Readers that filter on the value read only its folder.  The rows are
-    not repartitioned by the column first: that would send a large region to
-    a single task.  Each task writes one file per value it holds instead.
+    Readers that filter on the value read only its folder.  Rows are
+    range-partitioned on (value, row hash) first: each task then holds one
+    or two values, so the table is written as about one file per task
+    instead of one per task and value, and a value holding a large share of
+    the rows still spreads over many tasks, which a plain partitioning by
+    the value would not do.
     """
     folder = f"{column}{PARTITION_SUFFIX}"
-    df.withColumn(folder, F.col(column)).write.mode("overwrite").partitionBy(folder).parquet(path)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    laid_out = df.withColumn(folder, F.col(column)).repartitionByRange(F.col(folder), spread)
+    laid_out.write.mode("overwrite").partitionBy(folder).parquet(path)
     return path
 
 
