@@ -175,3 +175,14 @@ def test_command_line_runs_the_job(spark, small_dir, scratch):
     assert monthly.count() > 0
     assert len([f for f in os.listdir(os.path.join(scratch, "tx_outliers.csv")) if f.startswith("part-")
                 and not f.endswith(".crc")]) == 1
+
+
+def test_stream_salts_given_hot_keys_for_large_dimension(spark, small_dir, scratch):
+    tx, parts = landing_folder(spark, small_dir, scratch, 3)
+    cust = readers.load_customers(spark, table_path(small_dir, "customers"))
+    landing = os.path.join(scratch, "landing")
+    move_in(parts, landing, 3)
+    out, ck = os.path.join(scratch, "enriched"), os.path.join(scratch, "ck")
+    streams.clean_enrich_stream(spark, landing, cust, out, ck, files_per_batch=1,
+                                broadcast_max_rows=0, keys_to_salt=[1000], salt_buckets=5)
+    assert_same_rows(rows(spark.read.parquet(out)), rows(enrich_transactions(clean_transactions(tx), cust)))

@@ -21,6 +21,7 @@ def enrich_transactions(
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     hot_key_share: float = DEFAULT_HOT_KEY_SHARE,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    keys_to_salt: list | None = None,
 ) -> DataFrame:
     """Append Name, Region and SignupDate of each transaction's customer.
 
@@ -28,7 +29,8 @@ def enrich_transactions(
     unmatched or null key gives one row with no customer.  A null Name becomes
     'Unknown_<CustomerID>' (null when the key is null) and a null Region
     becomes 'Unknown', whether or not the customer matched.  Values are not
-    trimmed or case-folded.
+    trimmed or case-folded.  ``keys_to_salt`` names hot customer keys for
+    the shuffle join instead of counting them (needed for streams).
     """
     dim = customers.select(key, "Name", "Region", "SignupDate")
     joined = left_join_dimension(
@@ -36,6 +38,7 @@ def enrich_transactions(
         broadcast_max_rows=broadcast_max_rows,
         hot_key_share=hot_key_share,
         salt_buckets=salt_buckets,
+        keys_to_salt=keys_to_salt,
     )
     return joined.select(
         *[F.col(c) for c in tx_clean.columns],

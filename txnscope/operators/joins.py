@@ -127,17 +127,20 @@ def left_join_dimension(
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     hot_key_share: float = DEFAULT_HOT_KEY_SHARE,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    keys_to_salt: list | None = None,
 ) -> DataFrame:
     """Left equi-join of a fact table to a dimension, keeping every fact row.
 
     A dimension of at most ``broadcast_max_rows`` rows is broadcast, so the
     fact table is never shuffled.  A larger one is joined by shuffle, with
-    hot fact keys salted; adaptive execution splits any remaining skew.  A
-    streaming fact table cannot be counted ahead of time, so it is joined to
-    a large dimension by a plain shuffle join.
+    hot fact keys salted; adaptive execution splits any remaining skew.  Hot
+    keys are found by counting the fact table unless ``keys_to_salt`` names
+    them; a streaming fact table cannot be counted ahead of time, so a
+    stream is salted only on the keys it is given (found, say, from the
+    stored history).
     """
     if dim.count() <= broadcast_max_rows:
         return fact.join(F.broadcast(dim), on=key, how="left")
-    if fact.isStreaming:
-        return fact.join(dim, on=key, how="left")
-    return salted_left_join(fact, dim, key, hot_keys(fact, key, hot_key_share), salt_buckets)
+    if keys_to_salt is None:
+        keys_to_salt = [] if fact.isStreaming else hot_keys(fact, key, hot_key_share)
+    return salted_left_join(fact, dim, key, keys_to_salt, salt_buckets)
