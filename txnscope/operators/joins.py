@@ -50,14 +50,6 @@ def materialize_small(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> Data
     return materialize(df, max_rows)[0]
 
 
-def broadcast_materialized(df: DataFrame, rows: list | None, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a table from :func:`materialize`: its size is known
-    when its rows were fetched, and is counted otherwise."""
-    if rows is not None:
-        return F.broadcast(df) if len(rows) <= max_rows else df
-    return broadcast_if_small(df, max_rows)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 

@@ -33,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscope.operators.joins import broadcast_if_small, broadcast_materialized, materialize, materialize_small
+from txnscope.operators.joins import broadcast_if_small, materialize, materialize_small
 
 METHODS = ("discrete", "linear", "averaged")
 QUARTILES = (0.25, 0.75)
@@ -182,10 +182,17 @@ def _initial_targets(specs: DataFrame, by: list[str], rank_cols: list[str]) -> D
     )
 
 
-def _candidates(vc: DataFrame, by: list[str], targets: DataFrame, rows: list | None) -> DataFrame:
-    """Value rows of each target's group that lie in the target's range."""
+def _candidates(vc: DataFrame, by: list[str], targets: DataFrame, n_targets: int | None) -> DataFrame:
+    """Value rows of each target's group that lie in the target's range.
+
+    ``n_targets`` is the size of the target table when known, else None and
+    the table is counted before it is broadcast.
+    """
     renamed = targets.select(*[F.col(g).alias(f"__t_{g}") for g in by], *[c for c in targets.columns if c not in by])
-    small = broadcast_materialized(renamed, rows, TARGET_BROADCAST_ROWS)
+    if n_targets is None:
+        small = broadcast_if_small(renamed, TARGET_BROADCAST_ROWS)
+    else:
+        small = F.broadcast(renamed) if n_targets <= TARGET_BROADCAST_ROWS else renamed
     cond = [F.col(g).eqNullSafe(F.col(f"__t_{g}")) for g in by]
     joined = vc.join(small, on=cond, how="inner").where(
         _finite(F.col("__v")) & (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
@@ -193,9 +200,9 @@ def _candidates(vc: DataFrame, by: list[str], targets: DataFrame, rows: list | N
     return joined.select(*by, *[c for c in renamed.columns if not c.startswith("__t_")], "__v", "__w")
 
 
-def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, rows: list | None, buckets: int) -> DataFrame:
+def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, n_pending: int | None, buckets: int) -> DataFrame:
     """Narrow each pending target to the one bucket of its range holding its rank."""
-    c = _candidates(vc, by, pending, rows)
+    c = _candidates(vc, by, pending, n_pending)
     lo_half, span = F.col("__lo") / 2, F.col("__hi") / 2 - F.col("__lo") / 2
     bucket = F.when(
         span > 0,
@@ -224,9 +231,9 @@ def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, rows: list
     )
 
 
-def _final_pass(vc: DataFrame, by: list[str], targets: DataFrame, rows: list | None) -> DataFrame:
+def _final_pass(vc: DataFrame, by: list[str], targets: DataFrame, n_targets: int | None) -> DataFrame:
     """Exact value at each target rank, ranking at most the candidate limit per target."""
-    c = _candidates(vc, by, targets, rows)
+    c = _candidates(vc, by, targets, n_targets)
     order = Window.partitionBy(*by, "__rank").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     c = c.withColumn("__cum", F.sum("__w").over(order))
     return c.where(F.col("__below") + F.col("__cum") >= F.col("__rank")).groupBy(*by, "__rank").agg(
@@ -235,14 +242,27 @@ def _final_pass(vc: DataFrame, by: list[str], targets: DataFrame, rows: list | N
 
 
 def _select_ranks(
-    vc: DataFrame, by: list[str], targets: DataFrame, buckets: int, candidate_limit: int
+    vc: DataFrame,
+    by: list[str],
+    targets: DataFrame,
+    buckets: int,
+    candidate_limit: int,
+    target_bound: int | None,
 ) -> DataFrame:
     """(group..., __rank, __value) for every target row.
 
-    The target table (groups x ranks) is materialized after each pass.  When
-    it is small its rows are on hand, so whether another pass is needed and
-    the size of each broadcast are known without running a job.
+    ``target_bound`` bounds the number of targets when every group is known
+    to have at most ``candidate_limit`` distinct values: then no histogram
+    pass is needed and the targets go straight to the final ranking.
+    Otherwise the target table is materialized after each pass; when it is
+    small its rows are on hand, so whether another pass is needed and the
+    size of each broadcast are known without running a job.
     """
+    if target_bound is not None:
+        finished = targets.where(F.col("__done")).select(*by, "__rank", "__value")
+        ranked = _final_pass(vc, by, targets.where(~F.col("__done")), target_bound)
+        return finished.unionByName(ranked)
+
     def too_many(row) -> bool:
         return (not row["__done"]) and row["__nd"] > candidate_limit
 
@@ -250,18 +270,18 @@ def _select_ranks(
     state, rows = materialize(targets)
     while True:
         if rows is not None:
-            pending_rows = [r for r in rows if too_many(r)]
-            if not pending_rows:
+            pending = sum(1 for r in rows if too_many(r))
+            if not pending:
                 break
         elif state.where(too_many_col).isEmpty():
             break
         else:
-            pending_rows = None
-        refined = _histogram_pass(vc, by, state.where(too_many_col), pending_rows, buckets)
+            pending = None
+        refined = _histogram_pass(vc, by, state.where(too_many_col), pending, buckets)
         state, rows = materialize(state.where(~too_many_col).unionByName(refined))
     finished = state.where(F.col("__done")).select(*by, "__rank", "__value")
-    open_rows = None if rows is None else [r for r in rows if not r["__done"]]
-    ranked = _final_pass(vc, by, state.where(~F.col("__done")), open_rows)
+    n_open = None if rows is None else sum(1 for r in rows if not r["__done"])
+    ranked = _final_pass(vc, by, state.where(~F.col("__done")), n_open)
     return finished.unionByName(ranked)
 
 
@@ -298,10 +318,13 @@ def exact_quartiles(
                 lo, hi, wt = _rank_terms(n, p, m)
                 terms[(m, i)] = (f"__lo_{m}_{i}", f"__hi_{m}_{i}", f"__wt_{m}_{i}")
                 spec_cols += [lo.alias(terms[(m, i)][0]), hi.alias(terms[(m, i)][1]), wt.alias(terms[(m, i)][2])]
-        specs = materialize_small(totals.select("*", *spec_cols))
+        specs, spec_rows = materialize(totals.select("*", *spec_cols))
         rank_cols = [name for (lo_name, hi_name, _) in terms.values() for name in (lo_name, hi_name)]
         targets = _initial_targets(specs, groups, rank_cols)
-        values = _select_ranks(vc, groups, targets, bucket_count, candidate_limit)
+        bound = None
+        if spec_rows is not None and all(r["__nd"] <= candidate_limit for r in spec_rows):
+            bound = len(spec_rows) * len(rank_cols)
+        values = _select_ranks(vc, groups, targets, bucket_count, candidate_limit, bound)
         by_group = values.groupBy(*groups).agg(
             F.map_from_entries(F.collect_list(F.struct("__rank", "__value"))).alias("__x")
         )
