@@ -186,3 +186,17 @@ def test_stream_salts_given_hot_keys_for_large_dimension(spark, small_dir, scrat
     streams.clean_enrich_stream(spark, landing, cust, out, ck, files_per_batch=1,
                                 broadcast_max_rows=0, keys_to_salt=[1000], salt_buckets=5)
     assert_same_rows(rows(spark.read.parquet(out)), rows(enrich_transactions(clean_transactions(tx), cust)))
+
+
+def test_empty_input_gives_empty_outputs_with_schemas(spark, scratch):
+    empty = spark.createDataFrame([], schemas.TRANSACTIONS)
+    cust = generate_customers(spark, n_customers=3, as_of=dt.date(2025, 1, 1))
+    for quartiles in ("approx", "discrete"):
+        result = run_pipeline(spark, os.path.join(scratch, quartiles), empty, cust, quartiles=quartiles)
+        assert result.outliers.count() == 0 and result.monthly.count() == 0
+        assert result.outliers.columns == (schemas.TRANSACTIONS.names + schemas.CLEAN_COLUMNS
+                                           + schemas.CUSTOMER_COLUMNS + ["Q1", "Q3", "IQR", "OutlierFlag"])
+        assert [tuple(r)[2:4] for r in result.reports.collect()] == [(None, 0)] * 5
+        monthly = readers.read_csv(spark, result.written["monthly_region"], schemas.MONTHLY)
+        assert monthly.count() == 0 and monthly.columns == schemas.MONTHLY.names
+        result.release()
