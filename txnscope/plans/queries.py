@@ -36,6 +36,9 @@ log = logging.getLogger("txnscope.queries")
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table, cast to its declared schema and spread over the
+    cores when it arrives in too few splits.
+    """
     return spread_small_input(readers.load_transactions(spark, table_path(data_dir, "payments")))
 
 
@@ -56,10 +59,14 @@ def spread_small_input(df: DataFrame, key: str = "TransactionID") -> DataFrame:
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension, cast to its declared schema; duplicate keys are
+    kept.
+    """
     return readers.load_customers(spark, table_path(data_dir, "customers"))
 
 
 def requested_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions a user asked to see reports for, in the order asked."""
     return readers.load_report_regions(spark, table_path(data_dir, "report_regions"))
 
 
@@ -81,14 +88,24 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with its standardised status, sign flag and month label,
+    so later steps group on clean values while the raw ones stay visible.
+    """
     return _clean(payments(spark, data_dir))
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned payments with their customer's name, region and signup date;
+    unmatched payments are kept under placeholder values so no amount is
+    lost from the totals.
+    """
     return _enrich(clean_transactions(spark, data_dir), customers(spark, data_dir))
 
 
 def monthly_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's main summary: rows, total, mean and negatives per region and
+    month.
+    """
     return summaries.monthly_region(enrich_transactions(spark, data_dir))
 
 
@@ -130,42 +147,70 @@ def _flagged_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and flag, how many payments and how much money the exact
+    fences mark, to judge whether the outliers matter.
+    """
     return summaries.outlier_summary(_flagged_exact(spark, data_dir))
 
 
 def flag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments carry each outlier flag over all regions, most
+    frequent first.
+    """
     return summaries.flag_distribution(_flagged_exact(spark, data_dir))
 
 
 def region_flag_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions by flag with row counts, empty cells zero, for a one-screen view
+    of where outliers sit.
+    """
     return summaries.region_flag_crosstab(_flagged_exact(spark, data_dir))
 
 
 def monthly_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and month, the row count next to the High and Low counts, to
+    see when outliers occurred.
+    """
     return summaries.monthly_outlier_counts(_flagged_exact(spark, data_dir))
 
 
 def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months by the standard regions with monthly totals in the cells, the
+    wide layout legacy reports use.
+    """
     return summaries.monthly_pivot(summaries.monthly_region(enrich_transactions(spark, data_dir), sort=False))
 
 
 def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region value after enrichment exactly as stored, with its row
+    count, to spot spellings and placeholders.
+    """
     return summaries.distinct_values(enrich_transactions(spark, data_dir), "Region")
 
 
 def status_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw status spelling with its cleaned value and frequency, to review
+    the status rule.
+    """
     return summaries.status_values(payments(spark, data_dir))
 
 
 def legacy_date_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction dates in the legacy 01JAN2024 style, for comparison with
+    legacy reports.
+    """
     return summaries.legacy_dates(payments(spark, data_dir))
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transaction, its latest delivered version, so re-sent copies
+    are not counted twice.
+    """
     return latest_versions(payments(spark, data_dir))
 
 
 def monthly_region_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly region totals over the latest version of each transaction."""
     latest = latest_versions(payments(spark, data_dir))
     return summaries.monthly_region(_enrich(_clean(latest), customers(spark, data_dir)))
 
@@ -174,15 +219,24 @@ def monthly_region_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested region (matched without regard to case), the outlier
+    summary per flag, or one row with n = 0 when the region has no payments.
+    """
     return reports.region_reports(_flagged_exact(spark, data_dir), requested_regions(spark, data_dir))
 
 
 def region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested region's monthly totals in month order; a month repeats
+    once per matching region spelling.
+    """
     monthly = summaries.monthly_region(enrich_transactions(spark, data_dir), sort=False)
     return reports.region_trend(monthly, requested_regions(spark, data_dir))
 
 
 def outlier_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the sorted outlier table: the largest amounts of
+    the first region.
+    """
     return reports.outlier_preview(_flagged_exact(spark, data_dir))
 
 
@@ -190,6 +244,9 @@ def outlier_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's data quality checks on the real inputs and outputs, as (check,
+    observed, passed) rows.
+    """
     tx = payments(spark, data_dir)
     cust = customers(spark, data_dir)
     clean = _clean(tx)
@@ -200,6 +257,9 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, distinct values, empty strings and string lengths of every
+    input column, to see how dirty an input is before a run.
+    """
     return quality.input_profile({
         "payments": payments(spark, data_dir),
         "customers": customers(spark, data_dir),
@@ -207,10 +267,16 @@ def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer keys stored more than once and the transaction rows each would
+    add in the join.
+    """
     return quality.duplicate_customer_keys(customers(spark, data_dir), payments(spark, data_dir))
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose customer is missing (null key as one group): rows, total
+    and date range, the rows reported under region Unknown.
+    """
     return quality.orphan_transactions(payments(spark, data_dir), customers(spark, data_dir))
 
 
@@ -223,10 +289,16 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sketch_rank_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far sketch quartiles fall from exact ones per region, in ranks, to
+    choose the sketch accuracy for a data size.
+    """
     return rank_error(enrich_transactions(spark, data_dir)).orderBy("Region")
 
 
 def fence_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose flag depends on the quartile definition (nearest-rank,
+    interpolated or averaged).
+    """
     return quality.fence_method_comparison(enrich_transactions(spark, data_dir))
 
 
@@ -243,23 +315,35 @@ def reconcile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly table written as a header CSV folder and read back with its
+    schema.
+    """
     path = sinks.write_csv(monthly_region(spark, data_dir), fresh_dir(spark, "export"), "monthly_region.csv")
     return sinks.read_csv_output(spark, path, schemas.MONTHLY)
 
 
 def export_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly table written, in order, as one CSV part file and read back
+    in file order.
+    """
     path = sinks.write_csv(monthly_region(spark, data_dir), fresh_dir(spark, "export"), "monthly_region.csv",
                            single_file=True)
     return sinks.read_csv_output(spark, path, schemas.MONTHLY)
 
 
 def export_outliers_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact-fence outlier table written as Parquet for later jobs and read
+    back.
+    """
     flagged = _flagged_exact(spark, data_dir)
     path = sinks.write_parquet(flagged, fresh_dir(spark, "export"), "outlib.tx_outliers")
     return spark.read.parquet(path)
 
 
 def export_partitioned_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact-fence outlier table written as Parquet with one folder per
+    region and read back whole.
+    """
     flagged = _flagged_exact(spark, data_dir)
     path = sinks.write_partitioned(flagged, fresh_dir(spark, "export") + "/tx_outliers_by_region")
     return sinks.read_partitioned(spark, path, flagged.schema)
