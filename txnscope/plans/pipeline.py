@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscope import schemas
 from txnscope.operators.clean import clean_transactions
 from txnscope.operators.enrich import enrich_transactions
-from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
+from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, has_few_splits, spread_small_input
 from txnscope.operators.outliers import attach_fences
 from txnscope.operators.quantiles import group_quartiles
 from txnscope.operators.reports import region_reports, region_trend
@@ -90,14 +90,16 @@ def run_pipeline(
     if isinstance(report_regions, list):
         report_regions = report_regions_frame(spark, report_regions)
 
+    few_splits = has_few_splits(transactions)
+    if few_splits:
+        transactions = spread_small_input(transactions)
     enriched = enrich_transactions(clean_transactions(transactions), customers, broadcast_max_rows=broadcast_max_rows)
-    cores = spark.sparkContext.defaultParallelism
     kept = None
     if write and customers.count() > broadcast_max_rows:
         path = write_parquet(enriched, fresh_dir(spark, "enriched"), "enriched")
         enriched = spark.read.parquet(path)
-    elif transactions.rdd.getNumPartitions() < cores:
-        kept = enriched = enriched.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    elif few_splits:
+        kept = enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     monthly = monthly_region(enriched)
     stats = group_quartiles(enriched, "Region", "Amount", method=quartiles, accuracy=accuracy)
     unsorted = attach_fences(enriched, stats, sort=False)

@@ -24,6 +24,7 @@ from txnscope.operators.outliers import attach_fences, outlier_order
 from txnscope.operators.outliers import flag_outliers as _flag
 from txnscope.operators.quantiles import exact_quartiles, group_quartiles, rank_error
 from txnscope.plans.incremental import merge_monthly_increment, read_monthly_table
+from txnscope.operators.joins import spread_small_input
 from txnscope.plans.pipeline import run_pipeline
 from txnscope.session import fresh_dir, table_path
 from txnscope.sources import readers, sinks
@@ -42,22 +43,6 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_input(readers.load_transactions(spark, table_path(data_dir, "payments")))
 
 
-def spread_small_input(df: DataFrame, key: str = "TransactionID") -> DataFrame:
-    """``df`` hash-partitioned over the cluster's cores when its scan yields
-    fewer splits than there are cores.
-
-    An input stored as one large row group is read by one task, and every
-    step fused with the scan would run on that task alone.  Hashing on the
-    near-unique transaction key spreads it evenly and deterministically, so
-    a retried task sees the same rows.  An input in many files or row groups
-    is left as the scan splits it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, cast to its declared schema; duplicate keys are
     kept.
