@@ -166,3 +166,23 @@ def count_where(df: DataFrame, predicate=None) -> DataFrame:
     holds; all rows when no predicate is given), from one aggregate."""
     match = F.count_if(predicate) if predicate is not None else F.count(F.lit(1))
     return df.agg(F.count(F.lit(1)).alias("rows"), match.alias("matching"))
+
+
+def customer_monthly_totals(clean: DataFrame) -> DataFrame:
+    """Per CustomerID and month: rows, total of non-null amounts, and rows
+    whose cleaned status is 'Refunded'.
+
+    Input: cleaned transactions (usually their latest versions).  The key
+    is the customer, so one account can hold a large share of the rows; the
+    partial aggregate combines them on each task before the shuffle.
+    """
+    agg = clean.groupBy("CustomerID", "YearMonth").agg(
+        F.count(F.lit(1)).alias("NumTrans"),
+        *_money_parts(),
+        F.count_if(F.col("Status_clean") == "Refunded").alias("NumRefunded"),
+    )
+    return agg.select(
+        "CustomerID", "YearMonth", "NumTrans",
+        (F.col("__cents").cast("double") / F.lit(100.0)).alias("TotalAmt"),
+        "NumRefunded",
+    ).orderBy(F.col("CustomerID").asc_nulls_first(), F.col("YearMonth").asc_nulls_first())

@@ -454,3 +454,9 @@ def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions re-delivered with a changed status, per month and change."""
     return quality.status_transitions(payments(spark, data_dir))
+
+
+def customer_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and month, over the latest version of each transaction:
+    rows, total and refunded rows, the input of per-customer trend reports."""
+    return summaries.customer_monthly_totals(_clean(latest_versions(payments(spark, data_dir))))

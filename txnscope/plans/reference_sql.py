@@ -383,3 +383,9 @@ SELECT strftime(d, '%Y%m') AS YearMonth, first_status, latest_status, COUNT(*) A
        {MONEY_TOTAL} AS TotalAmt
 FROM v WHERE versions > 1 AND first_status IS DISTINCT FROM latest_status
 GROUP BY ALL ORDER BY YearMonth NULLS FIRST, first_status NULLS FIRST, latest_status NULLS FIRST"""
+
+CUSTOMER_MONTHLY_TOTALS_SQL = f"""
+WITH latest AS ({DEDUP_TRANSACTIONS_SQL})
+SELECT CustomerID, strftime(TranDate, '%Y%m') AS YearMonth, COUNT(*) AS NumTrans, {MONEY_TOTAL} AS TotalAmt,
+       COUNT(*) FILTER (WHERE Status = 'Refunded') AS NumRefunded
+FROM latest GROUP BY ALL ORDER BY CustomerID NULLS FIRST, YearMonth NULLS FIRST"""
