@@ -139,8 +139,15 @@ def left_join_dimension(
 
 
 def has_few_splits(df: DataFrame) -> bool:
-    """True when the scan of ``df`` yields fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """True when the scan of ``df`` yields fewer splits than the cluster has cores.
+
+    Sessions that expose no partition count (a remote session, say) are
+    treated as well split, leaving the input as the scan splits it.
+    """
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def spread_small_input(df: DataFrame, key: str = "TransactionID") -> DataFrame:
