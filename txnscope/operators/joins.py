@@ -151,16 +151,18 @@ def has_few_splits(df: DataFrame) -> bool:
 
 
 def spread_small_input(df: DataFrame, key: str = "TransactionID") -> DataFrame:
-    """``df`` hash-partitioned over the cluster's cores when its scan yields
-    fewer splits than there are cores.
+    """``df`` hash-partitioned on ``key`` when its scan yields fewer splits
+    than the cluster has cores.
 
     An input stored as one large row group is read by one task, and every
     step fused with the scan would run on that task alone.  Hashing on a
     near-unique key spreads it evenly and deterministically, so a retried
     task sees the same rows, and needs no sort (a round-robin split would
-    sort every row to be repeatable).  An input in many files or row groups
-    is left as the scan splits it.
+    sort every row to be repeatable).  The partition count is the session's
+    shuffle partitioning, so a later aggregate on the same key reuses it and
+    adaptive execution may coalesce it.  An input in many files or row
+    groups is left as the scan splits it.
     """
     if has_few_splits(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+        return df.repartition(key)
     return df
