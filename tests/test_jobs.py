@@ -200,3 +200,24 @@ def test_empty_input_gives_empty_outputs_with_schemas(spark, scratch):
         monthly = readers.read_csv(spark, result.written["monthly_region"], schemas.MONTHLY)
         assert monthly.count() == 0 and monthly.columns == schemas.MONTHLY.names
         result.release()
+
+
+def test_compacted_upserts_read_the_same(spark, small_dir, scratch):
+    tx, parts = landing_folder(spark, small_dir, scratch, 4)
+    cust = readers.load_customers(spark, table_path(small_dir, "customers"))
+    landing = os.path.join(scratch, "landing")
+    monthly, latest = os.path.join(scratch, "monthly"), os.path.join(scratch, "latest")
+    move_in(parts, landing, 2)
+    streams.monthly_region_stream(spark, landing, cust, monthly, os.path.join(scratch, "ck1"), files_per_batch=1)
+    streams.dedup_latest_stream(spark, landing, latest, os.path.join(scratch, "ck2"), files_per_batch=1)
+    assert streams.compact_upserts(spark, monthly, ["Region", "YearMonth"]) == 1
+    assert streams.compact_upserts(spark, latest, ["TransactionID"], version="LoadedAt") == 1
+    move_in(parts, landing, 4)
+    streams.monthly_region_stream(spark, landing, cust, monthly, os.path.join(scratch, "ck1"), files_per_batch=1)
+    streams.dedup_latest_stream(spark, landing, latest, os.path.join(scratch, "ck2"), files_per_batch=1)
+    assert_same_rows(rows(streams.read_monthly_region(spark, monthly)),
+                     rows(monthly_region(enrich_transactions(clean_transactions(tx), cust))), ordered=True)
+    assert_same_rows(rows(streams.read_latest_transactions(spark, latest)), rows(latest_versions(tx)))
+    assert streams.compact_upserts(spark, monthly, ["Region", "YearMonth"]) == 3
+    assert_same_rows(rows(streams.read_monthly_region(spark, monthly)),
+                     rows(monthly_region(enrich_transactions(clean_transactions(tx), cust))), ordered=True)
