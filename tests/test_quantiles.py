@@ -173,3 +173,35 @@ def test_sketch_is_exact_below_accuracy(spark):
     exact = stats_of(spark, df, "discrete")
     for region in groups:
         assert approx[region] == exact[region][:2]
+
+
+def positions(values: list[float], x: float) -> tuple[int, int]:
+    """First and last 1-based position that ``x`` holds among sorted values."""
+    xs = sorted(values)
+    return sum(v < x for v in xs) + 1, sum(v <= x for v in xs)
+
+
+@pytest.mark.parametrize("accuracy", [10, 100, 100000])
+def test_bounded_selection_stays_within_rank_bound(spark, accuracy):
+    groups = {k: v for k, v in random_groups(13).items() if k != "specials"}
+    df = frame(spark, groups)
+    out = group_quartiles(df, "Region", "Amount", method="approx", accuracy=accuracy,
+                          strategy="selection", bucket_count=4, candidate_limit=3)
+    got = {r["Region"]: (r["Q1"], r["Q3"]) for r in out.collect()}
+    for region, values in groups.items():
+        vals = [v for v in values if v is not None]
+        n = len(vals)
+        for q, num in zip(got[region], (1, 3)):
+            assert q in vals
+            target = max(1, -(-n * num // 4))
+            first, last = positions(vals, q)
+            assert max(0, first - target, target - last) <= n // accuracy, (region, num, q)
+        if n < accuracy:
+            assert got[region] == (brute(vals, 0.25, "discrete"), brute(vals, 0.75, "discrete"))
+
+
+def test_sketch_and_selection_agree_below_accuracy(spark):
+    df = frame(spark, {k: v for k, v in random_groups(17).items() if k in ("wide", "ties", "pair")})
+    sketch = {r["Region"]: tuple(r)[1:] for r in approx_quartiles(df, strategy="sketch").collect()}
+    selection = {r["Region"]: tuple(r)[1:] for r in approx_quartiles(df, strategy="selection").collect()}
+    assert sketch == selection

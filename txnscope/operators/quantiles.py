@@ -46,6 +46,10 @@ DEFAULT_ACCURACY = 10000
 # within floor(n / accuracy) of the target rank, for a sketch a few times
 # larger per group.
 SKETCH_OVERSAMPLING = 4
+# A sketch's final merge runs on one task per group and receives one partial
+# sketch (up to a few megabytes) per input partition; above this many
+# partitions the bounded selection is used instead.
+SKETCH_MAX_PARTITIONS = 4096
 DEFAULT_BUCKETS = 4096
 DEFAULT_CANDIDATE_LIMIT = 200_000
 # Targets (group x rank) broadcast to each pass while at most this many.
@@ -56,19 +60,41 @@ def _as_list(by: str | list[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
+def _partitions(df: DataFrame) -> int:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 0
+
+
 def approx_quartiles(
     df: DataFrame,
     by: str | list[str] = "Region",
     value: str = "Amount",
     accuracy: int = DEFAULT_ACCURACY,
+    strategy: str = "auto",
+    **selection_options,
 ) -> DataFrame:
-    """Q1, Q3 and IQR per group from one ``percentile_approx`` sketch.
+    """Q1, Q3 and IQR per group within floor(n / accuracy) ranks.
 
     Q1 and Q3 are values present in the group, each holding a rank within
     floor(n / accuracy) of ceil(0.25n), resp. ceil(0.75n); below
     ``accuracy`` values they are the exact nearest-rank quartiles.  A group
     without non-null values gets nulls.
+
+    ``strategy``: ``sketch`` merges one ``percentile_approx`` sketch per task
+    and group, all on one task per group, which is cheap while the input has
+    few partitions; ``selection`` runs the distributed selection of
+    :func:`exact_quartiles` and stops each rank once it is within the bound,
+    so no task ever receives every partial result of a group.  ``auto`` uses
+    the sketch up to ``SKETCH_MAX_PARTITIONS`` input partitions.
     """
+    if strategy == "auto":
+        strategy = "sketch" if _partitions(df) <= SKETCH_MAX_PARTITIONS else "selection"
+    if strategy == "selection":
+        return exact_quartiles(df, by, value, methods=("discrete",), accuracy=accuracy, **selection_options)["discrete"]
+    if strategy != "sketch":
+        raise ValueError(f"unknown strategy {strategy!r}; expected auto, sketch or selection")
     groups = _as_list(by)
     pct = df.groupBy(*groups).agg(quartile_sketch(value, accuracy).alias("__pct"))
     return pct.select(
@@ -157,10 +183,16 @@ def _group_totals(vc: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _initial_targets(specs: DataFrame, by: list[str], rank_cols: list[str]) -> DataFrame:
-    """One row per (group, needed rank), resolved at once when it is not finite."""
+def _initial_targets(specs: DataFrame, by: list[str], rank_cols: list[str], accuracy: int | None) -> DataFrame:
+    """One row per (group, needed rank), resolved at once when it is not finite.
+
+    With ``accuracy``, a rank may be answered by any value within
+    floor(n / accuracy) positions of it (the slack); a range whose rows fit
+    in the slack plus one is resolved to its smallest value.
+    """
+    slack = (F.floor(F.col("__n") / F.lit(accuracy)) if accuracy else F.lit(0)).cast("long")
     t = specs.where(F.col("__n") > 0).select(
-        *by, "__n", "__n_low", "__n_high", "__n_nan", "__nd", "__fmin", "__fmax",
+        *by, "__n", "__n_low", "__n_high", "__n_nan", "__nd", "__fmin", "__fmax", slack.alias("__slack"),
         F.explode(F.array_distinct(F.array(*[F.col(c) for c in rank_cols]))).alias("__rank"),
     )
     r = F.col("__rank")
@@ -170,6 +202,8 @@ def _initial_targets(specs: DataFrame, by: list[str], rank_cols: list[str]) -> D
         .when(r > F.col("__n") - F.col("__n_nan"), F.lit(float("nan")))
         .when(r > finite_end, F.lit(float("inf")))
     )
+    n_finite = finite_end - F.col("__n_low")
+    settled = (F.col("__fmin") == F.col("__fmax")) | (n_finite <= F.col("__slack") + 1)
     return t.select(
         *by,
         r,
@@ -177,8 +211,9 @@ def _initial_targets(specs: DataFrame, by: list[str], rank_cols: list[str]) -> D
         F.col("__fmin").alias("__lo"),
         F.col("__fmax").alias("__hi"),
         F.col("__nd"),
-        F.coalesce(special, F.when(F.col("__fmin") == F.col("__fmax"), F.col("__fmin"))).alias("__value"),
-        (special.isNotNull() | (F.col("__fmin") == F.col("__fmax"))).alias("__done"),
+        "__slack",
+        F.coalesce(special, F.when(settled, F.col("__fmin"))).alias("__value"),
+        (special.isNotNull() | settled).alias("__done"),
     )
 
 
@@ -208,7 +243,7 @@ def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, n_pending:
         span > 0,
         F.least(F.lit(buckets - 1), F.floor((F.col("__v") / 2 - lo_half) / span * F.lit(buckets))),
     ).otherwise(F.lit(0)).cast("int")
-    hist = c.withColumn("__b", bucket).groupBy(*by, "__rank", "__below", "__b").agg(
+    hist = c.withColumn("__b", bucket).groupBy(*by, "__rank", "__below", "__slack", "__b").agg(
         F.sum("__w").alias("__cnt"),
         F.count(F.lit(1)).alias("__bnd"),
         F.min("__v").alias("__bmin"),
@@ -218,7 +253,9 @@ def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, n_pending:
     hist = hist.withColumn("__cum", F.sum("__cnt").over(order))
     start = F.col("__below") + F.col("__cum") - F.col("__cnt")
     chosen = hist.where((start < F.col("__rank")) & (F.col("__rank") <= F.col("__below") + F.col("__cum")))
-    done = F.col("__bmin") == F.col("__bmax")
+    # The bucket's smallest value holds position start + 1, within
+    # cnt - 1 of the rank, so a bucket of at most slack + 1 rows settles it.
+    done = (F.col("__bmin") == F.col("__bmax")) | (F.col("__cnt") <= F.col("__slack") + 1)
     return chosen.select(
         *by,
         "__rank",
@@ -226,6 +263,7 @@ def _histogram_pass(vc: DataFrame, by: list[str], pending: DataFrame, n_pending:
         F.col("__bmin").alias("__lo"),
         F.col("__bmax").alias("__hi"),
         F.col("__bnd").alias("__nd"),
+        "__slack",
         F.when(done, F.col("__bmin")).alias("__value"),
         done.alias("__done"),
     )
@@ -293,12 +331,16 @@ def exact_quartiles(
     probs: tuple[float, float] = QUARTILES,
     bucket_count: int = DEFAULT_BUCKETS,
     candidate_limit: int = DEFAULT_CANDIDATE_LIMIT,
+    accuracy: int | None = None,
 ) -> dict[str, DataFrame]:
     """Exact Q1, Q3 and IQR per group for each requested definition.
 
     All definitions share one pre-aggregation and one selection run.  The
     returned tables are small (one row per group) and already materialized,
-    so using them never repeats the selection.
+    so using them never repeats the selection.  With ``accuracy`` (only for
+    ``discrete``) each quartile may be any value present in the group within
+    floor(n / accuracy) positions of its rank, which lets the selection stop
+    early: the bounded approximate quartiles of :func:`approx_quartiles`.
     """
     groups = _as_list(by)
     for m in methods:
@@ -306,6 +348,8 @@ def exact_quartiles(
             raise ValueError(f"unknown quantile method {m!r}; expected one of {METHODS}")
     if bucket_count < 2 or candidate_limit < 1:
         raise ValueError("bucket_count must be at least 2 and candidate_limit at least 1")
+    if accuracy is not None and tuple(methods) != ("discrete",):
+        raise ValueError("a rank slack (accuracy) applies to the discrete definition only")
 
     vc = value_counts(df, groups, value).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -320,7 +364,7 @@ def exact_quartiles(
                 spec_cols += [lo.alias(terms[(m, i)][0]), hi.alias(terms[(m, i)][1]), wt.alias(terms[(m, i)][2])]
         specs, spec_rows = materialize(totals.select("*", *spec_cols))
         rank_cols = [name for (lo_name, hi_name, _) in terms.values() for name in (lo_name, hi_name)]
-        targets = _initial_targets(specs, groups, rank_cols)
+        targets = _initial_targets(specs, groups, rank_cols, accuracy)
         bound = None
         if spec_rows is not None and all(r["__nd"] <= candidate_limit for r in spec_rows):
             bound = len(spec_rows) * len(rank_cols)
@@ -359,11 +403,14 @@ def group_quartiles(
 ) -> DataFrame:
     """Q1, Q3 and IQR of ``value`` per group by one definition.
 
-    ``approx`` (the default) uses the sketch; ``discrete``, ``linear`` and
-    ``averaged`` are exact.  The result is materialized, one row per group.
+    ``approx`` (the default) is within floor(n / accuracy) ranks, by sketch
+    or bounded selection (see :func:`approx_quartiles`); ``discrete``,
+    ``linear`` and ``averaged`` are exact.  The result is materialized, one
+    row per group.
     """
     if method == "approx":
-        return materialize_small(approx_quartiles(df, by, value, accuracy))
+        strategy = exact_options.pop("strategy", "auto")
+        return materialize_small(approx_quartiles(df, by, value, accuracy, strategy, **exact_options))
     return exact_quartiles(df, by, value, methods=(method,), **exact_options)[method]
 
 
