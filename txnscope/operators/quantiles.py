@@ -1,7 +1,10 @@
-"""Per-group quartiles: an approximate sketch and three exact definitions.
+"""Per-group quartiles: bounded approximate quartiles and three exact definitions.
 
-Approximate quartiles use Spark's ``percentile_approx`` sketch, which is
-merged partially before the shuffle and so handles any group size.
+Approximate quartiles are values within floor(n / accuracy) ranks of the
+target.  For inputs with few partitions they come from Spark's
+``percentile_approx`` sketch; for many partitions, whose partial sketches
+would all meet on one task per group, from the selection below with a
+tolerance that lets each rank stop early.
 
 Exact quartiles cannot use Spark's ``percentile`` family at scale: those keep
 every distinct value of a group in one task, and this job has few, very large
@@ -20,6 +23,10 @@ statistics:
 4. Rank the remaining candidates with a window over each (group, rank),
    whose size is bounded by ``candidate_limit``.
 
+With a tolerance (approximate quartiles), step 3 also stops once the bucket
+holding a rank has at most tolerance + 1 rows; its smallest value is then
+within the tolerance of the rank.
+
 Ranks follow Hyndman and Fan (1996): ``discrete`` is type 1 (the value at
 position ceil(pn)), ``linear`` is type 7 (interpolated at 1 + p(n-1)) and
 ``averaged`` is type 2 (the mean of the two neighbours when pn is whole).
