@@ -54,8 +54,9 @@ DEFAULT_ACCURACY = 10000
 # larger per group.
 SKETCH_OVERSAMPLING = 4
 # A sketch's final merge runs on one task per group and receives one partial
-# sketch (up to a few megabytes) per input partition; above this many
-# partitions the bounded selection is used instead.
+# sketch (up to a few megabytes) per input partition; for inputs of more
+# files than this (each file is at least one partition) the bounded
+# selection is used instead.
 SKETCH_MAX_PARTITIONS = 4096
 DEFAULT_BUCKETS = 4096
 DEFAULT_CANDIDATE_LIMIT = 200_000
@@ -67,9 +68,12 @@ def _as_list(by: str | list[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def _partitions(df: DataFrame) -> int:
+def _input_files(df: DataFrame) -> int:
+    """Files the plan reads: a lower bound on its input partitions, known
+    without running anything (asking an adaptive plan for its partition
+    count would run its shuffles)."""
     try:
-        return df.rdd.getNumPartitions()
+        return len(df.inputFiles())
     except Exception:
         return 0
 
@@ -94,10 +98,10 @@ def approx_quartiles(
     few partitions; ``selection`` runs the distributed selection of
     :func:`exact_quartiles` and stops each rank once it is within the bound,
     so no task ever receives every partial result of a group.  ``auto`` uses
-    the sketch up to ``SKETCH_MAX_PARTITIONS`` input partitions.
+    the sketch while the input has at most ``SKETCH_MAX_PARTITIONS`` files.
     """
     if strategy == "auto":
-        strategy = "sketch" if _partitions(df) <= SKETCH_MAX_PARTITIONS else "selection"
+        strategy = "sketch" if _input_files(df) <= SKETCH_MAX_PARTITIONS else "selection"
     if strategy == "selection":
         return exact_quartiles(df, by, value, methods=("discrete",), accuracy=accuracy, **selection_options)["discrete"]
     if strategy != "sketch":
