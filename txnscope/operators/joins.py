@@ -141,8 +141,10 @@ def left_join_dimension(
 def has_few_splits(df: DataFrame) -> bool:
     """True when the scan of ``df`` yields fewer splits than the cluster has cores.
 
-    Sessions that expose no partition count (a remote session, say) are
-    treated as well split, leaving the input as the scan splits it.
+    Meant for a plain file scan, whose split count is known from the file
+    listing; asking a plan with shuffles would run them under adaptive
+    execution.  Sessions that expose no partition count (a remote session,
+    say) are treated as well split, leaving the input as the scan splits it.
     """
     try:
         return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism

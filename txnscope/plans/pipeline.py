@@ -72,12 +72,16 @@ def run_pipeline(
     reading only the columns that output needs, which is cheaper than
     holding every column in a cache.  When the customers must be joined by
     shuffle, the enriched rows are written once as Parquet below the shared
-    folder and every output reads that table instead.  An input that
-    arrives in fewer splits than the cluster has cores (one large file, say)
+    folder and every output reads that table instead.  An input read from
+    a path in fewer splits than the cluster has cores (one large file, say)
     would leave every pass to a few tasks, so it is spread over the cores
-    once and kept for the run instead.
+    once and kept for the run instead; a DataFrame passed in is used as it
+    is partitioned.
     """
-    if isinstance(transactions, str):
+    # Only a scan this function made itself is checked for too few splits:
+    # asking an arbitrary plan for its partition count can run its shuffles.
+    scanned = isinstance(transactions, str)
+    if scanned:
         transactions = load_transactions(spark, transactions)
     elif transactions is None:
         transactions = generate_transactions(spark)
@@ -90,7 +94,7 @@ def run_pipeline(
     if isinstance(report_regions, list):
         report_regions = report_regions_frame(spark, report_regions)
 
-    few_splits = has_few_splits(transactions)
+    few_splits = scanned and has_few_splits(transactions)
     if few_splits:
         transactions = spread_small_input(transactions)
     enriched = enrich_transactions(clean_transactions(transactions), customers, broadcast_max_rows=broadcast_max_rows)
