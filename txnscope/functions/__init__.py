@@ -11,6 +11,7 @@ from txnscope.functions.columns import (
     negative_flag,
     normalize_status,
     same_region,
+    utc_date,
     year_month,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "negative_flag",
     "normalize_status",
     "same_region",
+    "utc_date",
     "year_month",
 ]

@@ -91,3 +91,13 @@ def money_sum(cents: str | Column, scale: int = 2) -> Column:
 def money_mean(cents_sum: Column, count: Column, scale: int = 2) -> Column:
     """Mean amount from an exact cents total and a count of non-null amounts."""
     return F.when(count > 0, cents_sum.cast("double") / (count.cast("double") * F.lit(float(10 ** scale))))
+
+
+def utc_date(ts: str | Column = "LoadedAt") -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    Computed from microseconds since the epoch, so a load day means the same
+    on every cluster.
+    """
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))

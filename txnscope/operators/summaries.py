@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.functions import legacy_date, money_cents, money_mean, normalize_status
+from txnscope.functions import legacy_date, money_cents, money_mean, normalize_status, utc_date
 from txnscope.schemas import FLAGS
 
 MONTHLY_KEYS = ["Region", "YearMonth"]
@@ -147,10 +147,10 @@ def load_lag_profile(tx: DataFrame, limits: tuple[int, ...] = LAG_LIMITS) -> Dat
     counted in no_date.  This shows which late-row threshold or stream
     watermark would keep which share of the rows.
     """
-    lag = F.datediff(F.to_date("LoadedAt"), F.col("TranDate"))
+    lag = F.datediff(utc_date("LoadedAt"), F.col("TranDate"))
     within = [F.count_if(lag <= F.lit(d)).alias(f"within_{d}d") for d in limits]
     return (
-        tx.groupBy(F.date_format("LoadedAt", "yyyyMM").alias("LoadMonth"))
+        tx.groupBy(F.date_format(utc_date("LoadedAt"), "yyyyMM").alias("LoadMonth"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             *within,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope import schemas
+from txnscope.functions import utc_date
 from txnscope.operators import quality, reports, summaries
 from txnscope.operators.clean import clean_transactions as _clean
 from txnscope.operators.clean import latest_versions, split_schema_violations
@@ -372,7 +373,7 @@ def incremental_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tx = payments(spark, data_dir)
     cust = customers(spark, data_dir)
-    bounds = tx.agg(F.min(F.to_date("LoadedAt")).alias("lo"), F.max(F.to_date("LoadedAt")).alias("hi")).first()
+    bounds = tx.agg(F.min(utc_date("LoadedAt")).alias("lo"), F.max(utc_date("LoadedAt")).alias("hi")).first()
     table = fresh_dir(spark, "monthly_table")
     middle = bounds["lo"] + dt.timedelta(days=(bounds["hi"] - bounds["lo"]).days // 2)
     for through in (middle, bounds["hi"], bounds["hi"]):
