@@ -73,3 +73,16 @@ def test_daily_merge_filter_reaches_the_scan(spark, small_dir):
     start = F.lit(dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc))
     text = plan(tx.where(F.col("LoadedAt") >= start).select("Amount"))
     assert "GreaterThanOrEqual(LoadedAt" in text
+
+
+def test_few_split_inputs_are_spread_and_split_inputs_are_not(spark, small_dir, scratch):
+    from txnscope.operators.joins import spread_small_input
+    from txnscope.sources import readers
+    from txnscope.sources.generate import generate_transactions
+
+    one_row_group = q.payments(spark, small_dir)
+    assert "hashpartitioning(TransactionID" in plan(one_row_group, "simple")
+    many = spark.sparkContext.defaultParallelism * 2
+    path = sinks.write_parquet(generate_transactions(spark, n_transactions=5000, partitions=many), scratch, "t.parquet")
+    split = spread_small_input(readers.load_transactions(spark, path))
+    assert "Exchange" not in plan(split, "simple")
