@@ -221,3 +221,18 @@ def test_compacted_upserts_read_the_same(spark, small_dir, scratch):
     assert streams.compact_upserts(spark, monthly, ["Region", "YearMonth"]) == 3
     assert_same_rows(rows(streams.read_monthly_region(spark, monthly)),
                      rows(monthly_region(enrich_transactions(clean_transactions(tx), cust))), ordered=True)
+
+
+def test_streams_over_an_empty_landing_folder_read_as_empty_tables(spark, small_dir, scratch):
+    cust = readers.load_customers(spark, table_path(small_dir, "customers"))
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    monthly, latest, stats = (os.path.join(scratch, k) for k in ("monthly", "latest", "stats"))
+    streams.monthly_region_stream(spark, landing, cust, monthly, os.path.join(scratch, "ck1"))
+    streams.dedup_latest_stream(spark, landing, latest, os.path.join(scratch, "ck2"))
+    streams.region_stats_stream(spark, landing, cust, stats, os.path.join(scratch, "ck3"))
+    m = streams.read_monthly_region(spark, monthly)
+    assert m.count() == 0 and m.columns == schemas.MONTHLY.names
+    t = streams.read_latest_transactions(spark, latest)
+    assert t.count() == 0 and t.schema == schemas.TRANSACTIONS
+    assert streams.read_region_stats(spark, stats).count() == 0
