@@ -441,7 +441,7 @@ def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.late_quarantine_stream(
         spark, _payments_stream_source(data_dir), f"{base}/late", f"{base}/main", f"{base}/checkpoint"
     )
-    return streams.read_batches(spark, f"{base}/late")
+    return streams.read_late_rows(spark, f"{base}/late")
 
 
 # ---------------------------------------------------------------- delivery
