@@ -14,7 +14,7 @@ from txnscope.llm.stored import checkpoint
 from txnscope.operators.joins import broadcast_if_small
 
 BLOCK_WORDS = 64
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 500_000
 MAX_PASSES = 2
 WEIGHTS = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
