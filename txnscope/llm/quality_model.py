@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from txnscope.llm import texts
-from txnscope.llm.labelled import training_sample
+from txnscope.llm.labelled import in_order, training_sample
 
 MAX_TRAINING_TEXTS = 16_000
 BITS = 18
@@ -97,21 +97,17 @@ class Learner:
 
 
 def _fit_part(learner: Learner) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, labels = [], []
-        for batch in texts.slices(batches, "text"):
-            rows += learner.rows(batch.column("text"))
-            labels.append(batch.column("label").to_numpy())
-        if rows:
-            weights = learner.fit(rows, np.concatenate(labels))
-            yield pa.RecordBatch.from_pydict({"texts": pa.array([len(rows)], pa.int64()), "weights": [weights.astype("<f4").tobytes()]})
-    return run
+    def fit(part: pa.Table) -> pa.Table:
+        column, labels = in_order(part)
+        weights = learner.fit(learner.rows(column), labels)
+        return pa.table({"texts": pa.array([len(labels)], pa.int64()), "weights": [weights.astype("<f4").tobytes()]})
+    return fit
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_texts: int = MAX_TRAINING_TEXTS, parts: int = 4, learner: Learner = Learner(), key: str = "doc_id", text: str = "text") -> np.ndarray:
     """Weights learned from at most ``max_texts`` labelled texts; all 0 (every score 0.5) without any."""
     sample = training_sample(docs, labels, label, max_texts, parts, key, text)
-    models = sample.mapInArrow(_fit_part(learner), "texts long, weights binary").collect()
+    models = sample.groupBy("part").applyInArrow(_fit_part(learner), "texts long, weights binary").collect()
     if not models:
         return np.zeros((1 << BITS) + 1)
     return np.average([np.frombuffer(m["weights"], dtype="<f4") for m in models], axis=0, weights=[m["texts"] for m in models])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from txnscope.llm import texts
-from txnscope.llm.labelled import training_sample
+from txnscope.llm.labelled import in_order, training_sample
 
 MAX_TRAINING_TEXTS = 8_000
 BITS = 18
@@ -137,22 +137,14 @@ class Field:
         return self
 
 
-def _sample_words(batches: Iterator[pa.RecordBatch]) -> tuple[Words, np.ndarray] | None:
-    table = pa.Table.from_batches(list(batches))
-    if not len(table):
-        return None
-    return Words.of(table["text"].combine_chunks().cast(pa.large_string())), table["label"].to_numpy()
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_contexts(part: pa.Table) -> pa.Table:
     """In how many different contexts each feature stands, in clean and in toxic texts."""
-    if (sample := _sample_words(batches)) is None:
-        return
-    words, labels = sample
+    column, labels = in_order(part)
+    words = Words.of(column)
     toxic = np.repeat(labels > 0, np.diff(words.first))
     # Copies of a text repeat their contexts, so they count once.
     context = np.zeros(len(words.starts), dtype=np.uint64)
-    context[:-1] = words.features[0][1:]
+    context[:-1] += words.features[0][1:].astype(np.uint64)
     context[1:] += words.features[0][:-1].astype(np.uint64) << np.uint64(BITS)
     counts = np.zeros((2, 1 << BITS), dtype="<i4")
     for feature in words.features:
@@ -160,32 +152,29 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             own = toxic == bool(state)
             pairs = np.unique((feature[own].astype(np.uint64) << np.uint64(2 * BITS)) | context[own])
             counts[state] += np.bincount((pairs >> np.uint64(2 * BITS)).astype(np.int64), minlength=1 << BITS).astype("<i4")
-    yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
+    return pa.table({"counts": [counts.tobytes()]})
 
 
 def _fit_part(marks: np.ndarray, steps: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (sample := _sample_words(batches)) is None or not len(sample[0].starts):
-            return
-        words, labels = sample
+    def fit(part: pa.Table) -> pa.Table:
+        column, labels = in_order(part)
+        words = Words.of(column)
         toxic = np.repeat(labels > 0, np.diff(words.first)) & marks[words.features].any(axis=0)
         field = Field.empty().fit(words, toxic.astype(np.int64), steps)
         packed = np.concatenate([field.weights, [field.offset], field.change.reshape(-1)]).astype("<f4").tobytes()
-        yield pa.RecordBatch.from_pydict({"texts": pa.array([len(labels)], pa.int64()), "field": [packed]})
-    return run
+        return pa.table({"texts": pa.array([len(labels)], pa.int64()), "field": [packed]})
+    return fit
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_texts: int = MAX_TRAINING_TEXTS, parts: int = 8, steps: int = 25, key: str = "doc_id", text: str = "text") -> Field:
     """A field learned from at most ``max_texts`` labelled texts; without any, every word is clean."""
     sample = training_sample(docs, labels, label, max_texts, parts, key, text)
-    counts = sample.mapInArrow(_count_contexts, "counts binary").collect()
+    counts = sample.groupBy("part").applyInArrow(_count_contexts, "counts binary").collect()
     if not counts:
         return Field.empty()
     clean, toxic = np.sum([np.frombuffer(c["counts"], dtype="<i4") for c in counts], axis=0).reshape(2, -1)
     marks = (toxic + 0.5) / (toxic + clean + 2.0) >= PURITY
-    fields = sample.mapInArrow(_fit_part(marks, steps), "texts long, field binary").collect()
-    if not fields:
-        return Field.empty()
+    fields = sample.groupBy("part").applyInArrow(_fit_part(marks, steps), "texts long, field binary").collect()
     mean = np.average([np.frombuffer(f["field"], dtype="<f4") for f in fields], axis=0, weights=[f["texts"] for f in fields])
     return Field(mean[: 1 << BITS], float(mean[1 << BITS]), mean[-4:].reshape(2, 2))
 
