@@ -161,4 +161,5 @@ def keep_good_texts(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     """``docs`` without the texts that the quality rules reject; columns stay as they are."""
     row = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     measured = measure(row)
-    return judge(measured, references(measured)).where("kept").select("row.*")
+    # One condition over both sides of the join: parts of it pushed below would measure each text again.
+    return judge(measured, references(measured)).where(F.coalesce("kept", F.lit(False))).select("row.*")
