@@ -158,8 +158,14 @@ def judge(measured: DataFrame, usual: DataFrame, lang: str = "lang") -> DataFram
 
 
 def keep_good_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` without the texts that the quality rules reject; columns stay as they are."""
-    row = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    measured = measure(row)
-    # One condition over both sides of the join: parts of it pushed below would measure each text again.
-    return judge(measured, references(measured)).where(F.coalesce("kept", F.lit(False))).select("row.*")
+    """``docs`` without the texts that the quality rules reject; columns stay as they are.
+
+    The measures are stored once.  A verdict depends on text and language alone, so
+    rejected rows are found again by two hashes of these.
+    """
+    names = [F.xxhash64(text, lang).alias("name_a"), F.hash(text, lang).alias("name_b")]
+    measured = measure(docs.select(*names, F.col(text).alias("text"), F.col(lang).alias("lang")))
+    measured = checkpoint(measured.select("name_a", "name_b", "lang", *MEASURES))
+    rejected = judge(measured, references(measured)).where(~F.coalesce("kept", F.lit(False))).select("name_a", "name_b").distinct()
+    named = docs.select(F.struct("*").alias("row"), *names)
+    return named.join(rejected, ["name_a", "name_b"], "left_anti").select("row.*")
