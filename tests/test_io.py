@@ -7,8 +7,10 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnscope import schemas
+from txnscope.operators import summaries
 from txnscope.sources import readers, sinks
 from txnscope.sources.generate import generate_customers, generate_transactions
 
@@ -132,3 +134,19 @@ def test_generator_distributions(spark):
     assert [r["CustomerID"] for r in cust] == list(range(1000, 1020))
     assert cust[0]["Name"] == "Cust_1000"
     assert {r["Region"] for r in cust} <= {"North", "South", "East", "West"}
+
+
+def test_csv_columns_are_matched_by_header_name(spark, scratch):
+    original = odd_transactions(spark)
+    moved = original.select("CustomerID", "Status", F.lit("x").alias("Note"), "TransactionID", "TranDate", "Amount", "PaymentMethod")
+    back = readers.load_transactions(spark, sinks.write_csv(moved, scratch, "moved.csv"))
+    assert back.columns == ["TransactionID", "CustomerID", "TranDate", "Amount", "PaymentMethod", "Status", "Note"]
+    assert same_rows(back.drop("Note"), original.drop("LoadedAt"))
+    with pytest.raises(ValueError, match="Status"):
+        readers.load_transactions(spark, sinks.write_csv(moved.drop("Status"), scratch, "less.csv"))
+
+
+def test_payment_methods_keep_exact_spellings_only(spark):
+    tx = spark.createDataFrame([("Card",), ("Card",), ("card",), (None,), ("",)], "PaymentMethod string")
+    got = [tuple(r) for r in summaries.payment_method_values(tx).collect()]
+    assert got == [("Card", "Card", 2), (None, "Unknown", 1), ("", "Unknown", 1), ("card", "Unknown", 1)]

@@ -186,7 +186,7 @@ def test_bounded_selection_stays_within_rank_bound(spark, accuracy):
     groups = {k: v for k, v in random_groups(13).items() if k != "specials"}
     df = frame(spark, groups)
     out = group_quartiles(df, "Region", "Amount", method="approx", accuracy=accuracy,
-                          strategy="selection", bucket_count=4, candidate_limit=3)
+                          bucket_count=4, candidate_limit=3)
     got = {r["Region"]: (r["Q1"], r["Q3"]) for r in out.collect()}
     for region, values in groups.items():
         vals = [v for v in values if v is not None]
@@ -200,8 +200,11 @@ def test_bounded_selection_stays_within_rank_bound(spark, accuracy):
             assert got[region] == (brute(vals, 0.25, "discrete"), brute(vals, 0.75, "discrete"))
 
 
-def test_sketch_and_selection_agree_below_accuracy(spark):
-    df = frame(spark, {k: v for k, v in random_groups(17).items() if k in ("wide", "ties", "pair")})
-    sketch = {r["Region"]: tuple(r)[1:] for r in approx_quartiles(df, strategy="sketch").collect()}
-    selection = {r["Region"]: tuple(r)[1:] for r in approx_quartiles(df, strategy="selection").collect()}
-    assert sketch == selection
+def test_approximate_quartiles_do_not_depend_on_storage(spark, scratch):
+    df = frame(spark, {k: v for k, v in random_groups(17).items() if k != "specials"})
+    answers = []
+    for parts in (1, 24):
+        path = f"{scratch}/{parts}"
+        df.repartition(parts).write.parquet(path)
+        answers.append({r["Region"]: tuple(r)[1:] for r in approx_quartiles(spark.read.parquet(path), accuracy=10).collect()})
+    assert answers[0] == answers[1]

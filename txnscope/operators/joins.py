@@ -8,6 +8,8 @@ landing on one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +71,7 @@ def hot_keys(fact: DataFrame, key: str, share: float = DEFAULT_HOT_KEY_SHARE) ->
     the threshold, so the list returned is bounded.
     """
     total = fact.count()
-    threshold = max(1, int(total * share))
+    threshold = max(1, math.ceil(total * share))
     bound = int(1 / share) + 1
     counts = (
         fact.where(F.col(key).isNotNull())
@@ -87,20 +89,23 @@ def salted_left_join(
     key: str,
     keys_to_salt: list,
     buckets: int = DEFAULT_SALT_BUCKETS,
+    row_key: str = "TransactionID",
 ) -> DataFrame:
     """Left join on ``key`` where rows of ``keys_to_salt`` spread over buckets.
 
-    Each fact row of a hot key gets a bucket from a hash of its own columns,
-    so the assignment is the same if a task is retried; each dimension row of
-    a hot key is copied once per bucket.  Other keys use bucket 0.
+    Each fact row of a hot key gets a bucket from a hash of its ``row_key`` (of all
+    columns if it has none), so the assignment is the same if a task is retried and
+    no other column has to be read; each dimension row of a hot key is copied once
+    per bucket.  Rows without a key are spread too.  Other keys use bucket 0.
     """
     if not keys_to_salt:
         return fact.join(dim, on=key, how="left")
     is_hot = F.col(key).isin(keys_to_salt)
+    own = [row_key] if row_key in fact.columns else fact.columns
     salt = "__salt"
     fact_salted = fact.withColumn(
         salt,
-        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))).otherwise(F.lit(0)),
+        F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*own), F.lit(buckets))).otherwise(F.lit(0)),
     )
     dim_salted = dim.withColumn(
         salt,

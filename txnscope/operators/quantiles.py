@@ -53,11 +53,6 @@ DEFAULT_ACCURACY = 10000
 # within floor(n / accuracy) of the target rank, for a sketch a few times
 # larger per group.
 SKETCH_OVERSAMPLING = 4
-# A sketch's final merge runs on one task per group and receives one partial
-# sketch (up to a few megabytes) per input partition; for inputs of more
-# files than this (each file is at least one partition) the bounded
-# selection is used instead.
-SKETCH_MAX_PARTITIONS = 4096
 DEFAULT_BUCKETS = 4096
 DEFAULT_CANDIDATE_LIMIT = 200_000
 # Targets (group x rank) broadcast to each pass while at most this many.
@@ -68,22 +63,11 @@ def _as_list(by: str | list[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def _input_files(df: DataFrame) -> int:
-    """Files the plan reads: a lower bound on its input partitions, known
-    without running anything (asking an adaptive plan for its partition
-    count would run its shuffles)."""
-    try:
-        return len(df.inputFiles())
-    except Exception:
-        return 0
-
-
 def approx_quartiles(
     df: DataFrame,
     by: str | list[str] = "Region",
     value: str = "Amount",
     accuracy: int = DEFAULT_ACCURACY,
-    strategy: str = "auto",
     **selection_options,
 ) -> DataFrame:
     """Q1, Q3 and IQR per group within floor(n / accuracy) ranks.
@@ -93,26 +77,12 @@ def approx_quartiles(
     ``accuracy`` values they are the exact nearest-rank quartiles.  A group
     without non-null values gets nulls.
 
-    ``strategy``: ``sketch`` merges one ``percentile_approx`` sketch per task
-    and group, all on one task per group, which is cheap while the input has
-    few partitions; ``selection`` runs the distributed selection of
-    :func:`exact_quartiles` and stops each rank once it is within the bound,
-    so no task ever receives every partial result of a group.  ``auto`` uses
-    the sketch while the input has at most ``SKETCH_MAX_PARTITIONS`` files.
+    The distributed selection of :func:`exact_quartiles` runs at every size and
+    stops each rank once it is within the bound.  The same rows thus give the
+    same quartiles however they are stored, and no task receives every partial
+    result of a group.
     """
-    if strategy == "auto":
-        strategy = "sketch" if _input_files(df) <= SKETCH_MAX_PARTITIONS else "selection"
-    if strategy == "selection":
-        return exact_quartiles(df, by, value, methods=("discrete",), accuracy=accuracy, **selection_options)["discrete"]
-    if strategy != "sketch":
-        raise ValueError(f"unknown strategy {strategy!r}; expected auto, sketch or selection")
-    groups = _as_list(by)
-    pct = df.groupBy(*groups).agg(quartile_sketch(value, accuracy).alias("__pct"))
-    return pct.select(
-        *groups,
-        F.col("__pct")[0].cast("double").alias("Q1"),
-        F.col("__pct")[1].cast("double").alias("Q3"),
-    ).withColumn("IQR", F.col("Q3") - F.col("Q1"))
+    return exact_quartiles(df, by, value, methods=("discrete",), accuracy=accuracy, **selection_options)["discrete"]
 
 
 def quartile_sketch(value: str, accuracy: int = DEFAULT_ACCURACY) -> Column:
@@ -414,14 +384,13 @@ def group_quartiles(
 ) -> DataFrame:
     """Q1, Q3 and IQR of ``value`` per group by one definition.
 
-    ``approx`` (the default) is within floor(n / accuracy) ranks, by sketch
-    or bounded selection (see :func:`approx_quartiles`); ``discrete``,
+    ``approx`` (the default) is within floor(n / accuracy) ranks, by
+    bounded selection (see :func:`approx_quartiles`); ``discrete``,
     ``linear`` and ``averaged`` are exact.  The result is materialized, one
     row per group.
     """
     if method == "approx":
-        strategy = exact_options.pop("strategy", "auto")
-        return materialize_small(approx_quartiles(df, by, value, accuracy, strategy, **exact_options))
+        return materialize_small(approx_quartiles(df, by, value, accuracy, **exact_options))
     return exact_quartiles(df, by, value, methods=(method,), **exact_options)[method]
 
 

@@ -15,6 +15,7 @@ from txnscope.functions import legacy_date, money_cents, money_mean, normalize_s
 from txnscope.schemas import FLAGS
 
 MONTHLY_KEYS = ["Region", "YearMonth"]
+PAYMENT_METHODS = ("Card", "ACH", "Check", "Cash")
 
 
 def _money_parts(amount: str = "Amount") -> list:
@@ -130,6 +131,19 @@ def status_values(tx: DataFrame) -> DataFrame:
     )
 
 
+def payment_method_values(tx: DataFrame) -> DataFrame:
+    """Each raw PaymentMethod spelling, its standardised value and its row count.
+
+    Only the exact spellings of ``PAYMENT_METHODS`` are kept; all others are 'Unknown'.
+    """
+    method = F.col("PaymentMethod")
+    return (
+        tx.groupBy(method).agg(F.count(F.lit(1)).alias("rows"))
+        .select(method, F.when(method.isin(*PAYMENT_METHODS), method).otherwise("Unknown").alias("PaymentMethod_clean"), "rows")
+        .orderBy(F.col("rows").desc(), method.asc_nulls_first())
+    )
+
+
 def legacy_dates(tx: DataFrame) -> DataFrame:
     """TransactionID, TranDate and the date as legacy text such as '01JAN2024'."""
     return tx.select("TransactionID", "TranDate", legacy_date("TranDate").alias("TranDateText"))

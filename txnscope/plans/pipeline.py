@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscope import schemas
 from txnscope.operators.clean import clean_transactions
 from txnscope.operators.enrich import enrich_transactions
-from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, has_few_splits, spread_small_input
+from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, spread_small_input
 from txnscope.operators.outliers import attach_fences
 from txnscope.operators.quantiles import group_quartiles
 from txnscope.operators.reports import region_reports, region_trend
@@ -58,6 +58,7 @@ def run_pipeline(
     write_parquet_copy: bool = False,
     write: bool = True,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    spread_input: bool = False,
 ) -> PipelineResult:
     """Run the whole job and write its outputs below ``output_base``.
 
@@ -72,14 +73,10 @@ def run_pipeline(
     reading only the columns that output needs, which is cheaper than
     holding every column in a cache.  When the customers must be joined by
     shuffle, the enriched rows are written once as Parquet below the shared
-    folder and every output reads that table instead.  An input read from
-    a path in fewer splits than the cluster has cores (one large file, say)
-    would leave every pass to a few tasks, so it is spread over the cores
-    once and kept for the run instead; a DataFrame passed in is used as it
-    is partitioned.
+    folder and every output reads that table instead.  ``spread_input`` deals
+    the transactions to all cores once and keeps the enriched rows for the run; it
+    helps when they arrive as one large file with a single row group.
     """
-    # Only a scan this function made itself is checked for too few splits:
-    # asking an arbitrary plan for its partition count can run its shuffles.
     scanned = isinstance(transactions, str)
     if scanned:
         transactions = load_transactions(spark, transactions)
@@ -94,15 +91,14 @@ def run_pipeline(
     if isinstance(report_regions, list):
         report_regions = report_regions_frame(spark, report_regions)
 
-    few_splits = scanned and has_few_splits(transactions)
-    if few_splits:
+    if spread_input:
         transactions = spread_small_input(transactions)
     enriched = enrich_transactions(clean_transactions(transactions), customers, broadcast_max_rows=broadcast_max_rows)
     kept = None
     if write and customers.count() > broadcast_max_rows:
         path = write_parquet(enriched, fresh_dir(spark, "enriched"), "enriched")
         enriched = spark.read.parquet(path)
-    elif few_splits:
+    elif spread_input:
         kept = enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     monthly = monthly_region(enriched)
     stats = group_quartiles(enriched, "Region", "Amount", method=quartiles, accuracy=accuracy)

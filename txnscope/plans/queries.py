@@ -25,7 +25,6 @@ from txnscope.operators.outliers import attach_fences, outlier_order
 from txnscope.operators.outliers import flag_outliers as _flag
 from txnscope.operators.quantiles import exact_quartiles, group_quartiles, rank_error
 from txnscope.plans.incremental import merge_monthly_increment, read_monthly_table
-from txnscope.operators.joins import spread_small_input
 from txnscope.plans.pipeline import run_pipeline
 from txnscope.session import fresh_dir, table_path
 from txnscope.sources import readers, sinks
@@ -38,10 +37,8 @@ log = logging.getLogger("txnscope.queries")
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction table, cast to its declared schema and spread over the
-    cores when it arrives in too few splits.
-    """
-    return spread_small_input(readers.load_transactions(spark, table_path(data_dir, "payments")))
+    """The transaction table, cast to its declared schema."""
+    return readers.load_transactions(spark, table_path(data_dir, "payments"))
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +178,13 @@ def status_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.status_values(payments(spark, data_dir))
 
 
+def payment_method_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw payment method spelling with its cleaned value and frequency, to
+    review the method field.
+    """
+    return summaries.payment_method_values(payments(spark, data_dir))
+
+
 def legacy_date_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction dates in the legacy 01JAN2024 style, for comparison with
     legacy reports.

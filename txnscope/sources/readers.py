@@ -55,12 +55,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read a header CSV folder or file.
 
     With a schema, no value or type is lost against the original: nulls are
-    the marker ``\\N``, empty strings stay empty and spaces are kept.  Without
-    one, types are inferred from the data, as for an unknown delivery.
+    the marker ``\\N``, empty strings stay empty and spaces are kept.  Columns are
+    matched by the names in the header, in any order: declared ones come first, others
+    follow as text, and absent ones are not invented.  Files of one folder must
+    share a header.  Without a schema, types are inferred from the data, as for an
+    unknown delivery.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+        declared = {f.name: f for f in schema.fields}
+        found = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
+        order = [f.name for f in schema.fields if f.name in header] + [name for name in header if name not in declared]
+        frame = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(found).csv(path)
+        return frame.select(*(F.col(f"`{name}`") for name in order))
     return reader.option("inferSchema", "true").csv(path)
 
 
