@@ -35,7 +35,7 @@ def same_rows(a, b) -> bool:
 
 def test_csv_round_trip_keeps_every_value(spark, scratch):
     original = odd_transactions(spark)
-    path = sinks.write_csv(original, scratch, "payments.csv")
+    path = sinks.write_table(original, f"{scratch}/payments.csv", "csv")
     back = readers.read_csv(spark, path, schemas.TRANSACTIONS)
     assert back.schema == schemas.TRANSACTIONS
     assert same_rows(original, back)
@@ -43,14 +43,14 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
 
 def test_csv_write_replaces_earlier_output(spark, scratch):
     original = odd_transactions(spark)
-    sinks.write_csv(original, scratch, "out.csv")
-    path = sinks.write_csv(original.limit(2), scratch, "out.csv")
+    sinks.write_table(original, f"{scratch}/out.csv", "csv")
+    path = sinks.write_table(original.limit(2), f"{scratch}/out.csv", "csv")
     assert readers.read_csv(spark, path, schemas.TRANSACTIONS).count() == 2
 
 
 def test_single_file_csv_keeps_order(spark, scratch):
     df = spark.range(0, 5000, 1, 8).selectExpr("cast(id % 97 as string) as k", "id").orderBy("k", "id")
-    path = sinks.write_csv(df, scratch, "sorted.csv", single_file=True)
+    path = sinks.write_table(df, f"{scratch}/sorted.csv", "csv", single_file=True)
     files = [f for f in glob.glob(os.path.join(path, "part-*")) if not f.endswith(".crc")]
     assert len(files) == 1
     back = readers.read_csv(spark, files[0], df.schema)
@@ -60,14 +60,14 @@ def test_single_file_csv_keeps_order(spark, scratch):
 @pytest.mark.parametrize("suffix", ["x.parquet", "x.PARQ", "x.Parq", "plain_parquet"])
 def test_parquet_by_suffix_or_detection(spark, scratch, suffix):
     original = odd_transactions(spark)
-    path = sinks.write_parquet(original, scratch, suffix)
+    path = sinks.write_table(original, f"{scratch}/{suffix}")
     assert same_rows(readers.load_transactions(spark, path), original)
 
 
 @pytest.mark.parametrize("suffix", ["x.csv", "x.CSV", "plain_csv"])
 def test_csv_by_suffix_or_detection(spark, scratch, suffix):
     original = odd_transactions(spark)
-    path = sinks.write_csv(original, scratch, suffix)
+    path = sinks.write_table(original, f"{scratch}/{suffix}", "csv")
     assert same_rows(readers.load_transactions(spark, path), original)
 
 
@@ -77,10 +77,10 @@ def test_missing_path_fails_without_fallback(spark, scratch):
 
 
 def test_missing_required_column_is_named(spark, scratch):
-    path = sinks.write_parquet(odd_transactions(spark).drop("Status"), scratch, "t.parquet")
+    path = sinks.write_table(odd_transactions(spark).drop("Status"), f"{scratch}/t.parquet")
     with pytest.raises(ValueError, match="Status"):
         readers.load_transactions(spark, path)
-    path = sinks.write_parquet(generate_customers(spark, n_customers=3).drop("SignupDate"), scratch, "c.parquet")
+    path = sinks.write_table(generate_customers(spark, n_customers=3).drop("SignupDate"), f"{scratch}/c.parquet")
     with pytest.raises(ValueError, match="SignupDate"):
         readers.load_customers(spark, path)
 
@@ -89,7 +89,7 @@ def test_load_casts_to_declared_types(spark, scratch):
     narrow = odd_transactions(spark).selectExpr(
         "cast(TransactionID as int) as TransactionID", "cast(CustomerID as int) as CustomerID",
         "TranDate", "Amount", "PaymentMethod", "Status", "LoadedAt", "1 as Extra")
-    path = sinks.write_parquet(narrow, scratch, "n.parquet")
+    path = sinks.write_table(narrow, f"{scratch}/n.parquet")
     loaded = readers.load_transactions(spark, path)
     assert loaded.schema.fields[:7] == schemas.TRANSACTIONS.fields
     assert loaded.columns[-1] == "Extra"
@@ -99,12 +99,12 @@ def test_partitioned_write_keeps_region_values(spark, scratch):
     rows = [(i, r) for i, r in enumerate(["North", "", " South", "north", "007", "North"])]
     df = spark.createDataFrame(rows, "id long, Region string")
     path = sinks.write_partitioned(df, os.path.join(scratch, "by_region"))
-    folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "Region_part=*")))
+    folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "Region=*")))
     assert len(folders) == 5
     back = sinks.read_partitioned(spark, path, df.schema)
     assert same_rows(back, df)
     for value in ["North", "", " South", "007"]:
-        got = sorted(r["id"] for r in sinks.read_partitioned(spark, path, df.schema, value=value).collect())
+        got = sorted(r["id"] for r in back.where(F.col("Region") == value).collect())
         assert got == sorted(i for i, r in rows if r == value)
 
 
@@ -139,11 +139,11 @@ def test_generator_distributions(spark):
 def test_csv_columns_are_matched_by_header_name(spark, scratch):
     original = odd_transactions(spark)
     moved = original.select("CustomerID", "Status", F.lit("x").alias("Note"), "TransactionID", "TranDate", "Amount", "PaymentMethod")
-    back = readers.load_transactions(spark, sinks.write_csv(moved, scratch, "moved.csv"))
+    back = readers.load_transactions(spark, sinks.write_table(moved, f"{scratch}/moved.csv", "csv"))
     assert back.columns == ["TransactionID", "CustomerID", "TranDate", "Amount", "PaymentMethod", "Status", "Note"]
     assert same_rows(back.drop("Note"), original.drop("LoadedAt"))
     with pytest.raises(ValueError, match="Status"):
-        readers.load_transactions(spark, sinks.write_csv(moved.drop("Status"), scratch, "less.csv"))
+        readers.load_transactions(spark, sinks.write_table(moved.drop("Status"), f"{scratch}/less.csv", "csv"))
 
 
 def test_payment_methods_keep_exact_spellings_only(spark):

@@ -17,7 +17,7 @@ from txnscope.operators.outliers import attach_fences
 from txnscope.operators.quantiles import approx_quartiles, group_quartiles
 from txnscope.operators.summaries import monthly_region
 from txnscope.plans.incremental import last_merged_day, merge_monthly_increment, read_monthly_table
-from txnscope.plans.pipeline import run_pipeline
+from txnscope.plans.pipeline import run_pipeline, screen_transactions
 from txnscope.session import table_path
 from txnscope.sources import readers
 from txnscope.sources.generate import generate_customers, generate_transactions
@@ -30,17 +30,17 @@ def rows(df):
 
 def test_generated_pipeline_keeps_rows_and_writes_outputs(spark, scratch):
     as_of = dt.date(2025, 10, 31)
-    tx = generate_transactions(spark, seed=888, n_transactions=50, as_of=as_of)
-    cust = generate_customers(spark, seed=999, n_customers=5, as_of=as_of)
+    tx = generate_transactions(spark, seed=31, n_transactions=70, as_of=as_of)
+    cust = generate_customers(spark, seed=32, n_customers=4, as_of=as_of)
     result = run_pipeline(spark, scratch, tx, cust, write_parquet_copy=True)
-    assert result.outliers.count() == 50
+    assert result.outliers.count() == 70
     assert set(result.written) == {"tx_outliers", "monthly_region", "region_reports", "region_trend",
                                    "outlib.tx_outliers"}
     monthly = readers.read_csv(spark, result.written["monthly_region"], schemas.MONTHLY)
-    assert monthly.agg(F.sum("NumTrans")).first()[0] == 50
+    assert monthly.agg(F.sum("NumTrans")).first()[0] == 70
     assert set(r["OutlierFlag"] for r in result.outliers.collect()) <= {"High", "Low", "Normal"}
-    assert spark.read.parquet(result.written["outlib.tx_outliers"]).count() == 50
-    # Customers 1005 to 1019 are missing, so there are unmatched rows.
+    assert spark.read.parquet(result.written["outlib.tx_outliers"]).count() == 70
+    # Customers 1004 to 1019 are missing, so there are unmatched rows.
     assert result.outliers.where(F.col("Region") == "Unknown").count() > 0
 
 
@@ -210,15 +210,18 @@ def test_compacted_upserts_read_the_same(spark, small_dir, scratch):
     move_in(parts, landing, 2)
     streams.monthly_region_stream(spark, landing, cust, monthly, os.path.join(scratch, "ck1"), files_per_batch=1)
     streams.dedup_latest_stream(spark, landing, latest, os.path.join(scratch, "ck2"), files_per_batch=1)
-    assert streams.compact_upserts(spark, monthly, ["Region", "YearMonth"]) == 1
-    assert streams.compact_upserts(spark, latest, ["TransactionID"], version="LoadedAt") == 1
+    # A third batch that stopped half way: some of its rows are stored, but it is not committed.
+    readers.load_transactions(spark, parts[2]).limit(3).write.parquet(f"{latest}/batch_id=2")
+    assert streams.compact_upserts(spark, monthly, os.path.join(scratch, "ck1"), ["Region", "YearMonth"]) == 1
+    for _ in range(2):
+        assert streams.compact_upserts(spark, latest, os.path.join(scratch, "ck2"), ["TransactionID"], "LoadedAt") == 1
     move_in(parts, landing, 4)
     streams.monthly_region_stream(spark, landing, cust, monthly, os.path.join(scratch, "ck1"), files_per_batch=1)
     streams.dedup_latest_stream(spark, landing, latest, os.path.join(scratch, "ck2"), files_per_batch=1)
     assert_same_rows(rows(streams.read_monthly_region(spark, monthly)),
                      rows(monthly_region(enrich_transactions(clean_transactions(tx), cust))), ordered=True)
     assert_same_rows(rows(streams.read_latest_transactions(spark, latest)), rows(latest_versions(tx)))
-    assert streams.compact_upserts(spark, monthly, ["Region", "YearMonth"]) == 3
+    assert streams.compact_upserts(spark, monthly, os.path.join(scratch, "ck1"), ["Region", "YearMonth"]) == 3
     assert_same_rows(rows(streams.read_monthly_region(spark, monthly)),
                      rows(monthly_region(enrich_transactions(clean_transactions(tx), cust))), ordered=True)
 
@@ -236,3 +239,17 @@ def test_streams_over_an_empty_landing_folder_read_as_empty_tables(spark, small_
     t = streams.read_latest_transactions(spark, latest)
     assert t.count() == 0 and t.schema == schemas.TRANSACTIONS
     assert streams.read_region_stats(spark, stats).count() == 0
+
+
+def test_screening_writes_every_row_to_one_of_two_tables(spark, scratch):
+    loaded = dt.datetime(2024, 5, 2)
+    tx = spark.createDataFrame([
+        (None, 8, None, 1.5, "Card", "Refunded", loaded),
+        (4, None, None, 2.5, "ACH", None, loaded),
+        (5, 8, dt.date(2024, 5, 1), -3.0, "Cash", "Completed", loaded),
+        (5, 8, dt.date(2024, 5, 1), -3.0, "Cash", "Completed", loaded),
+    ], schemas.TRANSACTIONS)
+    quarantine, clean = (spark.read.parquet(path) for path in screen_transactions(tx, scratch))
+    assert sorted(r["reason"] for r in quarantine.collect()) == ["null CustomerID", "null TransactionID"]
+    assert [r["Status_clean"] for r in clean.collect()] == ["Completed"] * 2
+    assert_same_rows(rows(quarantine.select(*tx.columns).union(clean.select(*tx.columns))), rows(tx))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnscope import schemas
 from txnscope.operators import quality, reports, summaries
-from txnscope.operators.clean import clean_transactions, latest_versions, split_schema_violations
+from txnscope.operators.clean import clean_transactions, latest_versions, split_schema_violations, unique_customers
 from txnscope.operators.enrich import enrich_transactions
 from txnscope.operators.joins import hot_keys, left_join_dimension, materialize_small
 from txnscope.operators.outliers import flag_outliers
@@ -37,10 +37,10 @@ D = dt.date
 
 def test_cleaning_rules(spark):
     df = tx(spark, [
-        (1, 1000, D(2024, 1, 15), 100.0, "Completed"),
-        (2, 1000, D(2024, 2, 20), -50.0, "Refunded"),
-        (3, 1000, D(2024, 3, 10), 0.0, ""),
-        (4, 1000, D(2024, 4, 5), 200.0, None),
+        (1, 31, D(2023, 10, 1), 18.75, "Completed"),
+        (2, 32, D(2025, 10, 31), -7.2, "Refunded"),
+        (3, 33, D(2024, 2, 29), 0.0, ""),
+        (4, 34, D(2023, 12, 31), 64.1, None),
         (5, 1000, None, None, "completed"),
         (6, 1000, D(2024, 12, 31), -0.01, " Completed"),
         (7, 1000, D(2024, 6, 1), 1.0, "Pending"),
@@ -51,7 +51,7 @@ def test_cleaning_rules(spark):
         "Completed", "Refunded", "Unknown", "Unknown", "Unknown", "Unknown", "Unknown"]
     assert [out[i]["NegativeFlag"] for i in range(1, 8)] == [0, 1, 0, 0, 0, 1, 0]
     assert [out[i]["YearMonth"] for i in range(1, 8)] == [
-        "202401", "202402", "202403", "202404", None, "202412", "202406"]
+        "202310", "202510", "202402", "202312", None, "202412", "202406"]
 
 
 CUST = [
@@ -280,10 +280,43 @@ def test_materialize_small_cuts_lineage(spark):
     assert big.count() == 10
 
 
-def test_rows_of_region_and_count_where(spark):
-    flagged = flagged_sample(spark)
-    north = reports.rows_of_region(flagged, "north")
-    assert sorted({r["Region"] for r in north.collect()}) == ["NORTH", "North"]
-    row = summaries.count_where(flagged, F.col("OutlierFlag") == "High").first()
-    assert (row["rows"], row["matching"]) == (9, 1)
-    assert tuple(summaries.count_where(flagged).first()) == (9, 9)
+def test_refund_share(spark):
+    df = enriched(spark, [
+        (1, 1000, D(2024, 1, 5), 30.0, "Completed"),
+        (2, 1000, D(2024, 1, 6), 10.0, "Refunded"),
+        (3, 1000, D(2024, 1, 7), None, "Refunded"),
+        (4, 1000, D(2024, 1, 8), 0.1, "REFUNDED"),
+        (5, 1001, D(2024, 2, 1), 5.0, "Refunded"),
+        (6, 1001, D(2024, 2, 2), -5.0, "Completed"),
+        (7, 1001, None, None, "Completed"),
+    ])
+    assert [tuple(r) for r in summaries.refund_share(df).collect()] == [
+        ("North", "202401", 4, 2, 40.1, 10.0, 0.5, 1000 / 4010),
+        ("South", None, 1, 0, None, 0.0, 0.0, None),
+        ("South", "202402", 2, 1, 0.0, 5.0, 0.5, None),
+    ]
+
+
+def test_region_growth(spark):
+    monthly = spark.createDataFrame([
+        ("North", "202312", 10.1), ("North", "202401", 10.3), ("North", "202403", None),
+        ("North", "202404", 1.0), ("North", "202412", 4.0), ("North", None, 99.0), ("South", "202401", 7.0),
+    ], "Region string, YearMonth string, TotalAmt double")
+    assert [tuple(r) for r in summaries.region_growth(monthly).collect()] == [
+        ("North", "202312", 10.1, None, None, None, None, 10.1),
+        ("North", "202401", 10.3, 10.1, 0.2, None, None, 10.3),
+        ("North", "202403", None, None, None, None, None, 10.3),
+        ("North", "202404", 1.0, None, None, None, None, 11.3),
+        ("North", "202412", 4.0, None, None, 10.1, -6.1, 15.3),
+        ("South", "202401", 7.0, None, None, None, None, 7.0),
+    ]
+
+
+def test_unique_customers_keeps_one_whole_row(spark):
+    stored = customers(spark, [
+        (1, "Zoe", "West", None), (1, "Amy", "East", D(2024, 1, 1)), (1, "Amy", None, D(2024, 1, 1)),
+        (2, None, "North", D(2024, 1, 1)), (2, "", "East", D(2024, 1, 1)),
+        (3, None, None, None), (3, None, None, None),
+    ])
+    assert sorted(tuple(r) for r in unique_customers(stored).collect()) == [
+        (1, "Amy", "East", D(2024, 1, 1)), (2, "", "East", D(2024, 1, 1)), (3, None, None, None)]

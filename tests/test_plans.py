@@ -64,8 +64,8 @@ def test_summaries_aggregate_partially(spark, small_dir):
 def test_region_partition_filter_prunes_folders(spark, small_dir, scratch):
     flagged = q.flag_outliers_discrete(spark, small_dir).limit(200)
     path = sinks.write_partitioned(flagged, os.path.join(scratch, "by_region"))
-    one = sinks.read_partitioned(spark, path, flagged.schema, value="North")
-    assert "PartitionFilters: [isnotnull(Region_part" in plan(one)
+    one = sinks.read_partitioned(spark, path, flagged.schema).where(F.col("Region") == "North")
+    assert "PartitionFilters: [(coalesce(Region#" in plan(one)
 
 
 def test_daily_merge_filter_reaches_the_scan(spark, small_dir):
@@ -81,8 +81,9 @@ def test_few_split_inputs_are_spread_and_split_inputs_are_not(spark, small_dir,
     from txnscope.sources.generate import generate_transactions
 
     one_row_group = q.payments(spark, small_dir)
-    assert "hashpartitioning(TransactionID" in plan(one_row_group, "simple")
+    assert "Exchange" not in plan(one_row_group, "simple")
+    assert "hashpartitioning(TransactionID" in plan(spread_small_input(one_row_group), "simple")
     many = spark.sparkContext.defaultParallelism * 2
-    path = sinks.write_parquet(generate_transactions(spark, n_transactions=5000, partitions=many), scratch, "t.parquet")
+    path = sinks.write_table(generate_transactions(spark, n_transactions=5000, partitions=many), f"{scratch}/t.parquet")
     split = spread_small_input(readers.load_transactions(spark, path))
     assert "Exchange" not in plan(split, "simple")

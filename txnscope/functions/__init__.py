@@ -7,7 +7,6 @@ from txnscope.functions.columns import (
     legacy_date,
     money_cents,
     money_mean,
-    money_sum,
     negative_flag,
     normalize_status,
     same_region,
@@ -22,7 +21,6 @@ __all__ = [
     "legacy_date",
     "money_cents",
     "money_mean",
-    "money_sum",
     "negative_flag",
     "normalize_status",
     "same_region",

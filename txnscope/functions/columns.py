@@ -83,11 +83,6 @@ def money_cents(amount: str | Column = "Amount", scale: int = 2) -> Column:
     return F.round(_col(amount) * F.lit(10 ** scale)).try_cast("long")
 
 
-def money_sum(cents: str | Column, scale: int = 2) -> Column:
-    """Aggregate: exact total of a cents column, returned as a double amount."""
-    return (F.sum(_col(cents)).cast("double") / F.lit(float(10 ** scale)))
-
-
 def money_mean(cents_sum: Column, count: Column, scale: int = 2) -> Column:
     """Mean amount from an exact cents total and a count of non-null amounts."""
     return F.when(count > 0, cents_sum.cast("double") / (count.cast("double") * F.lit(float(10 ** scale))))

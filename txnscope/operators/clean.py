@@ -14,8 +14,6 @@ def clean_transactions(tx: DataFrame) -> DataFrame:
     A single projection: Catalyst fuses it into the scan's code-generated
     stage, so cleaning costs no extra pass.
     """
-    if tx is None:
-        raise ValueError("transactions input is None")
     return tx.withColumns({
         "Status_clean": normalize_status("Status"),
         "NegativeFlag": negative_flag("Amount"),
@@ -27,12 +25,12 @@ def latest_versions(tx: DataFrame, key: str = "TransactionID", version: str = "L
     """One row per ``key``: the row with the greatest ``version``.
 
     Rows equal in key and version are identical copies, so the choice is
-    fixed.  This is a hash aggregate on a high-cardinality key with a partial
-    aggregate before the shuffle, not a sort of each key's rows.
+    fixed.  Few keys repeat, so rows are shuffled by key once and aggregated
+    after that, with one sort instead of one on each side of the shuffle.
     """
     cols = tx.columns
     packed = F.struct(*[F.col(c) for c in cols])
-    latest = tx.groupBy(key).agg(F.max_by(packed, F.col(version)).alias("__row"))
+    latest = tx.repartition(key).groupBy(key).agg(F.max_by(packed, F.col(version)).alias("__row"))
     return latest.select(*[F.col("__row")[c].alias(c) for c in cols])
 
 
@@ -58,3 +56,12 @@ def split_schema_violations(
     violations = tagged.where(F.col("reason").isNotNull())
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     return violations, valid
+
+
+def unique_customers(customers: DataFrame) -> DataFrame:
+    """One stored row per CustomerID: the latest signup, then the greatest name, then region.
+
+    Null ranks lowest.  Joining the result never multiplies transactions.
+    """
+    best = customers.groupBy("CustomerID").agg(F.max(F.struct("SignupDate", "Name", "Region")).alias("row"))
+    return best.select("CustomerID", "row.Name", "row.Region", "row.SignupDate")

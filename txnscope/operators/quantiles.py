@@ -1,10 +1,8 @@
 """Per-group quartiles: bounded approximate quartiles and three exact definitions.
 
 Approximate quartiles are values within floor(n / accuracy) ranks of the
-target.  For inputs with few partitions they come from Spark's
-``percentile_approx`` sketch; for many partitions, whose partial sketches
-would all meet on one task per group, from the selection below with a
-tolerance that lets each rank stop early.
+target, found by the selection below with a tolerance that lets each rank
+stop early.
 
 Exact quartiles cannot use Spark's ``percentile`` family at scale: those keep
 every distinct value of a group in one task, and this job has few, very large
@@ -46,13 +44,6 @@ METHODS = ("discrete", "linear", "averaged")
 QUARTILES = (0.25, 0.75)
 
 DEFAULT_ACCURACY = 10000
-# One sketch's rank error is below n / accuracy, but merging partial
-# sketches (one per partition, or one per micro-batch) adds to it: with
-# sketches at the requested accuracy, merged results were measured one rank
-# beyond n / accuracy.  Sketching four times finer keeps the merged result
-# within floor(n / accuracy) of the target rank, for a sketch a few times
-# larger per group.
-SKETCH_OVERSAMPLING = 4
 DEFAULT_BUCKETS = 4096
 DEFAULT_CANDIDATE_LIMIT = 200_000
 # Targets (group x rank) broadcast to each pass while at most this many.
@@ -85,11 +76,6 @@ def approx_quartiles(
     return exact_quartiles(df, by, value, methods=("discrete",), accuracy=accuracy, **selection_options)["discrete"]
 
 
-def quartile_sketch(value: str, accuracy: int = DEFAULT_ACCURACY) -> Column:
-    """Aggregate: [Q1, Q3] of ``value`` within floor(n / accuracy) ranks."""
-    return F.percentile_approx(F.col(value), list(QUARTILES), accuracy * SKETCH_OVERSAMPLING)
-
-
 # --------------------------------------------------------------------------
 # Rank arithmetic, exact in 64-bit integers for rational probabilities.
 
@@ -138,13 +124,15 @@ def _combine(method: str, x_lo: Column, x_hi: Column, weight: Column, lo: Column
 # Distributed selection.
 
 
-def value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
+def value_counts(df: DataFrame, by: list[str], value: str, weight: str | None = None) -> DataFrame:
     """(group..., __v, __w): each distinct value of each group with its weight.
 
     Null values are kept as one row per group so that groups without any
-    non-null value still appear.
+    non-null value still appear.  ``weight`` names a column that says how
+    many rows each row stands for.
     """
-    return df.groupBy(*by, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__w"))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    return df.groupBy(*by, F.col(value).alias("__v")).agg(rows.alias("__w"))
 
 
 def _finite(v: Column) -> Column:
@@ -313,6 +301,7 @@ def exact_quartiles(
     bucket_count: int = DEFAULT_BUCKETS,
     candidate_limit: int = DEFAULT_CANDIDATE_LIMIT,
     accuracy: int | None = None,
+    weight: str | None = None,
 ) -> dict[str, DataFrame]:
     """Exact Q1, Q3 and IQR per group for each requested definition.
 
@@ -322,6 +311,7 @@ def exact_quartiles(
     ``discrete``) each quartile may be any value present in the group within
     floor(n / accuracy) positions of its rank, which lets the selection stop
     early: the bounded approximate quartiles of :func:`approx_quartiles`.
+    ``weight`` names a column of row counts when ``df`` is already counted.
     """
     groups = _as_list(by)
     for m in methods:
@@ -332,7 +322,7 @@ def exact_quartiles(
     if accuracy is not None and tuple(methods) != ("discrete",):
         raise ValueError("a rank slack (accuracy) applies to the discrete definition only")
 
-    vc = value_counts(df, groups, value).persist(StorageLevel.MEMORY_AND_DISK)
+    vc = value_counts(df, groups, value, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals = _group_totals(vc, groups)
         n = F.col("__n")

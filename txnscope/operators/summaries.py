@@ -8,7 +8,7 @@ exact and independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscope.functions import legacy_date, money_cents, money_mean, normalize_status, utc_date
@@ -175,13 +175,6 @@ def load_lag_profile(tx: DataFrame, limits: tuple[int, ...] = LAG_LIMITS) -> Dat
     )
 
 
-def count_where(df: DataFrame, predicate=None) -> DataFrame:
-    """One row: ``rows`` (all rows) and ``matching`` (rows where ``predicate``
-    holds; all rows when no predicate is given), from one aggregate."""
-    match = F.count_if(predicate) if predicate is not None else F.count(F.lit(1))
-    return df.agg(F.count(F.lit(1)).alias("rows"), match.alias("matching"))
-
-
 def customer_monthly_totals(clean: DataFrame) -> DataFrame:
     """Per CustomerID and month: rows, total of non-null amounts, and rows
     whose cleaned status is 'Refunded'.
@@ -200,3 +193,51 @@ def customer_monthly_totals(clean: DataFrame) -> DataFrame:
         (F.col("__cents").cast("double") / F.lit(100.0)).alias("TotalAmt"),
         "NumRefunded",
     ).orderBy(F.col("CustomerID").asc_nulls_first(), F.col("YearMonth").asc_nulls_first())
+
+
+def refund_share(enriched: DataFrame) -> DataFrame:
+    """Refunded rows and amounts per region and month, and their share of all.
+
+    Shares are fractions.  Amounts keep their sign, so the share of the amount
+    can be negative or above 1; it is null when the total is null or 0.
+    """
+    refunded, cents = F.col("Status_clean") == "Refunded", money_cents("Amount")
+    agg = enriched.groupBy(*MONTHLY_KEYS).agg(
+        F.count(F.lit(1)).alias("NumTrans"),
+        F.count_if(refunded).alias("NumRefunded"),
+        F.sum(cents).alias("__cents"),
+        F.coalesce(F.sum(F.when(refunded, cents)), F.lit(0)).alias("__refunded"),
+    )
+    return agg.select(
+        *MONTHLY_KEYS, "NumTrans", "NumRefunded",
+        (F.col("__cents") / 100.0).alias("TotalAmt"),
+        (F.col("__refunded") / 100.0).alias("RefundedAmt"),
+        (F.col("NumRefunded") / F.col("NumTrans")).alias("RefundedRowShare"),
+        F.when(F.col("__cents") != 0, F.col("__refunded") / F.col("__cents")).alias("RefundedAmtShare"),
+    ).orderBy(*[F.col(k).asc_nulls_first() for k in MONTHLY_KEYS])
+
+
+def region_growth(monthly: DataFrame) -> DataFrame:
+    """Each region's monthly total beside the month before, the same month a year earlier and the year to date.
+
+    ``monthly`` is the table of :func:`monthly_region`; rows without a month are
+    left out.  A month without a row or total gives null, never another month's value.
+    """
+    year, month = F.substring("YearMonth", 1, 4).cast("int"), F.substring("YearMonth", 5, 2).cast("int")
+    dated = monthly.where(F.col("YearMonth").isNotNull()).select(
+        *MONTHLY_KEYS, "TotalAmt", money_cents("TotalAmt").alias("__cents"),
+        year.alias("__year"), (year * 12 + month).alias("__month"),
+    )
+    in_order = Window.partitionBy("Region").orderBy("__month")
+    this_year = Window.partitionBy("Region", "__year").orderBy("__month")
+    earlier = lambda months: F.max("__cents").over(in_order.rangeBetween(-months, -months))
+    compared = dated.withColumns({
+        "__before": earlier(1), "__year_before": earlier(12), "__to_date": F.sum("__cents").over(this_year),
+    })
+    money = lambda cents, name: (cents / 100.0).alias(name)
+    return compared.select(
+        *MONTHLY_KEYS, "TotalAmt",
+        money(F.col("__before"), "PrevMonthAmt"), money(F.col("__cents") - F.col("__before"), "MonthChange"),
+        money(F.col("__year_before"), "PrevYearAmt"), money(F.col("__cents") - F.col("__year_before"), "YearChange"),
+        money(F.col("__to_date"), "YearToDateAmt"),
+    ).orderBy(*MONTHLY_KEYS)

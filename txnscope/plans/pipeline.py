@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscope import schemas
-from txnscope.operators.clean import clean_transactions
+from txnscope.operators.clean import clean_transactions, split_schema_violations
 from txnscope.operators.enrich import enrich_transactions
 from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, spread_small_input
 from txnscope.operators.outliers import attach_fences
@@ -19,7 +19,7 @@ from txnscope.operators.summaries import monthly_region
 from txnscope.sources.generate import generate_customers, generate_transactions
 from txnscope.sources.readers import load_customers, load_transactions, report_regions_frame
 from txnscope.session import fresh_dir
-from txnscope.sources.sinks import write_csv, write_parquet
+from txnscope.sources.sinks import write_table
 
 log = logging.getLogger("txnscope.pipeline")
 
@@ -96,7 +96,7 @@ def run_pipeline(
     enriched = enrich_transactions(clean_transactions(transactions), customers, broadcast_max_rows=broadcast_max_rows)
     kept = None
     if write and customers.count() > broadcast_max_rows:
-        path = write_parquet(enriched, fresh_dir(spark, "enriched"), "enriched")
+        path = write_table(enriched, fresh_dir(spark, "enriched") + "/enriched")
         enriched = spark.read.parquet(path)
     elif spread_input:
         kept = enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
@@ -108,18 +108,25 @@ def run_pipeline(
     trend = region_trend(monthly, report_regions)
     result = PipelineResult(transactions, customers, enriched, monthly, stats, outliers, reports, trend)
     if write:
-        result.written["tx_outliers"] = write_csv(outliers, output_base, "tx_outliers.csv", single_file)
-        result.written["monthly_region"] = write_csv(monthly, output_base, "monthly_region.csv", single_file)
-        result.written["region_reports"] = write_csv(reports, output_base, "region_reports.csv", True)
-        result.written["region_trend"] = write_csv(trend, output_base, "region_trend.csv", True)
+        result.written["tx_outliers"] = write_table(outliers, f"{output_base}/tx_outliers.csv", "csv", single_file=single_file)
+        result.written["monthly_region"] = write_table(monthly, f"{output_base}/monthly_region.csv", "csv", single_file=single_file)
+        result.written["region_reports"] = write_table(reports, f"{output_base}/region_reports.csv", "csv", single_file=True)
+        result.written["region_trend"] = write_table(trend, f"{output_base}/region_trend.csv", "csv", single_file=True)
         if write_parquet_copy:
             # Parquet readers do not keep row order, so the copy skips the sort.
-            result.written["outlib.tx_outliers"] = write_parquet(unsorted, output_base, "outlib.tx_outliers")
+            result.written["outlib.tx_outliers"] = write_table(unsorted, f"{output_base}/outlib.tx_outliers")
         log.info("pipeline wrote %s", result.written)
     result.kept = kept
     return result
 
 
+def screen_transactions(transactions: DataFrame, folder: str) -> tuple[str, str]:
+    """Write rows without a key to ``folder/quarantine`` and all others, cleaned, to ``folder/clean``."""
+    violations, valid = split_schema_violations(transactions)
+    return (write_table(violations, f"{folder}/quarantine"),
+            write_table(clean_transactions(valid), f"{folder}/clean"))
+
+
 def self_check(spark: SparkSession, raise_on_failure: bool = True) -> DataFrame:
     """The job's built-in check: generate 5 customers and 50 transactions
     (seeds 1 and 2), run every stage and test the quality properties.

@@ -19,13 +19,14 @@ from txnscope import schemas
 from txnscope.functions import utc_date
 from txnscope.operators import quality, reports, summaries
 from txnscope.operators.clean import clean_transactions as _clean
-from txnscope.operators.clean import latest_versions, split_schema_violations
+from txnscope.operators.clean import latest_versions
+from txnscope.operators.clean import unique_customers as _unique
 from txnscope.operators.enrich import enrich_transactions as _enrich
 from txnscope.operators.outliers import attach_fences, outlier_order
 from txnscope.operators.outliers import flag_outliers as _flag
 from txnscope.operators.quantiles import exact_quartiles, group_quartiles, rank_error
 from txnscope.plans.incremental import merge_monthly_increment, read_monthly_table
-from txnscope.plans.pipeline import run_pipeline
+from txnscope.plans.pipeline import run_pipeline, screen_transactions
 from txnscope.session import fresh_dir, table_path
 from txnscope.sources import readers, sinks
 from txnscope.streaming import jobs as streams
@@ -205,6 +206,26 @@ def monthly_region_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_region(_enrich(_clean(latest), customers(spark, data_dir)))
 
 
+def refund_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded transactions and amounts per region and month as a share of all,
+    over the latest version of each transaction.
+    """
+    latest = latest_versions(payments(spark, data_dir))
+    return summaries.refund_share(_enrich(_clean(latest), customers(spark, data_dir)))
+
+
+def region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly region totals against the month before, the year before and the
+    year to date.
+    """
+    return summaries.region_growth(summaries.monthly_region(enrich_transactions(spark, data_dir), sort=False))
+
+
+def unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer keys stored more than once settled to one row each."""
+    return _unique(customers(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -271,11 +292,11 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows breaking the non-null keys, written to a quarantine table and
-    read back; the remaining rows are what the job goes on with."""
-    violations, _valid = split_schema_violations(payments(spark, data_dir))
-    path = sinks.write_parquet(violations, fresh_dir(spark, "quarantine"), "schema_violations")
-    return spark.read.parquet(path)
+    """Rows breaking the non-null keys, from the quarantine table; the remaining
+    rows are cleaned and written beside it.
+    """
+    quarantine, _ = screen_transactions(payments(spark, data_dir), fresh_dir(spark, "screened"))
+    return spark.read.parquet(quarantine)
 
 
 def sketch_rank_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +329,7 @@ def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly table written as a header CSV folder and read back with its
     schema.
     """
-    path = sinks.write_csv(monthly_region(spark, data_dir), fresh_dir(spark, "export"), "monthly_region.csv")
+    path = sinks.write_table(monthly_region(spark, data_dir), fresh_dir(spark, "export") + "/monthly_region.csv", "csv")
     return sinks.read_csv_output(spark, path, schemas.MONTHLY)
 
 
@@ -316,8 +337,7 @@ def export_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly table written, in order, as one CSV part file and read back
     in file order.
     """
-    path = sinks.write_csv(monthly_region(spark, data_dir), fresh_dir(spark, "export"), "monthly_region.csv",
-                           single_file=True)
+    path = sinks.write_table(monthly_region(spark, data_dir), fresh_dir(spark, "export") + "/monthly_region.csv", "csv", single_file=True)
     return sinks.read_csv_output(spark, path, schemas.MONTHLY)
 
 
@@ -326,7 +346,7 @@ def export_outliers_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     back.
     """
     flagged = _flagged_exact(spark, data_dir)
-    path = sinks.write_parquet(flagged, fresh_dir(spark, "export"), "outlib.tx_outliers")
+    path = sinks.write_table(flagged, fresh_dir(spark, "export") + "/outlib.tx_outliers")
     return spark.read.parquet(path)
 
 
@@ -430,7 +450,7 @@ def stream_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_region_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch quartiles per region over all transactions streamed so far."""
+    """Approximate quartiles per region over all transactions streamed so far."""
     base = fresh_dir(spark, "stream-stats")
     streams.region_stats_stream(
         spark, _payments_stream_source(data_dir), customers(spark, data_dir), f"{base}/table", f"{base}/checkpoint"

@@ -6,8 +6,6 @@ that stopped half way is repaired by running it again.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,72 +22,43 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Name of the folder column a region-partitioned table is split on.  The
-# Region column itself stays in the data files, so its exact value (empty
-# string, case, spaces) survives the folder-name encoding.
-PARTITION_SUFFIX = "_part"
-
-
-def target(base_path: str, subdir: str) -> str:
-    return os.path.join(base_path.rstrip("/"), subdir)
-
 
-def write_csv(df: DataFrame, base_path: str, subdir: str, single_file: bool = False) -> str:
-    """Write ``df`` as a header CSV folder ``base_path/subdir``; return it.
+def write_table(df: DataFrame, path: str, kind: str = "parquet", single_file: bool = False) -> str:
+    """Replace the folder ``path`` by the rows of ``df`` as ``parquet`` or header ``csv``; return it.
 
-    With ``single_file`` the folder holds exactly one data file with the rows
-    in the DataFrame's order: ``coalesce(1)`` concatenates the sorted
-    partitions in order without another shuffle.  Use it only for small
-    outputs, since one task writes everything.
+    ``single_file`` keeps the row order in one data file, which one task
+    writes whole: meant for small outputs.
     """
-    path = target(base_path, subdir)
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    return path
-
-
-def write_parquet(df: DataFrame, base_path: str, subdir: str) -> str:
-    """Write ``df`` as a Parquet folder ``base_path/subdir``; return it."""
-    path = target(base_path, subdir)
-    df.write.mode("overwrite").parquet(path)
+    options = CSV_WRITE_OPTIONS if kind == "csv" else {}
+    (df.coalesce(1) if single_file else df).write.save(path, format=kind, mode="overwrite", **options)
     return path
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = "Region") -> str:
     """Write Parquet with one sub-folder per distinct value of ``column``.
 
-    Readers that filter on the value read only its folder.  Rows are
-    range-partitioned on (value, row hash) first: each task then holds one
-    or two values, so the table is written as about one file per task
+    Rows are range-partitioned on (value, row hash) first: each task then holds
+    one or two values, so the table is written as about one file per task
     instead of one per task and value, and a value holding a large share of
-    the rows still spreads over many tasks, which a plain partitioning by
-    the value would not do.
+    the rows still spreads over many tasks.  Folder names cannot tell a null
+    from an empty string, so ``column`` must not be null.
     """
-    folder = f"{column}{PARTITION_SUFFIX}"
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    laid_out = df.withColumn(folder, F.col(column)).repartitionByRange(F.col(folder), spread)
-    laid_out.write.mode("overwrite").partitionBy(folder).parquet(path)
+    df.repartitionByRange(F.col(column), spread).write.mode("overwrite").partitionBy(column).parquet(path)
     return path
 
 
-def read_partitioned(
-    spark: SparkSession, path: str, schema: T.StructType, column: str = "Region", value: str | None = None
-) -> DataFrame:
-    """Read a table written by :func:`write_partitioned`, optionally one value.
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str = "Region") -> DataFrame:
+    """Read a table written by :func:`write_partitioned`.
 
-    The folder column is declared as a string so that values such as '007'
-    are not re-typed, and the filter is applied to both the folder column
-    (pruning) and the stored column (exactness).
+    A filter on ``column`` reads only the folders it needs.  The declared
+    schema keeps values such as '007' as text, and the folder without a
+    name holds the empty string.
     """
-    folder = f"{column}{PARTITION_SUFFIX}"
-    full = T.StructType(schema.fields + [T.StructField(folder, T.StringType())])
-    df = spark.read.schema(full).parquet(path)
-    if value is not None:
-        part = F.col(folder).isNull() if value == "" else F.col(folder) == F.lit(value)
-        df = df.where(part & (F.col(column) == F.lit(value)))
-    return df.drop(folder)
+    df = spark.read.schema(schema).parquet(path)
+    return df.withColumn(column, F.coalesce(column, F.lit(""))).select(*schema.names)
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` with its schema."""
+    """Read a CSV folder written by :func:`write_table` with its schema."""
     return read_csv(spark, path, schema)
