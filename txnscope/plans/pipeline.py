@@ -7,15 +7,16 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnscope import schemas
 from txnscope.operators.clean import clean_transactions, split_schema_violations
 from txnscope.operators.enrich import enrich_transactions
-from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, spread_small_input
+from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, materialize_small, spread_small_input
 from txnscope.operators.outliers import attach_fences
 from txnscope.operators.quantiles import group_quartiles
 from txnscope.operators.reports import region_reports, region_trend
-from txnscope.operators.summaries import monthly_region
+from txnscope.operators.summaries import MONTHLY_KEYS, monthly_region
 from txnscope.sources.generate import generate_customers, generate_transactions
 from txnscope.sources.readers import load_customers, load_transactions, report_regions_frame
 from txnscope.session import fresh_dir
@@ -100,12 +101,14 @@ def run_pipeline(
         enriched = spark.read.parquet(path)
     elif spread_input:
         kept = enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-    monthly = monthly_region(enriched)
+    # Computed once for its own file and for the trend.
+    totals = materialize_small(monthly_region(enriched, sort=False))
+    monthly = totals.orderBy(*[F.col(k).asc_nulls_first() for k in MONTHLY_KEYS])
     stats = group_quartiles(enriched, "Region", "Amount", method=quartiles, accuracy=accuracy)
     unsorted = attach_fences(enriched, stats, sort=False)
     outliers = attach_fences(enriched, stats)
     reports = region_reports(unsorted, report_regions)
-    trend = region_trend(monthly, report_regions)
+    trend = region_trend(totals, report_regions)
     result = PipelineResult(transactions, customers, enriched, monthly, stats, outliers, reports, trend)
     if write:
         result.written["tx_outliers"] = write_table(outliers, f"{output_base}/tx_outliers.csv", "csv", single_file=single_file)
