@@ -391,7 +391,7 @@ def rank_error(
     accuracy: int = DEFAULT_ACCURACY,
     **exact_options,
 ) -> DataFrame:
-    """How far sketch quartiles fall from the exact nearest-rank ones, in ranks.
+    """How far approximate quartiles fall from the exact nearest-rank ones, in ranks.
 
     For each group: n, exact and approximate Q1 and Q3, and for each quartile
     the distance between its target position ceil(pn) and the nearest

@@ -300,7 +300,7 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sketch_rank_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far sketch quartiles fall from exact ones per region, in ranks, to
+    """How far approximate quartiles fall from exact ones per region, in ranks, to
     choose the sketch accuracy for a data size.
     """
     return rank_error(enrich_transactions(spark, data_dir)).orderBy("Region")
@@ -375,7 +375,7 @@ def _pipeline(spark: SparkSession, data_dir: str, quartiles: str) -> DataFrame:
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job with sketch quartiles; returns the outlier table as
+    """The whole job with approximate quartiles; returns the outlier table as
     written (read back from its Parquet copy), in output order."""
     return _pipeline(spark, data_dir, "approx")
 
