@@ -146,6 +146,26 @@ def test_near_duplicates_against_all_pairs(docs, rows, leaf):
     assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
 
 
+def near_copies(words: list[str], count: int, seed: int) -> list[str]:
+    """Made-up copies of 100 words with 5 changed in each, so that any two overlap by at least 90 of 110."""
+    draw = np.random.default_rng(seed)
+    copies = [list(words) for _ in range(count)]
+    for number, copy in enumerate(copies):
+        for at in draw.choice(100, 5, replace=False):
+            copy[at] = f"new{seed}x{number}x{at}"
+    return [" ".join(copy) for copy in copies]
+
+
+def test_near_duplicates_in_overfull_nodes(spark):
+    shared = [f"shared{n}" for n in range(60)]
+    many = near_copies([f"w{n}" for n in range(100)], 3000, 0)
+    pairs = [text for n in range(1, 301) for text in near_copies(shared + [f"own{n}x{m}" for m in range(40)], 2, n)]
+    rows = list(enumerate(many + pairs))
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1, leaf_shingles=4000).collect()
+    want = {n: 0 if n < 3000 else n - n % 2 for n, _ in rows}
+    assert {r["doc_id"]: r["component_id"] for r in got} == want
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows, scratch):
     from tokenizers import Tokenizer
 

@@ -2,15 +2,15 @@
 
 Each text is the set of its distinct word shingles.  Texts with equal sets are one
 class from the start.  In each of several independent trees, a class walks down
-by its minwise tokens, the set's smallest members under seeded hash functions,
-so similar sets tend to take the same path.  A node is split further only while
-it holds too much; the others are leaves, where full sets are compared until every pair is
-either compared or already connected.  Links join classes to components.
+by two minwise tokens, the set's smallest members under seeded hash functions,
+so similar sets tend to reach the same node.  There full sets are compared until every
+pair is either compared or already connected.  Links join classes to components.
 
 With similarity 0.8, two sets share the two tokens of a tree with probability 0.64,
-so 12 trees miss such a pair once in 200,000 times.  Below an overfull node a class
-takes two branches, and an overfull node at the last level is compared block by
-block, so no link is given up for size.
+so 12 trees miss such a pair once in 200,000 times.  A node too large for one task is
+compared in blocks: first every block with one of them, which connects a large group of near
+copies, then all that is outside the node's largest component with the whole node.
+No pair of a node is left out, whatever its size.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from txnscope.llm import texts
 from txnscope.llm.stored import checkpoint
 
 TREES = 12
-DEEPER = 4
 LEAF_SHINGLES = 2_000_000
 BROADCAST_ROWS = 500_000
 
@@ -47,8 +46,8 @@ def shingle_sets(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _describe(key: str, text: str, length: int):
-    """Per text: size of its set, two sums that identify the set, its node in each tree and its deeper tokens."""
-    factors = texts.mix(np.arange(1, 2 * TREES + 2 * DEEPER + 1, dtype=np.uint64)) | np.uint64(1)
+    """Per text: size of its set, two sums that identify the set, and its node in each tree."""
+    factors = texts.mix(np.arange(1, 2 * TREES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, text):
@@ -63,43 +62,52 @@ def _describe(key: str, text: str, length: int):
                 sums[0, full] = np.add.reduceat(members, first[full])
                 sums[1, full] = np.add.reduceat(texts.mix(members), first[full])
             trees = np.arange(TREES, dtype=np.uint64)[:, None]
-            paths = texts.mix(texts.mix(tokens[:TREES] + trees) + tokens[TREES: 2 * TREES])
+            paths = texts.mix(texts.mix(tokens[:TREES] + trees) + tokens[TREES:])
             as_lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * len(x), pa.int32()), pa.array(x.T.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays([
                 batch.column(key), pa.array(size, pa.int64()), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-                as_lists(paths), as_lists(tokens[2 * TREES:]),
-            ], names=["key", "n_shingles", "set_a", "set_b", "paths", "deeper"])
+                as_lists(paths),
+            ], names=["key", "n_shingles", "set_a", "set_b", "paths"])
     return run
 
 
-def _leaves(classes: DataFrame, limit: int) -> DataFrame:
-    """Rows (key, leaf): which classes have to be compared with each other."""
-    open_ = classes.select("key", "n_shingles", "deeper", F.explode("paths").alias("node"))
-    found = []
-    for level in range(DEEPER + 1):
-        nodes = open_.groupBy("node").agg(
-            F.count(F.lit(1)).alias("classes"), F.sum("n_shingles").alias("weight"), F.sum(F.xxhash64("key") % F.lit(2**40)).alias("members"),
-        ).where("classes > 1")
-        placed = open_.join(nodes, "node")
-        if level or DEEPER:
-            placed = checkpoint(placed)
-        # Nodes of different trees with the same members are one leaf.
-        found.append(placed.where(F.col("weight") <= limit).select("key", F.xxhash64("members", "classes", "weight").alias("leaf")))
-        overfull = placed.where(F.col("weight") > limit)
-        if overfull.isEmpty():
-            break
-        if level == DEEPER:
-            block = F.pmod(F.xxhash64("key"), F.ceil(2 * F.col("weight") / limit))
-            other = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(2 * F.col("weight") / limit) - 1))
-            pairs = overfull.select("key", "node", block.alias("block"), other.alias("other"))
-            found.append(pairs.select("key", F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("leaf")))
-            break
-        branches = F.array(*(F.xxhash64("node", F.lit(b), F.element_at("deeper", 2 * level + b + 1)) for b in (0, 1)))
-        open_ = overfull.select("key", "n_shingles", "deeper", F.explode(branches).alias("node"))
-    leaves = found[0]
-    for more in found[1:]:
-        leaves = leaves.unionByName(more)
-    return leaves.distinct()
+def _nodes(classes: DataFrame) -> DataFrame:
+    """Rows (key, n_shingles, node, weight): the nodes that hold more than one class, and the shingles in each."""
+    placed = classes.select("key", "n_shingles", F.explode("paths").alias("node"))
+    shared = placed.groupBy("node").agg(
+        F.count(F.lit(1)).alias("classes"), F.sum("n_shingles").alias("weight"), F.sum(F.xxhash64("key") % F.lit(2**40)).alias("members"),
+    ).where("classes > 1")
+    # Nodes of different trees with the same members are one.
+    node = F.xxhash64("members", "classes", "weight").alias("node")
+    return checkpoint(placed.join(shared, "node").select("key", "n_shingles", node, "weight").distinct())
+
+
+def _blocks(weight: Column, limit: int) -> Column:
+    return F.ceil(2 * weight / limit)
+
+
+def _first_leaves(nodes: DataFrame, limit: int) -> DataFrame:
+    """Rows (key, leaf): nodes as they are, and of overfull ones each block together with block 0."""
+    blocks = _blocks(F.col("weight"), limit)
+    block = F.pmod(F.xxhash64("key"), blocks)
+    with_all = F.transform(F.sequence(F.lit(1).cast("long"), blocks - 1), lambda other: F.xxhash64("node", other))
+    leaves = F.when(F.col("weight") <= limit, F.array("node")).when(block == 0, with_all).otherwise(F.array(F.xxhash64("node", block)))
+    return nodes.select("key", F.explode(leaves).alias("leaf"))
+
+
+def _other_leaves(overfull: DataFrame, linked: DataFrame, limit: int) -> DataFrame:
+    """Rows (key, leaf): in each overfull node, all outside its largest component with the whole node."""
+    found = overfull.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    largest = found.groupBy("node", "component").agg(F.sum("n_shingles").alias("size")).groupBy("node").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("size"),
+    )
+    inside = F.col("component") == F.col("main")
+    # Blocks outside the largest component are numbered first, those inside it after them.
+    outer, inner = _blocks(F.col("weight") - F.col("size"), limit), _blocks(F.col("size"), limit)
+    block = F.when(inside, outer + F.pmod(F.xxhash64("key"), inner)).otherwise(F.pmod(F.xxhash64("key"), outer))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(outer + inner) - 1)
+    pairs = found.join(largest, "node").where("weight > size").select("key", "node", block.alias("block"), F.explode(others).alias("other"))
+    return pairs.where("block <> other").select("key", F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("leaf"))
 
 
 def _sets_for_leaves(text: str, length: int):
@@ -177,6 +185,19 @@ def _compare(similarity: int):
     return run
 
 
+def _links(pairs: DataFrame, leaves: DataFrame, length: int, similarity: int) -> DataFrame:
+    """Rows (a, b): links between the texts of ``pairs`` (key, text) that meet in ``leaves`` (key, leaf)."""
+    kind = pairs.schema["key"].dataType.simpleString()
+    leaves = checkpoint(leaves.groupBy("key").agg(F.collect_list("leaf").alias("leaves")))
+    wanted = F.broadcast(leaves) if leaves.count() <= BROADCAST_ROWS else leaves
+    compared = (
+        pairs.join(wanted, "key").select("key", "text", "leaves")
+        .mapInArrow(_sets_for_leaves("text", length), f"leaf long, key {kind}, members array<long>")
+        .repartition("leaf").sortWithinPartitions("leaf", "key")
+    )
+    return compared.mapInArrow(_compare(similarity), f"a {kind}, b {kind}")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Rows (key, component): the smallest key that can be reached over ``links`` (a, b), for all keys in them.
 
@@ -209,19 +230,17 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: i
     pairs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     described = checkpoint(pairs.mapInArrow(
         _describe("key", "text", shingle_words),
-        f"key {kind}, n_shingles long, set_a long, set_b long, paths array<long>, deeper array<long>",
+        f"key {kind}, n_shingles long, set_a long, set_b long, paths array<long>",
     ))
     sets = described.where("n_shingles > 0 and key is not null")
     equal = sets.groupBy("set_a", "set_b", "n_shingles").agg(F.min("key").alias("class"))
     classes = sets.join(equal.select(F.col("class").alias("key")), "key", "left_semi").dropDuplicates(["key"])
-    leaves = checkpoint(_leaves(classes, leaf_shingles).groupBy("key").agg(F.collect_list("leaf").alias("leaves")))
-    wanted = F.broadcast(leaves) if leaves.count() <= BROADCAST_ROWS else leaves
-    compared = (
-        pairs.join(wanted, "key").select("key", "text", "leaves")
-        .mapInArrow(_sets_for_leaves("text", shingle_words), f"leaf long, key {kind}, members array<long>")
-        .repartition("leaf").sortWithinPartitions("leaf", "key")
-    )
-    linked = components(compared.mapInArrow(_compare(similarity), f"a {kind}, b {kind}"))
+    nodes = _nodes(classes)
+    linked = components(_links(pairs, _first_leaves(nodes, leaf_shingles), shingle_words, similarity))
+    overfull = nodes.where(F.col("weight") > leaf_shingles)
+    if not overfull.isEmpty():
+        more = _links(pairs, _other_leaves(overfull, linked, leaf_shingles), shingle_words, similarity)
+        linked = components(linked.toDF("a", "b").union(more))
     named = equal.join(linked.withColumnRenamed("key", "class"), "class", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "class").alias("component"),
     )
