@@ -166,6 +166,14 @@ def test_near_duplicates_in_overfull_nodes(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == want
 
 
+def test_near_duplicates_with_repeated_and_missing_keys(spark):
+    text, other, third = prose(11, 80), prose(12, 80), prose(13, 80)
+    rows = [(1, text), (2, text + " tail"), (2, other), (3, third), (3, third), (None, other), (None, "no copy"), (None, None), (None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, text), (2, other), (3, third), (None, "no copy"), (None, None), (None, None)]
+    assert sorted(map(tuple, kept), key=repr) == sorted(want, key=repr)
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows, scratch):
     from tokenizers import Tokenizer
 

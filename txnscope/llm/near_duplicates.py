@@ -249,7 +249,12 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: i
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one text of each component, the one with the smallest key; columns stay as they are."""
-    groups = group_near_duplicates(docs, key=key, **options)
-    extra = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(extra, key, "left_anti")
+    """``docs`` with one text of each component, the one with the smallest key; columns stay as they are.
+
+    Keys may repeat or be null: rows are numbered and stored first, and told apart by that number.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
+    numbered = checkpoint(docs.withColumn("__row", row))
+    groups = group_near_duplicates(numbered, key="__row", **options)
+    extra = groups.where(F.col("__row") != F.col("component_id")).select("__row")
+    return numbered.join(extra, "__row", "left_anti").drop("__row")
