@@ -163,6 +163,14 @@ def test_all_null_amounts_give_null_totals(spark):
     assert [tuple(r) for r in summaries.monthly_region(df).collect()] == [("North", "202401", 2, None, None, 0)]
 
 
+def test_means_count_the_amounts_in_the_total(spark):
+    rows = [("North", "202401", x, "Normal") for x in (10.0, 0.004, float("nan"), float("inf"), None)]
+    df = spark.createDataFrame(rows, "Region string, YearMonth string, Amount double, OutlierFlag string")
+    assert [tuple(r) for r in summaries.monthly_region(df).collect()] == [("North", "202401", 5, 10.0, 5.0, 0)]
+    for out in (summaries.outlier_summary(df), reports.region_reports(df, report_regions_frame(spark, ["North"]))):
+        assert [(r["n"], r["mean"], r["sum"]) for r in out.collect()] == [(5, 5.0, 10.0)]
+
+
 def flagged_sample(spark):
     rows = [(i, 1000, D(2024, 1, 1 + i % 3), float(v), "Completed") for i, v in enumerate([10, 20, 30, 40, 50, 1000], 1)]
     rows += [(10, 1001, D(2024, 1, 1), 5.0, "Completed"), (11, 9999, D(2024, 2, 1), None, "Completed")]

@@ -75,7 +75,7 @@ def legacy_date(date: str | Column = "TranDate") -> Column:
 
 
 def money_cents(amount: str | Column = "Amount", scale: int = 2) -> Column:
-    """The amount as a whole number of cents (64-bit), null when not finite.
+    """The amount rounded to a whole number of cents (64-bit), null when not finite.
 
     Summing integers is exact and associative, so totals do not depend on the
     order in which partitions are merged, unlike a sum of doubles.
@@ -84,7 +84,7 @@ def money_cents(amount: str | Column = "Amount", scale: int = 2) -> Column:
 
 
 def money_mean(cents_sum: Column, count: Column, scale: int = 2) -> Column:
-    """Mean amount from an exact cents total and a count of non-null amounts."""
+    """Mean amount from an exact cents total and a count of the amounts in it."""
     return F.when(count > 0, cents_sum.cast("double") / (count.cast("double") * F.lit(float(10 ** scale))))
 
 

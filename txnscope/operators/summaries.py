@@ -22,7 +22,7 @@ def _money_parts(amount: str = "Amount") -> list:
     """Partial aggregates from which sum and mean of an amount are exact."""
     return [
         F.sum(money_cents(amount)).alias("__cents"),
-        F.count(amount).alias("__amounts"),
+        F.count(money_cents(amount)).alias("__amounts"),
     ]
 
 
@@ -37,7 +37,7 @@ def monthly_region(enriched: DataFrame, keys: list[str] | None = None, sort: boo
     """Row count, total, mean and count of negatives per region and month.
 
     NumTrans counts all rows (null amounts and repeats included); TotalAmt and
-    AvgAmt cover non-null amounts and are null when there are none.  Rows are
+    AvgAmt cover finite amounts, each rounded to cents, and are null when there are none.  Rows are
     ordered by Region, then YearMonth with nulls first.
     """
     keys = keys or MONTHLY_KEYS

@@ -86,7 +86,7 @@ def merge_monthly_increment(
     increment = enrich_transactions(clean_transactions(new_rows), customers).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("NumTrans"),
         F.sum(money_cents("Amount")).alias("TotalCents"),
-        F.count("Amount").alias("Amounts"),
+        F.count(money_cents("Amount")).alias("Amounts"),
         F.count_if(F.col("Amount") < 0).alias("NumNegatives"),
     )
     merged = _state(spark, table, last).unionByName(increment).groupBy(*KEYS).agg(
