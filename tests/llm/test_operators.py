@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnscope.llm import contamination, language_fit, mixing, near_duplicates, pseudonyms, quality_model, repeated_bytes, repeated_passages, token_files, toxicity
+from txnscope.llm import contamination, language_fit, mixing, near_duplicates, pseudonyms, quality_model, repeated_bytes, repeated_passages, shared_windows, token_files, toxicity
 from txnscope.llm.queries import tokenizer_path
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -128,6 +128,18 @@ def test_repeated_passages_against_a_count_of_windows(docs, rows):
         assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in got} == want
 
 
+def test_a_common_line_is_sent_once_by_each_shard():
+    from txnscope.llm import texts
+
+    line = prose(20, 20).encode()
+    own = [prose(100 + n, 30).encode() + line + prose(500 + n, 30).encode() for n in range(200)]
+    data, first = np.frombuffer(b"".join(own), dtype=np.uint8), np.cumsum([0, *map(len, own)])
+    shard = shared_windows.Shard.of(texts.PrefixHash(texts.BYTE_KEYS[data]), first, 100, 52)
+    assert np.unique(shard.paths.grams[shard.firsts], return_counts=True)[1].max() > 20
+    sent = shared_windows.sent_paths(shard, 0, 1).to_pylist()
+    assert [len(r["keys"]) - len(set(r["keys"])) for r in sent] == [0, 0]
+
+
 @pytest.mark.parametrize("leaf", [near_duplicates.LEAF_SHINGLES, 200])
 def test_near_duplicates_against_all_pairs(docs, rows, leaf):
     sets = {}

@@ -5,13 +5,14 @@ shard to be compared would cost eight times the corpus, so windows travel as pat
 of neighbouring windows that share their smallest gram.  Equal windows have
 the same smallest gram, so they can only meet among paths of that gram.
 
-1. Each shard sends the gram and the hash of every distinct path.  A path that
-   stands elsewhere as a whole needs no further work, nor does one whose gram is unique.
+1. Each shard sends the hash of every distinct path, and apart from these every distinct gram
+   with one of its paths and whether it has more.  A path that stands elsewhere as a
+   whole needs no further work, nor does one whose gram has no other path.
 2. Where different paths share a gram, one copy of each sends its single windows.
 
 Answers go back as one byte per path or window, in the order in which they were
-sent.  A shard sends a path or window once however often it holds it, so
-copies, however many, never meet in one task.
+sent.  A shard sends a gram, path or window once however often it holds it, so
+neither the copies of a text nor the surroundings of a common line meet in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from txnscope.llm import texts
 
 SHARD_BYTES = 4_000_000
 GONE, SEND = 1, 2
-_SENT = "bucket long, shard long, keys array<long>, paths array<long>"
+GRAMS, PATHS, WINDOWS = 1, 2, 3
+_SENT = "round int, bucket long, shard long, keys array<long>, paths array<long>"
 _ANSWER = "shard long, round int, bucket long, flags binary"
 
 
@@ -118,39 +120,63 @@ class Shard:
         return texts.covered(len(self.sequence.sums) - 1, starts, stops)
 
 
-def _packed(shard: int, buckets: int, keys: np.ndarray, paths: np.ndarray) -> pa.Table:
+def _packed(step: int, shard: int, buckets: int, keys: np.ndarray, paths: np.ndarray) -> pa.Table:
     """Ascending keys as one row per bucket, a range of keys."""
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(keys) else np.zeros(0, dtype=np.int64)
     bounds = pa.array(np.append(cuts, len(keys)), pa.int32())
     lists = lambda x: pa.ListArray.from_arrays(bounds, pa.array(x.view(np.int64))) if len(cuts) else pa.array([], pa.list_(pa.int64()))
     paths = lists(paths) if len(paths) else pa.array([[]] * len(cuts), pa.list_(pa.int64()))
-    return pa.table({"bucket": pa.array(bucket[cuts].astype(np.int64)), "shard": pa.array(np.full(len(cuts), shard), pa.int64()), "keys": lists(keys), "paths": paths})
+    return pa.table({"round": pa.array(np.full(len(cuts), step), pa.int32()), "bucket": pa.array(bucket[cuts].astype(np.int64)), "shard": pa.array(np.full(len(cuts), shard), pa.int64()), "keys": lists(keys), "paths": paths})
 
 
-def _answers(sent: pa.Table, step: int, earlier: bool) -> pa.Table:
+def sent_paths(shard: Shard, number: int, buckets: int) -> pa.Table:
+    """Every distinct gram of a shard with one of its paths, and the hash of every distinct path.
+
+    The lowest bit tells whether the gram has more paths here, or the path more copies.
+    """
+    grams, hashes = shard.paths.grams[shard.firsts], shard.paths.hashes[shard.firsts]
+    distinct, first, paths = np.unique(grams, return_index=True, return_counts=True)
+    copies = np.bincount(shard.groups, minlength=len(shard.firsts)) > 1
+    by_hash = np.argsort(hashes, kind="stable")
+    return pa.concat_tables([
+        _packed(GRAMS, number, buckets, distinct, hashes[first] | (paths > 1).astype(np.uint64)),
+        _packed(PATHS, number, buckets, (hashes | copies.astype(np.uint64))[by_hash], np.zeros(0, np.uint64)),
+    ])
+
+
+def _states(shard: Shard, answers: pa.Table) -> np.ndarray:
+    """For each distinct path of a shard, whether it stands elsewhere and whether to send its windows."""
+    states = np.zeros(len(shard.firsts), dtype=np.uint8)
+    states[np.argsort(shard.paths.hashes[shard.firsts], kind="stable")] = _flags(answers, PATHS)
+    gram = np.unique(shard.paths.grams[shard.firsts], return_inverse=True)[1]
+    return np.where(_flags(answers, GRAMS)[gram] > 0, states, states & GONE) if len(states) else states
+
+
+def _answers(sent: pa.Table, earlier: bool) -> pa.Table:
     """What each shard has to know about the keys that it sent to this bucket."""
+    step = sent["round"][0].as_py()
     lists = sent["keys"].combine_chunks()
     sizes = pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)
     shard = np.repeat(sent["shard"].to_numpy(), sizes)
     keys = lists.flatten().to_numpy().view(np.uint64)
-    paths = sent["paths"].combine_chunks().flatten().to_numpy().view(np.uint64) if step == 1 else np.zeros(len(keys), dtype=np.uint64)
-    local = (paths & np.uint64(1)) > 0
-    paths = paths >> np.uint64(1)
-    order = np.lexsort((shard, paths, keys))
-    key, path = keys[order], paths[order]
-    new_key = np.concatenate([[True], key[1:] != key[:-1]])
-    new_path = new_key | np.concatenate([[True], path[1:] != path[:-1]])
-    number = np.cumsum(new_path) - 1
-    if earlier:
-        gone = ~new_path
+    local = np.zeros(len(keys), dtype=bool)
+    if step == PATHS:
+        local, keys = (keys & np.uint64(1)) > 0, keys >> np.uint64(1)
+    order = np.lexsort((shard, keys))
+    key = keys[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    number = np.cumsum(new) - 1
+    if step == GRAMS:
+        path = sent["paths"].combine_chunks().flatten().to_numpy().view(np.uint64)[order]
+        differs = (path & np.uint64(1)) > 0
+        differs[1:] |= ~new[1:] & (path[1:] >> np.uint64(1) != path[:-1] >> np.uint64(1))
+        flags = (np.bincount(number, weights=differs)[number] > 0).astype(np.uint8)
     else:
-        gone = (np.bincount(number) + np.bincount(number, weights=local[order]))[number] > 1
-    flags = gone.astype(np.uint8) * GONE
-    if step == 1:
-        key_number = np.cumsum(new_key) - 1
-        branches = np.bincount(key_number, weights=new_path)[key_number] > 1
-        flags |= (new_path & branches).astype(np.uint8) * SEND
+        gone = ~new if earlier else (np.bincount(number) + np.bincount(number, weights=local[order]))[number] > 1
+        flags = gone.astype(np.uint8) * GONE
+        if step == PATHS:
+            flags |= new.astype(np.uint8) * SEND
     back = np.empty(len(order), dtype=np.uint8)
     back[order] = flags
     bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -175,22 +201,20 @@ def find_repeated(sharded: DataFrame, shards: int, build: Callable[[pa.Table], t
     dealt = sharded.repartition(shards, "shard")
 
     def send_paths(rows: pa.Table) -> pa.Table:
-        shard, _ = build(rows)
-        more = np.bincount(shard.groups, minlength=len(shard.firsts)) > 1
-        return _packed(rows["shard"][0].as_py(), shards, shard.paths.grams[shard.firsts], shard.paths.hashes[shard.firsts] | more.astype(np.uint64))
+        return sent_paths(build(rows)[0], rows["shard"][0].as_py(), shards)
 
     def send_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(rows) or not (states := _flags(answers, 1)).size or not (states & SEND).any():
-            return _packed(0, shards, np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+        if not len(rows) or not _flags(answers, GRAMS).any():
+            return _packed(WINDOWS, 0, shards, np.zeros(0, np.uint64), np.zeros(0, np.uint64))
         shard, _ = build(rows)
-        return _packed(rows["shard"][0].as_py(), shards, shard.sent_windows(states)[1], np.zeros(0, np.uint64))
+        return _packed(WINDOWS, rows["shard"][0].as_py(), shards, shard.sent_windows(_states(shard, answers))[1], np.zeros(0, np.uint64))
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
         shard, own = build(rows)
-        return report(own, shard.repeated(_flags(answers, 1), _flags(answers, 2), earlier), shard)
+        return report(own, shard.repeated(_states(shard, answers), _flags(answers, WINDOWS), earlier), shard)
 
-    paths = dealt.groupBy("shard").applyInArrow(send_paths, _SENT)
-    states = paths.groupBy("bucket").applyInArrow(lambda sent: _answers(sent, 1, earlier), _ANSWER)
+    answer = lambda sent: _answers(sent, earlier)
+    states = dealt.groupBy("shard").applyInArrow(send_paths, _SENT).groupBy("round", "bucket").applyInArrow(answer, _ANSWER)
     windows = dealt.groupBy("shard").cogroup(states.groupBy("shard")).applyInArrow(send_windows, _SENT)
-    flags = windows.groupBy("bucket").applyInArrow(lambda sent: _answers(sent, 2, earlier), _ANSWER)
+    flags = windows.groupBy("round", "bucket").applyInArrow(answer, _ANSWER)
     return dealt.groupBy("shard").cogroup(states.unionByName(flags).groupBy("shard")).applyInArrow(conclude, schema)
