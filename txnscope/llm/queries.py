@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from txnscope.llm import contamination, language_fit, mixing, near_duplicates, pseudonyms, quality_model, repeated_bytes, repeated_passages, token_files, toxicity
+from txnscope.llm import contamination, conversation_repair, digest_index, hard_negatives, language_fit, mixing, near_duplicates, pseudonyms, quality_model, repeated_bytes, repeated_passages, token_files, toxicity
 from txnscope.llm.stored import checkpoint
 from txnscope.session import fresh_dir, table_path
 
@@ -101,3 +101,33 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 4-word shingles overlap by 80% or more; one document of each group is kept."""
     groups = near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, its cheapest repair and a digest of the result.
+
+    ``conversations`` lists every ``conv_id`` to report on, also those without any of ``turns``.
+    """
+    repairs = conversation_repair.find_repairs(turns)
+    digests = conversation_repair.conversation_digests(conversation_repair.repaired_turns(turns, repairs))
+    found = conversations.select(F.col("conv_id").alias("key")).distinct().join(conversation_repair.report(repairs), "key", "left").join(digests, "key", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select(
+        F.col("key").alias("conv_id"), *counts, F.coalesce("edits", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of all with the same text, looked up in an index of all distinct texts."""
+    found = digest_index.find_repeats(_table(spark, data_dir, "documents"), fresh_dir(spark, "digests"))
+    return found.select(
+        "doc_id", F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"),
+        F.col("doc_id").eqNullSafe(F.col("winner")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth vector."""
+    found = hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), "negative_id", "positive_score", "negative_score")
