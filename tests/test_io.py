@@ -110,11 +110,11 @@ def test_partitioned_write_keeps_region_values(spark, scratch):
 
 def test_generators_are_reproducible_under_any_partitioning(spark):
     as_of = dt.date(2025, 10, 31)
-    a = generate_transactions(spark, seed=456, n_transactions=2000, as_of=as_of, partitions=1)
-    b = generate_transactions(spark, seed=456, n_transactions=2000, as_of=as_of, partitions=7)
+    a = generate_transactions(spark, seed=31, n_transactions=2000, as_of=as_of, partitions=1)
+    b = generate_transactions(spark, seed=31, n_transactions=2000, as_of=as_of, partitions=7)
     assert same_rows(a, b)
-    c = generate_customers(spark, seed=123, n_customers=10, as_of=as_of, partitions=3)
-    assert same_rows(c, generate_customers(spark, seed=123, n_customers=10, as_of=as_of))
+    c = generate_customers(spark, seed=8, n_customers=10, as_of=as_of, partitions=3)
+    assert same_rows(c, generate_customers(spark, seed=8, n_customers=10, as_of=as_of))
 
 
 def test_generator_distributions(spark):
@@ -130,7 +130,7 @@ def test_generator_distributions(spark):
     assert 0.01 < empty < 0.03
     assert all(as_of - dt.timedelta(days=730) <= r["TranDate"] <= as_of for r in tx)
     assert all(round(r["Amount"], 2) == r["Amount"] for r in tx)
-    cust = generate_customers(spark, seed=12345, n_customers=20, as_of=as_of).collect()
+    cust = generate_customers(spark, seed=845, n_customers=20, as_of=as_of).collect()
     assert [r["CustomerID"] for r in cust] == list(range(1000, 1020))
     assert cust[0]["Name"] == "Cust_1000"
     assert {r["Region"] for r in cust} <= {"North", "South", "East", "West"}

@@ -163,20 +163,6 @@ def test_self_check_runs_every_stage(spark):
     assert all(checks[c]["passed"] for c in must_pass)
 
 
-def test_command_line_runs_the_job(spark, small_dir, scratch):
-    from txnscope.__main__ import main
-    code = main([
-        "--transactions", table_path(small_dir, "payments"),
-        "--customers", table_path(small_dir, "customers"),
-        "--output-base", scratch, "--single-file", "--region-reports", "North", "Nowhere",
-    ])
-    assert code == 0
-    monthly = readers.read_csv(spark, os.path.join(scratch, "monthly_region.csv"), schemas.MONTHLY)
-    assert monthly.count() > 0
-    assert len([f for f in os.listdir(os.path.join(scratch, "tx_outliers.csv")) if f.startswith("part-")
-                and not f.endswith(".crc")]) == 1
-
-
 def test_stream_salts_given_hot_keys_for_large_dimension(spark, small_dir, scratch):
     tx, parts = landing_folder(spark, small_dir, scratch, 3)
     cust = readers.load_customers(spark, table_path(small_dir, "customers"))

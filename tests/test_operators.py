@@ -55,8 +55,8 @@ def test_cleaning_rules(spark):
 
 
 CUST = [
-    (1000, "Alice", "North", D(2020, 1, 1)),
-    (1001, "Bob", "South", D(2021, 1, 1)),
+    (1000, "Łódź Trading", "North", D(2022, 11, 30)),
+    (1001, "Nkechi & Sons", "South", D(2019, 7, 4)),
     (7, None, None, D(2022, 2, 2)),
     (8, "Dana", "", None),
 ]
@@ -76,8 +76,8 @@ def test_enrichment_fills_unknowns(spark, broadcast_max_rows):
     assert out.columns == schemas.TRANSACTIONS.names + schemas.CLEAN_COLUMNS + schemas.CUSTOMER_COLUMNS
     got = {r["TransactionID"]: (r["Name"], r["Region"], r["SignupDate"]) for r in out.collect()}
     assert got == {
-        1: ("Alice", "North", D(2020, 1, 1)),
-        2: ("Bob", "South", D(2021, 1, 1)),
+        1: ("Łódź Trading", "North", D(2022, 11, 30)),
+        2: ("Nkechi & Sons", "South", D(2019, 7, 4)),
         3: ("Unknown_9999", "Unknown", None),
         4: (None, "Unknown", None),
         5: ("Unknown_7", "Unknown", D(2022, 2, 2)),
@@ -87,9 +87,9 @@ def test_enrichment_fills_unknowns(spark, broadcast_max_rows):
 
 def test_duplicate_customer_key_multiplies_rows(spark):
     df = clean_transactions(tx(spark, [(1, 1000, D(2024, 1, 1), 1.0, "Completed")]))
-    dup = customers(spark, CUST + [(1000, "Alice B", "NORTH", None)])
+    dup = customers(spark, CUST + [(1000, "Lodz Trading", "NORTH", None)])
     out = enrich_transactions(df, dup).collect()
-    assert sorted((r["Name"], r["Region"]) for r in out) == [("Alice", "North"), ("Alice B", "NORTH")]
+    assert sorted((r["Name"], r["Region"]) for r in out) == [("Lodz Trading", "NORTH"), ("Łódź Trading", "North")]
 
 
 def test_salted_join_equals_broadcast_join(spark):

@@ -32,7 +32,7 @@ STATE_SCHEMA = (
 )
 
 
-def _utc_midnight(day: dt.date):
+def utc_midnight(day: dt.date):
     """The instant a UTC calendar day starts, as a timestamp literal."""
     return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
 
@@ -80,9 +80,9 @@ def merge_monthly_increment(
     # A half-open range of UTC instants rather than a test on to_date(), so
     # the filter reaches the Parquet scan and skips row groups whose LoadedAt
     # statistics fall outside it; deliveries arrive in LoadedAt order.
-    new_rows = transactions.where(F.col("LoadedAt") < _utc_midnight(through_day + dt.timedelta(days=1)))
+    new_rows = transactions.where(F.col("LoadedAt") < utc_midnight(through_day + dt.timedelta(days=1)))
     if last is not None:
-        new_rows = new_rows.where(F.col("LoadedAt") >= _utc_midnight(last + dt.timedelta(days=1)))
+        new_rows = new_rows.where(F.col("LoadedAt") >= utc_midnight(last + dt.timedelta(days=1)))
     increment = enrich_transactions(clean_transactions(new_rows), customers).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("NumTrans"),
         F.sum(money_cents("Amount")).alias("TotalCents"),

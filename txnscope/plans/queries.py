@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope import schemas
 from txnscope.functions import utc_date
-from txnscope.operators import quality, reports, summaries
+from txnscope.functions.masking import keyed_token
+from txnscope.operators import activity, deliveries, quality, reports, summaries
 from txnscope.operators.clean import clean_transactions as _clean
 from txnscope.operators.clean import latest_versions
 from txnscope.operators.clean import unique_customers as _unique
@@ -25,6 +27,7 @@ from txnscope.operators.enrich import enrich_transactions as _enrich
 from txnscope.operators.outliers import attach_fences, outlier_order
 from txnscope.operators.outliers import flag_outliers as _flag
 from txnscope.operators.quantiles import exact_quartiles, group_quartiles, rank_error
+from txnscope.plans import settled, stored_table
 from txnscope.plans.incremental import merge_monthly_increment, read_monthly_table
 from txnscope.plans.pipeline import run_pipeline, screen_transactions
 from txnscope.session import fresh_dir, table_path
@@ -485,3 +488,70 @@ def customer_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and month, over the latest version of each transaction:
     rows, total and refunded rows, the input of per-customer trend reports."""
     return summaries.customer_monthly_totals(_clean(latest_versions(payments(spark, data_dir))))
+
+
+# ------------------------------------------- each transaction counted once
+
+
+MASKING_SECRET = "spark.txnscope.maskingSecret"
+
+
+def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settled.settle(payments(spark, data_dir), customers(spark, data_dir))
+
+
+def settled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job over the latest version of each transaction, with exact
+    fences; outputs become visible only once their row counts agree."""
+    written = settled.run_settled(
+        spark, payments(spark, data_dir), customers(spark, data_dir), requested_regions(spark, data_dir), fresh_dir(spark, "settled-run"))
+    return readers.read_csv(spark, written["tx_outliers"], schemas.OUTLIERS)
+
+
+def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same outlier table kept in store and brought up to date by three
+    deliveries, each reading only its own days."""
+    tx, dim = payments(spark, data_dir), customers(spark, data_dir)
+    table = fresh_dir(spark, "outlier-table")
+    first, last = tx.agg(F.min(utc_date("LoadedAt")), F.max(utc_date("LoadedAt"))).first()
+    third = ((last or dt.date.today()) - (first or dt.date.today())) // 3
+    for day in (last - 2 * third, last - third, last) if last else (dt.date.today(),):
+        stored_table.append_deliveries(spark, tx, dim, table, day)
+    return stored_table.read_outliers(spark, table)
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month of deliveries changed regional totals reported before,
+    so that a restated figure can be explained."""
+    return deliveries.monthly_restatements(payments(spark, data_dir), customers(spark, data_dir))
+
+
+def daily_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies, corrections and faulty values per delivery day, to find the day
+    on which a source system sent bad data."""
+    return deliveries.daily_load_quality(payments(spark, data_dir), customers(spark, data_dir))
+
+
+def region_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the largest totals in each region, and their
+    share of it."""
+    return activity.region_top_customers(_settled(spark, data_dir))
+
+
+def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and amounts by signup month and months since."""
+    return activity.signup_cohort_activity(_settled(spark, data_dir), unique_customers(spark, data_dir))
+
+
+def masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged transactions for analysts who may not see who the customers are.
+
+    The session setting ``spark.txnscope.maskingSecret`` keeps tokens the same from run to
+    run; without it each run draws a secret of its own.
+    """
+    secret = spark.conf.get(MASKING_SECRET, None) or secrets.token_hex(32)
+    flagged = _flag(_settled(spark, data_dir), method="discrete", sort=False)
+    masked = flagged.select(
+        "TransactionID", keyed_token(F.col("CustomerID"), secret).alias("CustomerToken"), "TranDate", "Amount",
+        "PaymentMethod", "Status_clean", "YearMonth", "Region", "OutlierFlag")
+    return spark.read.parquet(sinks.write_table(masked, fresh_dir(spark, "masked") + "/tx_masked"))

@@ -389,3 +389,74 @@ WITH latest AS ({DEDUP_TRANSACTIONS_SQL})
 SELECT CustomerID, strftime(TranDate, '%Y%m') AS YearMonth, COUNT(*) AS NumTrans, {MONEY_TOTAL} AS TotalAmt,
        COUNT(*) FILTER (WHERE Status = 'Refunded') AS NumRefunded
 FROM latest GROUP BY ALL ORDER BY CustomerID NULLS FIRST, YearMonth NULLS FIRST"""
+
+# Every transaction once: its latest version, with at most one customer row.
+_SETTLED_PAYMENTS = """(
+  SELECT DISTINCT ON (TransactionID) * FROM payments WHERE CustomerID IS NOT NULL
+  ORDER BY TransactionID, LoadedAt DESC)"""
+UNIQUE_CUSTOMERS = """(
+  SELECT DISTINCT ON (CustomerID) * FROM customers
+  ORDER BY CustomerID, SignupDate DESC NULLS LAST, Name DESC NULLS LAST, Region DESC NULLS LAST)"""
+SETTLED_CTE = ENRICHED_CTE.replace("FROM payments", "FROM " + _SETTLED_PAYMENTS).replace("JOIN customers", "JOIN " + UNIQUE_CUSTOMERS)
+
+SETTLED_RUN_SQL = _with(SETTLED_CTE, RANKED_CTE, _stats(DISCRETE_STATS_CTE)) + FLAGGED_SELECT
+
+REGION_TOP_CUSTOMERS_SQL = _with(SETTLED_CTE) + f"""
+, per AS (
+  SELECT Region, CustomerID, MAX(Name) AS Name, COUNT(*) AS NumTrans, {MONEY_TOTAL} AS TotalAmt
+  FROM enriched GROUP BY Region, CustomerID HAVING COUNT(Amount) > 0
+), regions AS (SELECT Region, {MONEY_TOTAL} AS AllAmt FROM enriched GROUP BY Region),
+placed AS (
+  SELECT Region, CAST(ROW_NUMBER() OVER (PARTITION BY Region ORDER BY TotalAmt DESC, CustomerID) AS INT) AS position,
+         CustomerID, Name, NumTrans, TotalAmt
+  FROM per
+)
+SELECT p.*, CASE WHEN AllAmt <> 0 THEN TotalAmt / AllAmt END AS RegionShare
+FROM placed p JOIN regions USING (Region) WHERE position <= 10 ORDER BY Region, position"""
+
+SIGNUP_COHORT_ACTIVITY_SQL = _with(SETTLED_CTE) + f"""
+, sizes AS (
+  SELECT strftime(SignupDate, '%Y%m') AS SignupMonth, COUNT(*) AS CohortSize FROM {UNIQUE_CUSTOMERS} GROUP BY 1
+), active AS (
+  SELECT strftime(SignupDate, '%Y%m') AS SignupMonth,
+         CAST(date_diff('month', date_trunc('month', SignupDate), date_trunc('month', TranDate)) AS INT) AS MonthsSince,
+         COUNT(DISTINCT CustomerID) AS ActiveCustomers, COUNT(*) AS NumTrans, {MONEY_TOTAL} AS TotalAmt
+  FROM enriched WHERE SignupDate IS NOT NULL AND TranDate IS NOT NULL GROUP BY 1, 2
+)
+SELECT SignupMonth, MonthsSince, CohortSize, ActiveCustomers, ActiveCustomers / CohortSize AS ActiveShare, NumTrans, TotalAmt
+FROM active JOIN sizes USING (SignupMonth) ORDER BY SignupMonth, MonthsSince"""
+
+DAILY_LOAD_QUALITY_SQL = """
+WITH firsts AS (SELECT TransactionID, MIN(LoadedAt) AS first FROM payments GROUP BY TransactionID)
+SELECT CAST(LoadedAt AT TIME ZONE 'UTC' AS DATE) AS LoadDate, COUNT(*) AS NumRows,
+       COUNT(*) - COUNT(DISTINCT (TransactionID, LoadedAt)) AS NumCopies,
+       COUNT(DISTINCT (TransactionID, LoadedAt)) FILTER (WHERE LoadedAt > first) AS NumVersions,
+       COUNT(*) FILTER (WHERE COALESCE(Status NOT IN ('Completed', 'Refunded'), TRUE)) AS NumUnknownStatus,
+       COUNT(*) FILTER (WHERE Amount IS NULL) AS NumNullAmount,
+       COUNT(*) FILTER (WHERE TranDate IS NULL) AS NumNullDate,
+       COUNT(*) FILTER (WHERE COALESCE(CustomerID NOT IN (SELECT CustomerID FROM customers), TRUE)) AS NumOrphans
+FROM payments JOIN firsts USING (TransactionID) GROUP BY 1 ORDER BY 1"""
+
+# The state at the end of each month of deliveries, beside the state one such month earlier.
+MONTHLY_RESTATEMENTS_SQL = """
+WITH loads AS (
+  SELECT LoadMonth, LAG(LoadMonth) OVER (ORDER BY LoadMonth) AS before
+  FROM (SELECT DISTINCT strftime(LoadedAt AT TIME ZONE 'UTC', '%Y%m') AS LoadMonth FROM payments)
+), ends AS (
+  SELECT DISTINCT ON (l.LoadMonth, p.TransactionID) l.LoadMonth AS month, p.*
+  FROM loads l JOIN payments p ON strftime(p.LoadedAt AT TIME ZONE 'UTC', '%Y%m') <= l.LoadMonth
+  ORDER BY l.LoadMonth, p.TransactionID, p.LoadedAt DESC
+), state AS (
+  SELECT month, COALESCE(c.Region, 'Unknown') AS Region, strftime(TranDate, '%Y%m') AS YearMonth, COUNT(*) AS n,
+         COALESCE(SUM(CAST(Amount AS DECIMAL(18, 2))), 0) AS amount, COUNT(*) FILTER (WHERE Status = 'Refunded') AS refunded
+  FROM ends LEFT JOIN customers c USING (CustomerID) GROUP BY ALL
+), signed AS (
+  SELECT month AS LoadMonth, Region, YearMonth, n, amount, refunded FROM state
+  UNION ALL
+  SELECT l.LoadMonth, Region, YearMonth, -n, -amount, -refunded FROM state JOIN loads l ON l.before = month
+)
+SELECT Region, YearMonth, LoadMonth, CAST(SUM(n) AS BIGINT) AS NumTransChange, CAST(SUM(amount) AS DOUBLE) AS AmountChange,
+       CAST(SUM(refunded) AS BIGINT) AS RefundedChange, LoadMonth > YearMonth AS Restated
+FROM signed GROUP BY Region, YearMonth, LoadMonth
+HAVING SUM(n) <> 0 OR SUM(amount) <> 0 OR SUM(refunded) <> 0
+ORDER BY Region, YearMonth NULLS FIRST, LoadMonth"""

@@ -44,6 +44,22 @@ MONTHLY = T.StructType([
     T.StructField("NumNegatives", T.LongType()),
 ])
 
+# Cleaned transactions with the attributes of their customer.
+ENRICHED = T.StructType([
+    *TRANSACTIONS.fields,
+    T.StructField("Status_clean", T.StringType()),
+    T.StructField("NegativeFlag", T.IntegerType()),
+    T.StructField("YearMonth", T.StringType()),
+    *CUSTOMERS.fields[1:],
+])
+
+# The outlier table: enriched transactions with the fences of their region.
+OUTLIERS = T.StructType([
+    *ENRICHED.fields,
+    *[T.StructField(c, T.DoubleType()) for c in STATS_COLUMNS],
+    T.StructField("OutlierFlag", T.StringType()),
+])
+
 # The outlier flags, in report order.
 FLAGS = ["High", "Low", "Normal"]
 

@@ -72,9 +72,23 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
+_made_here: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder, for one run's outputs."""
-    return f"{shared_dir(spark)}/txnscope/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_dir(spark)}/txnscope/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made_here.add(folder)
+    return folder
+
+
+def discard_dir(spark: SparkSession, folder: str) -> None:
+    """Delete intermediate results; only folders that :func:`fresh_dir` named in this process can go."""
+    if folder not in _made_here:
+        raise ValueError(f"{folder} was not made by this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _made_here.remove(folder)
 
 
 def table_path(data_dir: str, name: str) -> str:
