@@ -1,16 +1,22 @@
 """Near-duplicate texts by a chosen-path set similarity join.
 
 Each text is the set of its distinct word shingles.  Texts with equal sets are one
-class from the start.  In each of several independent trees, a class walks down
+class from the start.  In each of several independent trees, a class first walks down
 by two minwise tokens, the set's smallest members under seeded hash functions,
-so similar sets tend to reach the same node.  There full sets are compared until every
-pair is either compared or already connected.  Links join classes to components.
+so similar sets tend to reach the same node.  There sets are compared with all others of the
+node, one after another, until every pair is either compared or already connected.  A small
+node, and one of near copies, is done after few steps.  If a node holds too many sets
+that are not similar, those not reached branch: each goes to the nodes of two new tokens,
+drawn for that node alone, and the search goes on there.  Links join classes to components.
 
 With similarity 0.8, two sets share the two tokens of a tree with probability 0.64,
-so 12 trees miss such a pair once in 200,000 times.  A node too large for one task is
-compared in blocks: first every block with one of them, which connects a large group of near
-copies, then all that is outside the node's largest component with the whole node.
-No pair of a node is left out, whatever its size.
+so 12 trees miss such a pair once in 200,000 times.  Each further level keeps a pair of a tree
+with probability 0.96, so a pair that is never compared before the last of 6 levels is
+missed 2 times in 10,000.  Nodes of the last level are compared in full.
+
+A node too large for one task is compared in blocks: first every block with one of them,
+which connects a large group of near copies, then all that is outside the node's largest
+component with the whole node.
 """
 
 from __future__ import annotations
@@ -26,7 +32,11 @@ from txnscope.llm.stored import checkpoint
 
 TREES = 12
 LEAF_SHINGLES = 2_000_000
-BROADCAST_ROWS = 500_000
+# Shingles read while comparing the sets of one node, before the rest branches.
+NODE_WORK = 400_000_000
+LEVELS = 6
+BRANCHES = 2
+BROADCAST_LEAVES = 2_000_000
 
 
 def shingle_sets(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,49 +133,50 @@ def _sets_for_leaves(text: str, length: int):
     return run
 
 
-def connected(members: np.ndarray, first: np.ndarray, similarity: int) -> np.ndarray:
-    """Component of each set of a leaf, as the number of its first set.
+def connected(members: np.ndarray, first: np.ndarray, similarity: int, work: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Component of each set of a node, as the number of its first set, and the sets still to be compared.
 
-    Sets are compared with all others one by one, those of small components first,
-    until at most one component still has sets that were not compared.
+    Sets are compared with all others one by one, leaving out the largest component that still
+    has uncompared sets, until no other has any or ``work`` shingles have been read.
     """
     n, size = len(first) - 1, np.diff(first)
-    component = np.arange(n)
+    component, none = np.arange(n), np.zeros(0, dtype=np.int64)
     if n == 2:
         common = len(np.intersect1d(members[: first[1]], members[first[1]:], assume_unique=True))
-        return np.zeros(2, dtype=np.int64) if 100 * common >= similarity * (size.sum() - common) else component
+        return np.zeros(2, dtype=np.int64) if 100 * common >= similarity * (size.sum() - common) else component, none
     _, number = np.unique(members, return_inverse=True)
-    done, marks = np.zeros(n, dtype=bool), np.zeros(int(number.max()) + 1, dtype=np.int64)
+    waiting, marks = np.arange(n), np.zeros(int(number.max()) + 1, dtype=np.int64)
+    steps = n if work is None else work // len(members) + 1
     while True:
-        waiting = np.unique(component[~done])
-        if len(waiting) == 0 or (len(waiting) == 1 and not done.all() and not _others_open(component, waiting[0], done)):
-            return component
-        smallest = waiting[np.argmin(np.bincount(component, minlength=n)[waiting])]
-        one = np.flatnonzero((component == smallest) & ~done)[0]
+        counts = np.bincount(component[waiting], minlength=n)
+        others = np.flatnonzero(component[waiting] != np.argmax(counts))
+        if not len(others):
+            return component, none
+        if not steps:
+            return component, waiting
+        steps -= 1
+        one = waiting[others[0]]
         own = number[first[one]: first[one + 1]]
         marks[own] = 1
         common = np.add.reduceat(marks[number], first[:-1])
         marks[own] = 0
-        near = component[100 * common >= similarity * (size + size[one] - common)]
-        component[np.isin(component, near)] = near.min()
-        done[one] = True
-
+        near = np.unique(component[100 * common >= similarity * (size + size[one] - common)])
+        if len(near) > 1:
+            component[np.isin(component, near)] = near[0]
+        waiting = np.delete(waiting, others[0])
 
-def _others_open(component: np.ndarray, last: int, done: np.ndarray) -> bool:
-    return bool((~done & (component != last)).any())
 
-
-def _compare(similarity: int):
-    """Links of each leaf: every set with the first set of its component."""
+def _compare(similarity: int, work: int | None):
+    """Links of each leaf, every set with the first set of its component, and the sets still to be compared."""
     def links(leaf: pa.Table) -> pa.RecordBatch | None:
         lists = leaf["members"].combine_chunks()
         first = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        component = connected(lists.flatten().to_numpy(), first, similarity)
+        component, waiting = connected(lists.flatten().to_numpy(), first, similarity, work)
         linked = np.flatnonzero(component != np.arange(len(component)))
-        if not len(linked):
-            return None
         key = leaf["key"].combine_chunks()
-        return pa.RecordBatch.from_arrays([key.take(pa.array(linked)), key.take(pa.array(component[linked]))], names=["a", "b"])
+        other = pa.array(np.concatenate([component[linked], waiting]), mask=np.arange(len(linked) + len(waiting)) >= len(linked))
+        node = pa.array(np.full(len(other), leaf["leaf"][0].as_py()))
+        return pa.RecordBatch.from_arrays([key.take(pa.array(np.concatenate([linked, waiting]))), key.take(other), node], names=["a", "b", "leaf"]) if len(other) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -185,17 +196,59 @@ def _compare(similarity: int):
     return run
 
 
-def _links(pairs: DataFrame, leaves: DataFrame, length: int, similarity: int) -> DataFrame:
-    """Rows (a, b): links between the texts of ``pairs`` (key, text) that meet in ``leaves`` (key, leaf)."""
+def _branch(text: str, length: int):
+    """Rows (key, leaf): for each leaf of a text, the nodes below it that the text's tokens choose."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches, text):
+            members, first = shingle_sets(batch.column(text), length)
+            leaves = batch.column("leaves")
+            nodes, rows = leaves.flatten().to_numpy().view(np.uint64), pa.compute.list_parent_indices(leaves).to_numpy()
+            for at in range(0, len(nodes), 256):
+                node, row = nodes[at: at + 256], rows[at: at + 256]
+                place, source = texts.spread(first[row], first[row + 1])
+                begin = np.searchsorted(source, np.arange(len(node)))
+                for branch in range(BRANCHES):
+                    factors = texts.mix(node + np.uint64(branch)) | np.uint64(1)
+                    token = np.minimum.reduceat(members[place] * factors[source], begin)
+                    below = texts.mix(node ^ texts.mix(token + np.uint64(branch)))
+                    yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row)), pa.array(below.view(np.int64))], names=["key", "leaf"])
+    return run
+
+
+def _with_leaves(pairs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Texts with the list of their leaves; the leaves are broadcast only if there are few."""
+    lists = checkpoint(leaves.groupBy("key").agg(F.collect_list("leaf").alias("leaves")))
+    few = (lists.agg(F.sum(F.size("leaves"))).first()[0] or 0) <= BROADCAST_LEAVES
+    return pairs.join(F.broadcast(lists) if few else lists, "key").select("key", "text", "leaves")
+
+
+def _children(pairs: DataFrame, waiting: DataFrame, length: int) -> DataFrame:
+    """Rows (key, leaf): the nodes with several sets below those of ``waiting`` (key, leaf)."""
     kind = pairs.schema["key"].dataType.simpleString()
-    leaves = checkpoint(leaves.groupBy("key").agg(F.collect_list("leaf").alias("leaves")))
-    wanted = F.broadcast(leaves) if leaves.count() <= BROADCAST_ROWS else leaves
-    compared = (
-        pairs.join(wanted, "key").select("key", "text", "leaves")
-        .mapInArrow(_sets_for_leaves("text", length), f"leaf long, key {kind}, members array<long>")
-        .repartition("leaf").sortWithinPartitions("leaf", "key")
-    )
-    return compared.mapInArrow(_compare(similarity), f"a {kind}, b {kind}")
+    below = checkpoint(_with_leaves(pairs, waiting).mapInArrow(_branch("text", length), f"key {kind}, leaf long").distinct())
+    shared = below.groupBy("leaf").agg(F.count(F.lit(1)).alias("classes"), F.sum(F.xxhash64("key") % F.lit(2**40)).alias("members")).where("classes > 1")
+    # Nodes with the same members are one.
+    return below.join(shared, "leaf").select("key", F.xxhash64("members", "classes").alias("leaf")).distinct()
+
+
+def _links(pairs: DataFrame, leaves: DataFrame, length: int, similarity: int, work: int) -> DataFrame:
+    """Rows (a, b): links between the texts of ``pairs`` (key, text) that meet in ``leaves`` (key, leaf) or below."""
+    kind = pairs.schema["key"].dataType.simpleString()
+    links = None
+    for level in range(LEVELS + 1):
+        sets = (
+            _with_leaves(pairs, leaves)
+            .mapInArrow(_sets_for_leaves("text", length), f"leaf long, key {kind}, members array<long>")
+            .repartition("leaf").sortWithinPartitions("leaf", "key")
+        )
+        compared = checkpoint(sets.mapInArrow(_compare(similarity, work if level < LEVELS else None), f"a {kind}, b {kind}, leaf long"))
+        found = compared.where("b is not null").select("a", "b")
+        links = found if links is None else links.union(found)
+        waiting = compared.where("b is null").select(F.col("a").alias("key"), "leaf")
+        if waiting.isEmpty():
+            break
+        leaves = _children(pairs, waiting, length)
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -218,13 +271,14 @@ def components(links: DataFrame) -> DataFrame:
         edges = smaller
 
 
-def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80, key: str = "doc_id", text: str = "text", leaf_shingles: int = LEAF_SHINGLES) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80, key: str = "doc_id", text: str = "text", leaf_shingles: int = LEAF_SHINGLES, node_work: int = NODE_WORK) -> DataFrame:
     """Rows (key, n_shingles, component_id): texts whose sets overlap by ``similarity`` percent or more, linked to components.
 
     Words are split by ASCII white space, with A-Z lower-cased.  A text of fewer words
     than a shingle is one shingle.  Null texts and those without words have no set and are
     components of their own.  The component is named by its smallest key.  Keys should be
-    unique; rows without a key are returned with a null component.
+    unique; rows without a key are returned with a null component.  ``leaf_shingles`` bounds
+    what one task holds of a node, and ``node_work`` what it reads before the rest branches.
     """
     kind = docs.schema[key].dataType.simpleString()
     pairs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -236,10 +290,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: i
     equal = sets.groupBy("set_a", "set_b", "n_shingles").agg(F.min("key").alias("class"))
     classes = sets.join(equal.select(F.col("class").alias("key")), "key", "left_semi").dropDuplicates(["key"])
     nodes = _nodes(classes)
-    linked = components(_links(pairs, _first_leaves(nodes, leaf_shingles), shingle_words, similarity))
+    linked = components(_links(pairs, _first_leaves(nodes, leaf_shingles), shingle_words, similarity, node_work))
     overfull = nodes.where(F.col("weight") > leaf_shingles)
     if not overfull.isEmpty():
-        more = _links(pairs, _other_leaves(overfull, linked, leaf_shingles), shingle_words, similarity)
+        more = _links(pairs, _other_leaves(overfull, linked, leaf_shingles), shingle_words, similarity, node_work)
         linked = components(linked.toDF("a", "b").union(more))
     named = equal.join(linked.withColumnRenamed("key", "class"), "class", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "class").alias("component"),
@@ -254,7 +308,8 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> Dat
     Keys may repeat or be null: rows are numbered and stored first, and told apart by that number.
     """
     row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
-    numbered = checkpoint(docs.withColumn("__row", row))
-    groups = group_near_duplicates(numbered, key="__row", **options)
-    extra = groups.where(F.col("__row") != F.col("component_id")).select("__row")
-    return numbered.join(extra, "__row", "left_anti").drop("__row")
+    name = texts.free_name(docs, "row_number")
+    numbered = checkpoint(docs.withColumn(name, row))
+    groups = group_near_duplicates(numbered, key=name, **options)
+    extra = groups.where(F.col(name) != F.col("component_id")).select(name)
+    return numbered.join(extra, name, "left_anti").drop(name)

@@ -7,6 +7,7 @@ word.  A null text counts as an empty one.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4_000_000
+BLOCK_BYTES = 65_536
+LONG_WORD = 128
 
 _ODD_BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD_BASE, -1, 2**64)
@@ -62,7 +65,8 @@ class _Powers:
 class PrefixHash:
     """Polynomial hash of any stretch of a sequence in constant time.
 
-    Equal stretches have equal hashes wherever they stand, in whichever batch.
+    Equal stretches have equal hashes wherever they stand, in whichever batch.  Meant
+    for stretches of a few hundred items: see :func:`word_keys` for longer ones.
     """
 
     def __init__(self, keys: np.ndarray):
@@ -121,8 +125,27 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np
 
 
 def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each word; equal words have equal keys."""
-    return mix(PrefixHash(BYTE_KEYS[data]).of(starts, ends))
+    """A 64-bit key for each word, in order of place; equal words have equal keys.
+
+    Long words go through BLAKE2, since regular patterns of two letters can have equal
+    polynomial hashes from 512 letters on.  Works through the text in blocks, so it
+    needs little memory beside the places of the words.
+    """
+    keys = np.zeros(len(starts), dtype=np.uint64)
+    long = np.flatnonzero(ends - starts > LONG_WORD)
+    begin = 0
+    for stop in [*long.tolist(), len(starts)]:
+        while begin < stop:
+            at = starts[begin]
+            end = min(stop, max(begin + 1, int(np.searchsorted(ends, at + BLOCK_BYTES, side="right"))))
+            block = PrefixHash(BYTE_KEYS[data[at: ends[end - 1]]])
+            keys[begin:end] = block.of(starts[begin:end] - at, ends[begin:end] - at)
+            begin = end
+        if stop < len(starts):
+            word = np.ascontiguousarray(data[starts[stop]: ends[stop]])
+            keys[stop] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+            begin = stop + 1
+    return mix(keys)
 
 
 def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

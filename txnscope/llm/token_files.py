@@ -15,6 +15,7 @@ lengths then give the bases that are stored in ``parts``, a small Arrow table.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -28,9 +29,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from txnscope.llm import texts
 
 END_ID = 2
+# Pieces and their ids that a worker remembers; beyond either bound it starts afresh.
 CACHED_PIECES = 1_000_000
-# First bytes of characters that may be white space outside ASCII: texts with them are encoded whole.
-_WIDE_SPACES = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a", b"\xe2\x80", b"\xe2\x81", b"\xe3\x80")
+CACHED_IDS = 8_000_000
+# White space outside ASCII in UTF-8; texts with any of it are encoded whole.
+_WIDE_SPACES = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _PART = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("texts", T.LongType()), T.StructField("ids", T.LongType())])
 
 
@@ -76,20 +79,18 @@ class PieceEncoder:
         cut = data == 0x20
         cut[:1] = cut[-1:] = False
         cut[1:-1] &= ~spaced[:-2] & ~spaced[2:]
-        if any(x in raw for x in _WIDE_SPACES):
-            for row in range(len(column)):
-                if any(x in raw[offsets[row]: offsets[row + 1]] for x in _WIDE_SPACES):
-                    cut[offsets[row]: offsets[row + 1]] = False
+        wide = [found.start() for found in _WIDE_SPACES.finditer(raw)]
+        for row in np.unique(np.searchsorted(offsets, wide, side="right") - 1):
+            cut[offsets[row]: offsets[row + 1]] = False
         inner = offsets[(offsets > 0) & (offsets < len(data))]
         cut[inner] = True
         starts = np.flatnonzero(cut)
         if len(data):
             starts = np.concatenate([[0], starts])
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        # The length tells apart the rare pieces whose hashes are equal.
-        keys = texts.mix(texts.PrefixHash(texts.BYTE_KEYS[data]).of(starts, ends) + (ends - starts).astype(np.uint64))
+        keys = texts.word_keys(data, starts, ends)
         distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > CACHED_PIECES or len(self.ids) > CACHED_IDS:
             self.forget()
         at = np.searchsorted(self.known, distinct)
         fresh = np.ones(len(distinct), dtype=bool)
