@@ -275,7 +275,7 @@ def test_input_profile_counts(spark):
     c = customers(spark, CUST + [(9, " Zoë ", "", None)])
     rows = {r["column"]: r for r in quality.input_profile({"customers": c}).collect()}
     assert rows["Name"]["n_null"] == 1 and rows["Name"]["n_distinct"] == 4
-    assert rows["Name"]["min_length"] == 3 and rows["Name"]["max_length"] == 5
+    assert rows["Name"]["min_length"] == 4 and rows["Name"]["max_length"] == 13
     assert rows["Region"]["n_empty"] == 2 and rows["Region"]["n_null"] == 1
     assert rows["SignupDate"]["n_empty"] is None and rows["SignupDate"]["n_rows"] == 5
 
