@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from txnscope.operators.outliers import attach_fences
+from txnscope.operators import quantiles
 from txnscope.operators.quantiles import approx_quartiles, exact_quartiles, group_quartiles, rank_error
 
 SCHEMA = T.StructType([
@@ -182,11 +183,12 @@ def positions(values: list[float], x: float) -> tuple[int, int]:
 
 
 @pytest.mark.parametrize("accuracy", [10, 100, 100000])
-def test_bounded_selection_stays_within_rank_bound(spark, accuracy):
+@pytest.mark.parametrize("density", [4096, 0.01])
+def test_approximate_quartiles_stay_within_rank_bound(spark, monkeypatch, accuracy, density):
+    monkeypatch.setattr(quantiles, "RANGE_DENSITY", density)
     groups = {k: v for k, v in random_groups(13).items() if k != "specials"}
     df = frame(spark, groups)
-    out = group_quartiles(df, "Region", "Amount", method="approx", accuracy=accuracy,
-                          bucket_count=4, candidate_limit=3)
+    out = group_quartiles(df, "Region", "Amount", method="approx", accuracy=accuracy, bucket_count=4)
     got = {r["Region"]: (r["Q1"], r["Q3"]) for r in out.collect()}
     for region, values in groups.items():
         vals = [v for v in values if v is not None]

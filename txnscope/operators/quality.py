@@ -95,42 +95,26 @@ def quality_checks(
 
 def input_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, nulls, distinct non-null values and, for
-    string columns, empty strings and the shortest and longest value in
-    characters.  One aggregate per table; distinct counts are exact.
+    string columns, empty strings and the shortest and longest value in characters.
+
+    Each column is counted by value and those counts are summed up, so a scan reads
+    only its own column, no row is copied and distinct counts are exact.
     """
     parts = []
     for name, df in tables.items():
-        aggs, specs = [], []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(f"`{field.name}`")
-            is_str = isinstance(field.dataType, T.StringType)
-            aggs += [
-                F.count_if(c.isNull()).alias(f"n{i}"),
-                F.count_distinct(c).alias(f"d{i}"),
-            ]
-            if is_str:
-                aggs += [
-                    F.count_if(c == F.lit("")).alias(f"e{i}"),
-                    F.min(F.length(c)).alias(f"lo{i}"),
-                    F.max(F.length(c)).alias(f"hi{i}"),
-                ]
-            specs.append((field.name, i, is_str))
-        row = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-        null_long, null_int = F.lit(None).cast("long"), F.lit(None).cast("int")
-        structs = [
-            F.struct(
-                F.lit(name).alias("table"),
-                F.lit(col_name).alias("column"),
-                F.col("rows").cast("long").alias("n_rows"),
-                F.col(f"n{i}").cast("long").alias("n_null"),
-                F.col(f"d{i}").cast("long").alias("n_distinct"),
-                (F.col(f"e{i}").cast("long") if is_str else null_long).alias("n_empty"),
-                (F.col(f"lo{i}").cast("int") if is_str else null_int).alias("min_length"),
-                (F.col(f"hi{i}").cast("int") if is_str else null_int).alias("max_length"),
-            )
-            for col_name, i, is_str in specs
-        ]
-        parts.append(row.select(F.explode(F.array(*structs)).alias("p")).select("p.*"))
+        for field in df.schema.fields:
+            value, rows = F.col("value"), F.col("rows")
+            is_text = isinstance(field.dataType, T.StringType)
+            only_text = lambda column, kind: (column if is_text else F.lit(None)).cast(kind)
+            counts = df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            parts.append(counts.agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("n_rows"),
+                F.coalesce(F.sum(F.when(value.isNull(), rows)), F.lit(0)).alias("n_null"),
+                F.count("value").alias("n_distinct"),
+                only_text(F.coalesce(F.sum(F.when(value == "", rows)), F.lit(0)) if is_text else None, "long").alias("n_empty"),
+                only_text(F.min(F.length("value")) if is_text else None, "int").alias("min_length"),
+                only_text(F.max(F.length("value")) if is_text else None, "int").alias("max_length"),
+            ).select(F.lit(name).alias("table"), F.lit(field.name).alias("column"), "*"))
     return reduce(DataFrame.unionByName, parts).orderBy("table", "column")
 
 

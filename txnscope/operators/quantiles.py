@@ -1,8 +1,10 @@
 """Per-group quartiles: bounded approximate quartiles and three exact definitions.
 
 Approximate quartiles are values within floor(n / accuracy) ranks of the
-target, found by the selection below with a tolerance that lets each rank
-stop early.
+target.  One scan counts the values of narrow ranges, at most some 100,000 in a
+group, so only those counts are shuffled.  The smallest or largest value of the
+range that holds a target answers it if its rank is close enough; else a further scan
+splits the range, as in step 3 below.
 
 Exact quartiles cannot use Spark's ``percentile`` family at scale: those keep
 every distinct value of a group in one task, and this job has few, very large
@@ -21,10 +23,6 @@ statistics:
 4. Rank the remaining candidates with a window over each (group, rank),
    whose size is bounded by ``candidate_limit``.
 
-With a tolerance (approximate quartiles), step 3 also stops once the bucket
-holding a rank has at most tolerance + 1 rows; its smallest value is then
-within the tolerance of the rank.
-
 Ranks follow Hyndman and Fan (1996): ``discrete`` is type 1 (the value at
 position ceil(pn)), ``linear`` is type 7 (interpolated at 1 + p(n-1)) and
 ``averaged`` is type 2 (the mean of the two neighbours when pn is whole).
@@ -54,26 +52,60 @@ def _as_list(by: str | list[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
+# Ranges per factor of e: each spans 0.02% of its values, or 0.02 cents near zero.
+RANGE_DENSITY = 4096
+
+
+def _range_number(v: Column) -> Column:
+    """The narrow range a value lies in; larger values never have a smaller number."""
+    size = F.least(F.log1p(F.abs(v) * 100) * RANGE_DENSITY, F.lit(1e9))
+    number = F.floor(F.when(v < 0, -size).otherwise(size))
+    return F.when(F.isnan(v), 3e9).when(F.abs(v) == float("inf"), F.signum(v) * 2e9).otherwise(number).cast("long")
+
+
 def approx_quartiles(
     df: DataFrame,
     by: str | list[str] = "Region",
     value: str = "Amount",
     accuracy: int = DEFAULT_ACCURACY,
-    **selection_options,
+    bucket_count: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Q1, Q3 and IQR per group within floor(n / accuracy) ranks.
 
     Q1 and Q3 are values present in the group, each holding a rank within
     floor(n / accuracy) of ceil(0.25n), resp. ceil(0.75n); below
     ``accuracy`` values they are the exact nearest-rank quartiles.  A group
-    without non-null values gets nulls.
+    without non-null values gets nulls.  ``weight`` names a column of row counts
+    when ``df`` is already counted.
 
-    The distributed selection of :func:`exact_quartiles` runs at every size and
-    stops each rank once it is within the bound.  The same rows thus give the
-    same quartiles however they are stored, and no task receives every partial
-    result of a group.
+    The same rows give the same quartiles however they are stored, and no task
+    receives every partial result of a group.
     """
-    return exact_quartiles(df, by, value, methods=("discrete",), accuracy=accuracy, **selection_options)["discrete"]
+    groups = _as_list(by)
+    rows = df.select(*groups, F.col(value).alias("__v"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("__w"))
+    v, w, n = F.col("__v"), F.col("__w"), F.col("__n")
+    ranges = rows.groupBy(*groups, _range_number(v).alias("__b")).agg(
+        F.sum(F.when(v.isNotNull(), w).otherwise(0)).alias("__w"), F.min(v).alias("__lo"), F.max(v).alias("__hi"))
+    group = Window.partitionBy(*groups)
+    counted = ranges.withColumns({"__cum": F.sum("__w").over(group.orderBy("__b")), "__n": F.sum("__w").over(group)})
+    ranks = F.array_distinct(F.array(*[_rank_terms(n, p, "discrete")[0] for p in QUARTILES]))
+    slack, below = F.floor(n / F.lit(accuracy)).cast("long"), F.col("__cum") - w
+    # A range's smallest value has the rank below + 1 and its largest the rank cum: either may be close enough.
+    near = F.when((F.col("__lo") == F.col("__hi")) | (F.col("__rank") - below - 1 <= slack), F.col("__lo")).when(F.col("__cum") - F.col("__rank") <= slack, F.col("__hi"))
+    targets = counted.withColumn("__rank", F.explode(ranks)).where((n == 0) | ((below < F.col("__rank")) & (F.col("__rank") <= F.col("__cum"))))
+    state, local = materialize(targets.select(
+        *groups, "__rank", below.alias("__below"), "__lo", "__hi", w.alias("__nd"), slack.alias("__slack"),
+        near.alias("__value"), ((n == 0) | near.isNotNull()).alias("__done")))
+    while True:
+        pending = state.where(~F.col("__done"))
+        n_pending = None if local is None else sum(not r["__done"] for r in local)
+        if n_pending == 0 or (n_pending is None and pending.isEmpty()):
+            break
+        refined = _histogram_pass(rows, groups, pending, n_pending, bucket_count)
+        state, local = materialize(state.where("__done").unionByName(refined))
+    found = state.groupBy(*groups).agg(F.min_by("__value", "__rank").cast("double").alias("Q1"), F.max_by("__value", "__rank").cast("double").alias("Q3"))
+    return found.withColumn("IQR", F.col("Q3") - F.col("Q1"))
 
 
 # --------------------------------------------------------------------------
@@ -152,14 +184,9 @@ def _group_totals(vc: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _initial_targets(specs: DataFrame, by: list[str], rank_cols: list[str], accuracy: int | None) -> DataFrame:
-    """One row per (group, needed rank), resolved at once when it is not finite.
-
-    With ``accuracy``, a rank may be answered by any value within
-    floor(n / accuracy) positions of it (the slack); a range whose rows fit
-    in the slack plus one is resolved to its smallest value.
-    """
-    slack = (F.floor(F.col("__n") / F.lit(accuracy)) if accuracy else F.lit(0)).cast("long")
+def _initial_targets(specs: DataFrame, by: list[str], rank_cols: list[str]) -> DataFrame:
+    """One row per (group, needed rank), resolved at once when it is not finite."""
+    slack = F.lit(0).cast("long")
     t = specs.where(F.col("__n") > 0).select(
         *by, "__n", "__n_low", "__n_high", "__n_nan", "__nd", "__fmin", "__fmax", slack.alias("__slack"),
         F.explode(F.array_distinct(F.array(*[F.col(c) for c in rank_cols]))).alias("__rank"),
@@ -300,18 +327,13 @@ def exact_quartiles(
     probs: tuple[float, float] = QUARTILES,
     bucket_count: int = DEFAULT_BUCKETS,
     candidate_limit: int = DEFAULT_CANDIDATE_LIMIT,
-    accuracy: int | None = None,
     weight: str | None = None,
 ) -> dict[str, DataFrame]:
     """Exact Q1, Q3 and IQR per group for each requested definition.
 
     All definitions share one pre-aggregation and one selection run.  The
     returned tables are small (one row per group) and already materialized,
-    so using them never repeats the selection.  With ``accuracy`` (only for
-    ``discrete``) each quartile may be any value present in the group within
-    floor(n / accuracy) positions of its rank, which lets the selection stop
-    early: the bounded approximate quartiles of :func:`approx_quartiles`.
-    ``weight`` names a column of row counts when ``df`` is already counted.
+    so using them never repeats the selection.  ``weight`` names a column of row counts when ``df`` is already counted.
     """
     groups = _as_list(by)
     for m in methods:
@@ -319,8 +341,6 @@ def exact_quartiles(
             raise ValueError(f"unknown quantile method {m!r}; expected one of {METHODS}")
     if bucket_count < 2 or candidate_limit < 1:
         raise ValueError("bucket_count must be at least 2 and candidate_limit at least 1")
-    if accuracy is not None and tuple(methods) != ("discrete",):
-        raise ValueError("a rank slack (accuracy) applies to the discrete definition only")
 
     vc = value_counts(df, groups, value, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -335,7 +355,7 @@ def exact_quartiles(
                 spec_cols += [lo.alias(terms[(m, i)][0]), hi.alias(terms[(m, i)][1]), wt.alias(terms[(m, i)][2])]
         specs, spec_rows = materialize(totals.select("*", *spec_cols))
         rank_cols = [name for (lo_name, hi_name, _) in terms.values() for name in (lo_name, hi_name)]
-        targets = _initial_targets(specs, groups, rank_cols, accuracy)
+        targets = _initial_targets(specs, groups, rank_cols)
         bound = None
         if spec_rows is not None and all(r["__nd"] <= candidate_limit for r in spec_rows):
             bound = len(spec_rows) * len(rank_cols)
@@ -374,8 +394,8 @@ def group_quartiles(
 ) -> DataFrame:
     """Q1, Q3 and IQR of ``value`` per group by one definition.
 
-    ``approx`` (the default) is within floor(n / accuracy) ranks, by
-    bounded selection (see :func:`approx_quartiles`); ``discrete``,
+    ``approx`` (the default) is within floor(n / accuracy) ranks (see
+    :func:`approx_quartiles`); ``discrete``,
     ``linear`` and ``averaged`` are exact.  The result is materialized, one
     row per group.
     """

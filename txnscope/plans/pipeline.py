@@ -13,7 +13,7 @@ from txnscope import schemas
 from txnscope.operators.clean import clean_transactions, split_schema_violations
 from txnscope.operators.enrich import enrich_transactions
 from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, materialize_small, spread_small_input
-from txnscope.operators.outliers import attach_fences
+from txnscope.operators.outliers import attach_fences, outlier_order
 from txnscope.operators.quantiles import group_quartiles
 from txnscope.operators.reports import region_reports, region_trend
 from txnscope.operators.summaries import MONTHLY_KEYS, monthly_region
@@ -106,18 +106,20 @@ def run_pipeline(
     monthly = totals.orderBy(*[F.col(k).asc_nulls_first() for k in MONTHLY_KEYS])
     stats = group_quartiles(enriched, "Region", "Amount", method=quartiles, accuracy=accuracy)
     unsorted = attach_fences(enriched, stats, sort=False)
-    outliers = attach_fences(enriched, stats)
+    written = {}
+    if write and write_parquet_copy:
+        # Parquet readers do not keep row order, so the copy needs no sort.  All that follows reads it.
+        written["outlib.tx_outliers"] = write_table(unsorted, f"{output_base}/outlib.tx_outliers")
+        unsorted = spark.read.parquet(written["outlib.tx_outliers"])
+    outliers = unsorted.orderBy(*outlier_order(unsorted))
     reports = region_reports(unsorted, report_regions)
     trend = region_trend(totals, report_regions)
-    result = PipelineResult(transactions, customers, enriched, monthly, stats, outliers, reports, trend)
+    result = PipelineResult(transactions, customers, enriched, monthly, stats, outliers, reports, trend, written)
     if write:
         result.written["tx_outliers"] = write_table(outliers, f"{output_base}/tx_outliers.csv", "csv", single_file=single_file)
         result.written["monthly_region"] = write_table(monthly, f"{output_base}/monthly_region.csv", "csv", single_file=single_file)
         result.written["region_reports"] = write_table(reports, f"{output_base}/region_reports.csv", "csv", single_file=True)
         result.written["region_trend"] = write_table(trend, f"{output_base}/region_trend.csv", "csv", single_file=True)
-        if write_parquet_copy:
-            # Parquet readers do not keep row order, so the copy skips the sort.
-            result.written["outlib.tx_outliers"] = write_table(unsorted, f"{output_base}/outlib.tx_outliers")
         log.info("pipeline wrote %s", result.written)
     result.kept = kept
     return result
