@@ -7,6 +7,7 @@ production settings, and returns one row per document.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -15,7 +16,9 @@ from txnscope.llm.stored import checkpoint
 from txnscope.session import fresh_dir, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-PSEUDONYM_KEY = "corpus-1"
+# Session setting with the secret behind pseudonyms; a process without it draws its own.
+PSEUDONYM_KEY = "spark.txnscope.pseudonymKey"
+_OWN_KEY = secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,8 +88,11 @@ def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data replaced by format-preserving pseudonyms."""
-    return pseudonyms.replace_identifiers(_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+    """All documents with personal data replaced by format-preserving pseudonyms.
+
+    The same secret gives the same pseudonyms in every run.
+    """
+    return pseudonyms.replace_identifiers(_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY, None) or _OWN_KEY)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
