@@ -123,9 +123,29 @@ def test_repeated_passages_against_a_count_of_windows(docs, rows):
     for key, own in words.items():
         gone = {n for a in range(len(own) - 34) if count[tuple(own[a: a + 35])] > 1 for n in range(a, a + 35)}
         want[key] = (len(own), len(gone), " ".join(w for n, w in enumerate(own) if n not in gone))
-    for size in (4_000_000, 3_000):
-        got = repeated_passages.remove_repeated_passages(docs, shard_bytes=size).collect()
-        assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in got} == want
+    got = repeated_passages.remove_repeated_passages(docs).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in got} == want
+    for r in got:
+        gone = [n for a, b in zip(r["spans"][::2], r["spans"][1::2]) for n in range(a, b)]
+        assert " ".join(w for n, w in enumerate(words[r["doc_id"]]) if n not in set(gone)) == r["kept"]
+
+
+def test_passages_compact_to_paths_that_end_where_texts_part(spark):
+    # Arcs a to e of made-up texts: b-c always follow each other, d also stands alone, e stands once.
+    walks = {1: "abcd", 2: "bcd", 3: "xd", 4: "abcde"}
+    arcs = [(doc, at, 1, ord(name)) for doc, walk in walks.items() for at, name in enumerate(walk)]
+    paths = repeated_passages.compacted_paths(spark.createDataFrame(arcs, "doc long, start int, windows int, arc long"))
+    found = sorted((r["doc"], walks[r["doc"]][r["start"]: r["start"] + r["windows"]]) for r in paths.collect())
+    assert found == [(1, "a"), (1, "bc"), (1, "d"), (2, "bc"), (2, "d"), (3, "d"), (4, "a"), (4, "bc"), (4, "d")]
+
+
+def test_passages_with_repeated_and_missing_keys(spark):
+    text, other = prose(31, 70), prose(32, 70)
+    rows = [(1, text), (1, text), (None, other), (None, other), (2, prose(33, 70)), (None, None)]
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r["doc_id"], r["n_words"], r["n_removed"]) for r in got), key=repr) == sorted(
+        [(1, 70, 70), (1, 70, 70), (None, 70, 70), (None, 70, 70), (2, 70, 0), (None, 0, 0)], key=repr)
+    assert repeated_passages.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_a_common_line_is_sent_once_by_each_shard():

@@ -1,73 +1,197 @@
-"""Removing long passages that stand more than once in a corpus, by a de Bruijn graph of words.
-
-Every window of ``length`` words is an edge between its first and its last
-``length - 1`` words, so a repeated passage is a walk over edges that occur more than once.  Runs of edges that
-share their smallest gram are compacted to one path, named by the hash of its words.
-Paths are then joined over the whole corpus: one that occurs
-again as a whole is repeated from end to end, and only where
-paths of one gram branch are their single edges joined too.  The coordinates of the repeated edges in their texts
-give the spans to remove.
+"""Removing long passages that stand more than once in a corpus, by a compacted de Bruijn graph of words.
+
+Every window of ``length`` words is an edge of the graph, and neighbouring windows share a node.
+The corpus holds as many edges as words, so the graph is built from the repeated part alone:
+
+1. Windows in a row that have the same smallest gram travel as one run.  Equal windows have the
+   same smallest gram, so a gram found once rules out all windows of its run.
+2. If all runs of a gram are equal, the run is an arc of the graph as a whole.  Otherwise paths
+   branch there, and each window becomes an arc of its own.
+3. Joins tell for each arc which arcs come before and after it.  Where two arcs
+   only ever follow each other, in every text, they compact to one path.
+4. The words of each path are read at its coordinates in each text and hashed with BLAKE2.  Only
+   paths whose words stand in at least two places are removed.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from txnscope.llm import texts
-from txnscope.llm.shared_windows import SHARD_BYTES, Shard, find_repeated, shard_count
+from txnscope.llm.shared_windows import Paths
+from txnscope.llm.stored import checkpoint
 
 LENGTH = 35
+WORD_BLOCK = 65_536
+
+
+class Words:
+    """Words of the texts of a batch, end to end; ``first`` is where each text starts."""
+
+    def __init__(self, column: pa.Array):
+        self.data, offsets = texts.utf8(column)
+        self.starts, self.ends, self.first = texts.words(self.data, offsets, texts.NOT_SPACE)
+
+    def hashes(self) -> texts.PrefixHash:
+        return texts.PrefixHash(texts.word_keys(self.data, self.starts, self.ends))
+
+    def joined(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chosen words with a space after each, and where each starts (one more at the end)."""
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        bounds = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+        out = np.empty(bounds[-1], dtype=np.uint8)
+        for at in range(0, len(chosen), WORD_BLOCK):
+            part = slice(at, at + WORD_BLOCK)
+            place, _ = texts.spread(starts[part], ends[part] + 1)
+            out[bounds[at]: bounds[at] + len(place)] = self.data[np.minimum(place, len(self.data) - 1)]
+        out[bounds[1:] - 1] = 0x20
+        return out, bounds
+
+
+def _long(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64))
+
+
+def _runs(length: int, gram: int, places: bool):
+    """Smallest gram and hash of each run of windows and, with ``places``, where it stands."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches, "text"):
+            words = Words(batch.column("text"))
+            paths = Paths.of(words.hashes(), words.first, length, gram)
+            found = {"gram": _long(paths.grams), "run": _long(paths.hashes)}
+            if places:
+                row = np.searchsorted(words.first, paths.starts, side="right") - 1
+                found["doc"] = batch.column("doc").take(pa.array(row))
+                found["start"] = pa.array((paths.starts - words.first[row]).astype(np.int32))
+                found["windows"] = pa.array(paths.counts.astype(np.int32))
+            yield pa.RecordBatch.from_pydict(found)
+    return run
+
+
+def _spans(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first window and end of each span in the column ``spans``, a flat list of starts and counts."""
+    spans = batch.column("spans")
+    flat = spans.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, 2)
+    row = pa.compute.list_parent_indices(spans).to_numpy()[::2]
+    start = words.first[row] + flat[:, 0]
+    return row, start, start + flat[:, 1]
+
+
+def _single_windows(length: int):
+    """Every window of the runs in ``spans`` as an arc of its own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches, "text"):
+            words = Words(batch.column("text"))
+            row, start, stop = _spans(batch, words)
+            at, source = texts.spread(start, stop)
+            arcs = texts.mix(words.hashes().of(at, at + length))
+            yield pa.RecordBatch.from_pydict({
+                "doc": batch.column("doc").take(pa.array(row[source])), "start": pa.array((at - words.first[row[source]]).astype(np.int32)),
+                "windows": pa.array(np.ones(len(at), dtype=np.int32)), "arc": _long(arcs),
+            })
+    return run
+
+
+def _digests(length: int):
+    """BLAKE2 hash of the words that each path in ``spans`` covers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches, "text"):
+            words = Words(batch.column("text"))
+            row, start, stop = _spans(batch, words)
+            data, bounds = words.joined(np.arange(len(words.starts)))
+            view = memoryview(data)
+            digests = [hashlib.blake2b(view[a:b], digest_size=16).digest() for a, b in zip(bounds[start].tolist(), bounds[stop + length - 1].tolist())]
+            yield pa.RecordBatch.from_pydict({
+                "doc": batch.column("doc").take(pa.array(row)), "start": pa.array((start - words.first[row]).astype(np.int32)),
+                "windows": pa.array((stop - start).astype(np.int32)), "digest": pa.array(digests, pa.binary()),
+            })
+    return run
+
+
+def _without_spans(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches, "text"):
+            words = Words(batch.column("text"))
+            first = words.first
+            _, start, stop = _spans(batch, words)
+            gone = texts.covered(len(words.starts), start, stop + length - 1)
+            change = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
+            # Spans end with their text, also where the next one starts with a removed word.
+            edges = first[1:-1][(first[1:-1] > 0) & (first[1:-1] < len(gone))]
+            edges = np.unique(edges[gone[edges] & gone[edges - 1]])
+            opens, closes = np.sort(np.append(np.flatnonzero(change == 1), edges)), np.sort(np.append(np.flatnonzero(change == -1), edges))
+            row = np.searchsorted(first, opens, side="right") - 1
+            spans = (np.stack([opens, closes], axis=1) - first[row][:, None]).reshape(-1)
+            left = np.flatnonzero(~gone)
+            data, bounds = words.joined(left)
+            at = bounds[np.searchsorted(left, first)]
+            kept = [bytes(data[a: max(a, b - 1)]).decode() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            yield pa.RecordBatch.from_pydict({
+                "key": batch.column("key"), "n_words": _long(np.diff(first)), "n_removed": _long(texts.row_sums(gone, first)),
+                "spans": pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(row, np.arange(len(first))), pa.int32()), _long(spans)),
+                "kept": pa.array(kept, pa.string()),
+            })
+    return run
+
+
+def _read_at(dealt: DataFrame, places: DataFrame, read: Callable, schema: str, how: str = "inner") -> DataFrame:
+    """``read`` the texts of ``dealt`` (doc, key, text) at ``places`` (doc, start, windows)."""
+    lists = places.groupBy("doc").agg(F.flatten(F.collect_set(F.array("start", "windows"))).alias("spans"))
+    spans = F.coalesce("spans", F.array().cast("array<int>")).alias("spans")
+    return dealt.join(lists, "doc", how).select("doc", "key", "text", spans).mapInArrow(read, schema)
+
+
+def repeated_runs(rows: DataFrame, length: int, gram: int) -> DataFrame:
+    """Rows (doc, start, windows, run, branches): runs of windows whose smallest gram stands more than once."""
+    grams = rows.select("text").mapInArrow(_runs(length, gram, False), "gram long, run long").groupBy("gram").agg(
+        F.count(F.lit(1)).alias("places"), (F.min("run") != F.max("run")).alias("branches"),
+    ).where("places > 1").select("gram", "branches")
+    placed = rows.select("doc", "text").mapInArrow(_runs(length, gram, True), "gram long, run long, doc long, start int, windows int")
+    return placed.join(grams, "gram").select("doc", "start", "windows", "run", "branches")
+
+
+def compacted_paths(arcs: DataFrame) -> DataFrame:
+    """Rows (doc, start, windows): the nonbranching paths of ``arcs`` (doc, start, windows, arc) that stand more than once."""
+    in_text = Window.partitionBy("doc").orderBy("start")
+    end = F.col("start") + F.col("windows")
+    before = F.when(F.lag(end).over(in_text) == F.col("start"), F.lag("arc").over(in_text))
+    after = F.when(F.lead("start").over(in_text) == end, F.lead("arc").over(in_text))
+    walks = arcs.select("doc", "start", "windows", "arc", before.alias("before"), after.alias("after"))
+    only = lambda side: (F.count(side) == F.count(F.lit(1))) & (F.min(side) == F.max(side))
+    nodes = walks.groupBy("arc").agg(
+        F.count(F.lit(1)).alias("places"), F.coalesce(only("before"), F.lit(False)).alias("one_in"), F.coalesce(only("after"), F.lit(False)).alias("one_out"),
+    ).where("places > 1").drop("places")
+    # The arc before one with a single way in is never missing here: it stands as often.
+    follows = F.col("before").isNotNull() & F.col("one_in") & F.coalesce(F.lag("one_out").over(in_text), F.lit(False))
+    numbered = walks.join(nodes, "arc").select("doc", "start", "windows", (~follows).cast("int").alias("opens"))
+    numbered = numbered.withColumn("path", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("doc", "path").agg(F.min("start").alias("start"), F.sum("windows").cast("int").alias("windows")).drop("path")
 
 
-def _build(length: int, gram: int):
-    def build(rows: pa.Table) -> tuple[Shard, tuple]:
-        data, offsets = texts.utf8(rows["text"].cast(pa.large_string()).combine_chunks())
-        starts, ends, first = texts.words(data, offsets, texts.NOT_SPACE)
-        edges = texts.PrefixHash(texts.word_keys(data, starts, ends))
-        return Shard.of(edges, first, length, gram), (rows["key"], data, starts, ends)
-    return build
-
-
-def _report(own: tuple, repeated: np.ndarray, shard: Shard) -> pa.Table:
-    key, data, starts, ends = own
-    first = shard.first
-    head = np.zeros(len(starts) + 1, dtype=bool)
-    head[first] = True
-    opens, closes = repeated.copy(), repeated.copy()
-    opens[1:] &= ~repeated[:-1] | head[1:-1]
-    closes[:-1] &= ~repeated[1:] | head[1:-1]
-    opens, closes = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    row = np.searchsorted(first, opens, side="right") - 1
-    spans = (np.stack([opens, closes], axis=1) - first[row][:, None]).reshape(-1)
-    # Kept words with one byte after each, which becomes the space between them.
-    left = np.flatnonzero(~repeated)
-    at, word = texts.spread(starts[left], ends[left] + 1)
-    after = np.append(word[1:] != word[:-1], True)[: len(at)]
-    out = np.where(after, 0x20, data[np.minimum(at, len(data) - 1)]).astype(np.uint8)
-    sizes = np.concatenate([[0], np.cumsum(ends[left] - starts[left] + 1)])
-    bounds = sizes[np.searchsorted(left, first)]
-    drop = bounds[1:][np.diff(bounds) > 0] - 1
-    out = np.delete(out, drop)
-    bounds = bounds - np.concatenate([[0], np.cumsum(np.diff(bounds) > 0)])
-    return pa.table({
-        "key": key, "n_words": pa.array(np.diff(first)), "n_removed": pa.array(texts.row_sums(repeated, first)),
-        "spans": pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(row, np.arange(len(first))), pa.int32()), pa.array(spans)),
-        "kept": pa.Array.from_buffers(pa.string(), len(key), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(out)]),
-    })
-
-
-def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, n_words, n_removed, spans, kept): texts without the passages that stand anywhere else too.
 
     Words are split by ASCII white space and compared as they are.  A word goes if a
     window of ``length`` words around it also starts at any other place, in the same text
     or another; all copies go, the first too.  ``spans`` holds start-end pairs of
     removed words, ``kept`` the other words joined by single spaces.  Null texts have no
-    words; keys may be null or repeat.
+    words, an empty table gives an empty one, and other columns are ignored.  Keys may be null or
+    repeat.  A task holds one text at a time, with about 40 bytes for each of its bytes.
     """
-    shards = shard_count(docs, text, shard_bytes)
-    rows = docs.select(F.pmod(F.xxhash64(key, text), F.lit(shards)).alias("shard"), F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"key {docs.schema[key].dataType.simpleString()}, n_words long, n_removed long, spans array<long>, kept string"
-    return find_repeated(rows, shards, _build(length, length // 2), _report, schema, earlier=False).withColumnRenamed("key", key)
+    kind = docs.schema[key].dataType.simpleString()
+    rows = docs.select(F.xxhash64(key, text).alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
+    runs = checkpoint(repeated_runs(rows, length, length // 2))
+    # All later steps read the texts from this one shuffle.
+    dealt = rows.repartition("doc")
+    single = _read_at(dealt, runs.where("branches"), _single_windows(length), "doc long, start int, windows int, arc long")
+    whole = runs.where("not branches").select("doc", "start", "windows", F.col("run").alias("arc"))
+    paths = compacted_paths(whole.unionByName(single))
+    read = _read_at(dealt, paths, _digests(length), "doc long, start int, windows int, digest binary")
+    confirmed = read.join(read.groupBy("digest").count().where("count > 1").select("digest"), "digest", "left_semi")
+    schema = f"key {kind}, n_words long, n_removed long, spans array<long>, kept string"
+    return _read_at(dealt, confirmed, _without_spans(length), schema, "left").withColumnRenamed("key", key)
