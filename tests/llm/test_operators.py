@@ -133,8 +133,8 @@ def test_repeated_passages_against_a_count_of_windows(docs, rows):
 def test_passages_compact_to_paths_that_end_where_texts_part(spark):
     # Arcs a to e of made-up texts: b-c always follow each other, d also stands alone, e stands once.
     walks = {1: "abcd", 2: "bcd", 3: "xd", 4: "abcde"}
-    arcs = [(doc, at, 1, ord(name)) for doc, walk in walks.items() for at, name in enumerate(walk)]
-    paths = repeated_passages.compacted_paths(spark.createDataFrame(arcs, "doc long, start int, windows int, arc long"))
+    arcs = [(doc, at, 1, ord(name), ord(walk[at - 1]) if at else 0) for doc, walk in walks.items() for at, name in enumerate(walk)]
+    paths = repeated_passages.compacted_paths(spark.createDataFrame(arcs, "doc long, start int, windows int, arc long, before long"))
     found = sorted((r["doc"], walks[r["doc"]][r["start"]: r["start"] + r["windows"]]) for r in paths.collect())
     assert found == [(1, "a"), (1, "bc"), (1, "d"), (2, "bc"), (2, "d"), (3, "d"), (4, "a"), (4, "bc"), (4, "d")]
 

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from txnscope.llm import texts
 from txnscope.llm.shared_windows import Paths
-from txnscope.llm.stored import checkpoint
 
 LENGTH = 35
 WORD_BLOCK = 65_536
@@ -58,13 +57,15 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def _runs(length: int, gram: int, places: bool):
-    """Smallest gram and hash of each run of windows and, with ``places``, where it stands."""
+    """Smallest gram of each run of windows with the run's hash or, with ``places``, where it stands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text"):
             words = Words(batch.column("text"))
             paths = Paths.of(words.hashes(), words.first, length, gram)
-            found = {"gram": _long(paths.grams), "run": _long(paths.hashes)}
-            if places:
+            found = {"gram": _long(paths.grams)}
+            if not places:
+                found["run"] = _long(paths.hashes)
+            else:
                 row = np.searchsorted(words.first, paths.starts, side="right") - 1
                 found["doc"] = batch.column("doc").take(pa.array(row))
                 found["start"] = pa.array((paths.starts - words.first[row]).astype(np.int32))
@@ -82,17 +83,24 @@ def _spans(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray,
     return row, start, start + flat[:, 1]
 
 
-def _single_windows(length: int):
-    """Every window of the runs in ``spans`` as an arc of its own."""
+def _arcs(length: int):
+    """Arcs of the runs in ``spans``, each with the arc before it or 0; runs with a negative count fall into single windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text"):
             words = Words(batch.column("text"))
             row, start, stop = _spans(batch, words)
-            at, source = texts.spread(start, stop)
-            arcs = texts.mix(words.hashes().of(at, at + length))
+            branches = stop < start
+            at, source = texts.spread(start[branches], 2 * start[branches] - stop[branches])
+            row = np.concatenate([row[~branches], row[branches][source]])
+            start, stop = np.concatenate([start[~branches], at]), np.concatenate([stop[~branches], at + 1])
+            order = np.argsort(start)
+            row, start, stop = row[order], start[order], stop[order]
+            arcs = texts.mix(words.hashes().of(start, stop - 1 + length) + (stop - start).astype(np.uint64))
+            before = np.zeros(len(arcs), dtype=np.uint64)
+            before[1:] = np.where(stop[:-1] == start[1:], arcs[:-1], 0)
             yield pa.RecordBatch.from_pydict({
-                "doc": batch.column("doc").take(pa.array(row[source])), "start": pa.array((at - words.first[row[source]]).astype(np.int32)),
-                "windows": pa.array(np.ones(len(at), dtype=np.int32)), "arc": _long(arcs),
+                "doc": batch.column("doc").take(pa.array(row)), "start": pa.array((start - words.first[row]).astype(np.int32)),
+                "windows": pa.array((stop - start).astype(np.int32)), "arc": _long(arcs), "before": _long(before),
             })
     return run
 
@@ -147,30 +155,32 @@ def _read_at(dealt: DataFrame, places: DataFrame, read: Callable, schema: str, h
 
 
 def repeated_runs(rows: DataFrame, length: int, gram: int) -> DataFrame:
-    """Rows (doc, start, windows, run, branches): runs of windows whose smallest gram stands more than once."""
+    """Rows (doc, start, windows): runs of windows whose smallest gram stands more than once.
+
+    The count of windows is negative if different runs share the gram.
+    """
     grams = rows.select("text").mapInArrow(_runs(length, gram, False), "gram long, run long").groupBy("gram").agg(
-        F.count(F.lit(1)).alias("places"), (F.min("run") != F.max("run")).alias("branches"),
-    ).where("places > 1").select("gram", "branches")
-    placed = rows.select("doc", "text").mapInArrow(_runs(length, gram, True), "gram long, run long, doc long, start int, windows int")
-    return placed.join(grams, "gram").select("doc", "start", "windows", "run", "branches")
+        F.count(F.lit(1)).alias("places"), F.when(F.min("run") == F.max("run"), 1).otherwise(-1).alias("sign"),
+    ).where("places > 1").select("gram", "sign")
+    placed = rows.select("doc", "text").mapInArrow(_runs(length, gram, True), "gram long, doc long, start int, windows int")
+    return placed.join(grams, "gram").select("doc", "start", (F.col("windows") * F.col("sign")).alias("windows"))
 
 
 def compacted_paths(arcs: DataFrame) -> DataFrame:
-    """Rows (doc, start, windows): the nonbranching paths of ``arcs`` (doc, start, windows, arc) that stand more than once."""
+    """Rows (doc, start, windows): nonbranching paths of ``arcs`` (doc, start, windows, arc, before) that stand more than once.
+
+    An arc continues the one before it if it never follows another and both stand equally often:
+    then the one before never goes on in another way either, nor ends there.
+    """
+    nodes = arcs.groupBy("arc").agg(
+        F.count(F.lit(1)).alias("places"), ((F.min("before") == F.max("before")) & (F.min("before") != 0)).alias("one_in"),
+    ).where("places > 1")
     in_text = Window.partitionBy("doc").orderBy("start")
-    end = F.col("start") + F.col("windows")
-    before = F.when(F.lag(end).over(in_text) == F.col("start"), F.lag("arc").over(in_text))
-    after = F.when(F.lead("start").over(in_text) == end, F.lead("arc").over(in_text))
-    walks = arcs.select("doc", "start", "windows", "arc", before.alias("before"), after.alias("after"))
-    only = lambda side: (F.count(side) == F.count(F.lit(1))) & (F.min(side) == F.max(side))
-    nodes = walks.groupBy("arc").agg(
-        F.count(F.lit(1)).alias("places"), F.coalesce(only("before"), F.lit(False)).alias("one_in"), F.coalesce(only("after"), F.lit(False)).alias("one_out"),
-    ).where("places > 1").drop("places")
-    # The arc before one with a single way in is never missing here: it stands as often.
-    follows = F.col("before").isNotNull() & F.col("one_in") & F.coalesce(F.lag("one_out").over(in_text), F.lit(False))
-    numbered = walks.join(nodes, "arc").select("doc", "start", "windows", (~follows).cast("int").alias("opens"))
-    numbered = numbered.withColumn("path", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("doc", "path").agg(F.min("start").alias("start"), F.sum("windows").cast("int").alias("windows")).drop("path")
+    follows = F.col("one_in") & F.coalesce(F.lag("places").over(in_text) == F.col("places"), F.lit(False))
+    found = arcs.select("doc", "start", "windows", "arc").join(nodes, "arc").select("doc", "start", "windows", (~follows).cast("int").alias("opens"))
+    numbered = found.withColumn("path", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    windows = F.max(F.col("start") + F.col("windows")) - F.min("start")
+    return numbered.groupBy("doc", "path").agg(F.min("start").alias("start"), windows.alias("windows")).drop("path")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,12 +195,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, key: str = "
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.xxhash64(key, text).alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
-    runs = checkpoint(repeated_runs(rows, length, length // 2))
-    # All later steps read the texts from this one shuffle.
+    # All steps that read texts at given places share this one shuffle.
     dealt = rows.repartition("doc")
-    single = _read_at(dealt, runs.where("branches"), _single_windows(length), "doc long, start int, windows int, arc long")
-    whole = runs.where("not branches").select("doc", "start", "windows", F.col("run").alias("arc"))
-    paths = compacted_paths(whole.unionByName(single))
+    arcs = _read_at(dealt, repeated_runs(rows, length, length // 2), _arcs(length), "doc long, start int, windows int, arc long, before long")
+    paths = compacted_paths(arcs)
     read = _read_at(dealt, paths, _digests(length), "doc long, start int, windows int, digest binary")
     confirmed = read.join(read.groupBy("digest").count().where("count > 1").select("digest"), "digest", "left_semi")
     schema = f"key {kind}, n_words long, n_removed long, spans array<long>, kept string"
