@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from txnscope.llm import texts
 from txnscope.llm.shared_windows import Paths
@@ -74,13 +74,22 @@ def _runs(length: int, gram: int, places: bool):
     return run
 
 
+def _packed() -> Column:
+    """Start and count of windows in one number, which takes a third of the space of a pair in a list."""
+    return F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("windows").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def _unpacked() -> list[Column]:
+    return [F.shiftright("place", 32).cast("int").alias("start"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("windows")]
+
+
 def _spans(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first window and end of each span in the column ``spans``, a flat list of starts and counts."""
+    """Row, first window and end of each span in the column ``spans``, see :func:`_packed`."""
     spans = batch.column("spans")
-    flat = spans.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, 2)
-    row = pa.compute.list_parent_indices(spans).to_numpy()[::2]
-    start = words.first[row] + flat[:, 0]
-    return row, start, start + flat[:, 1]
+    packed = spans.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    row = pa.compute.list_parent_indices(spans).to_numpy()
+    start = words.first[row] + (packed >> 32)
+    return row, start, start + packed.astype(np.int32)
 
 
 def _arcs(length: int):
@@ -149,8 +158,8 @@ def _without_spans(length: int):
 
 def _read_at(dealt: DataFrame, places: DataFrame, read: Callable, schema: str, how: str = "inner") -> DataFrame:
     """``read`` the texts of ``dealt`` (doc, key, text) at ``places`` (doc, start, windows)."""
-    lists = places.groupBy("doc").agg(F.flatten(F.collect_set(F.array("start", "windows"))).alias("spans"))
-    spans = F.coalesce("spans", F.array().cast("array<int>")).alias("spans")
+    lists = places.groupBy("doc").agg(F.collect_set(_packed()).alias("spans"))
+    spans = F.coalesce("spans", F.array().cast("array<long>")).alias("spans")
     return dealt.join(lists, "doc", how).select("doc", "key", "text", spans).mapInArrow(read, schema)
 
 
@@ -163,7 +172,8 @@ def repeated_runs(rows: DataFrame, length: int, gram: int) -> DataFrame:
         F.count(F.lit(1)).alias("places"), F.when(F.min("run") == F.max("run"), 1).otherwise(-1).alias("sign"),
     ).where("places > 1").select("gram", "sign")
     placed = rows.select("doc", "text").mapInArrow(_runs(length, gram, True), "gram long, doc long, start int, windows int")
-    return placed.join(grams, "gram").select("doc", "start", (F.col("windows") * F.col("sign")).alias("windows"))
+    found = placed.select("gram", "doc", _packed().alias("place")).join(grams, "gram").select("doc", "sign", *_unpacked())
+    return found.select("doc", "start", (F.col("windows") * F.col("sign")).alias("windows"))
 
 
 def compacted_paths(arcs: DataFrame) -> DataFrame:
@@ -177,7 +187,8 @@ def compacted_paths(arcs: DataFrame) -> DataFrame:
     ).where("places > 1")
     in_text = Window.partitionBy("doc").orderBy("start")
     follows = F.col("one_in") & F.coalesce(F.lag("places").over(in_text) == F.col("places"), F.lit(False))
-    found = arcs.select("doc", "start", "windows", "arc").join(nodes, "arc").select("doc", "start", "windows", (~follows).cast("int").alias("opens"))
+    found = arcs.select("doc", "arc", _packed().alias("place")).join(nodes, "arc").select("doc", "places", "one_in", *_unpacked())
+    found = found.select("doc", "start", "windows", (~follows).cast("int").alias("opens"))
     numbered = found.withColumn("path", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     windows = F.max(F.col("start") + F.col("windows")) - F.min("start")
     return numbered.groupBy("doc", "path").agg(F.min("start").alias("start"), windows.alias("windows")).drop("path")
