@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscope.functions import money_cents, money_mean
-from txnscope.operators.clean import clean_transactions, latest_versions, split_schema_violations, unique_customers
+from txnscope.operators.clean import clean_joined, clean_transactions, latest_versions, split_schema_violations, unique_customers
 from txnscope.operators.enrich import enrich_transactions
 from txnscope.operators.outliers import attach_fences
 from txnscope.operators.quantiles import exact_quartiles
@@ -34,12 +34,13 @@ from txnscope.operators.summaries import MONTHLY_KEYS
 from txnscope.plans.incremental import utc_midnight
 from txnscope.schemas import ENRICHED
 from txnscope.session import discard_dir, fresh_dir
-from txnscope.sources.sinks import write_table
+from txnscope.sources.sinks import PARQUET_WRITE_OPTIONS, write_table
 
 # Transaction numbers per block: large enough for whole files, small enough that a
 # day's late and repeated rows touch few blocks.
 BLOCK_SIZE = 50_000_000
 _MEASURES = ["NumTrans", "Cents", "Amounts", "NumNegatives"]
+_CLEANED = ["Status_clean", "NegativeFlag", "YearMonth"]
 _LOG = "day date, run string, blocks map<bigint, string>"
 
 
@@ -80,8 +81,11 @@ def _block(block_size: int) -> Column:
 
 def _publish(spark: SparkSession, table: str, state: TableState, day: dt.date, run: str, added: DataFrame, removed: DataFrame, rewritten: DataFrame, changed: set[int], block_size: int) -> None:
     """Write the ``changed`` blocks, the new sums and quartiles, then the log entry that makes them visible."""
-    placed = rewritten.withColumn("block", _block(block_size)).repartitionByRange("block", "TransactionID")
-    placed.write.mode("overwrite").partitionBy("block").parquet(f"{table}/rows/run={run}")
+    # What cleaning adds follows from the stored columns, so it is added after the shuffle.
+    source = rewritten.drop(*_CLEANED)
+    placed = source.withColumn("block", _block(block_size)).repartitionByRange("block", "TransactionID")
+    cleaned = clean_transactions(placed).select(*rewritten.columns, "block")
+    cleaned.write.options(**PARQUET_WRITE_OPTIONS).mode("overwrite").partitionBy("block").parquet(f"{table}/rows/run={run}")
     sides = [side.select("Region", "YearMonth", "Amount", F.lit(sign).alias("sign")) for side, sign in ((added, 1), (removed, -1))]
     changes = sides[0].union(sides[1])
     cents, sign = money_cents("Amount"), F.col("sign")
@@ -114,7 +118,7 @@ def append_deliveries(spark: SparkSession, transactions: DataFrame, customers: D
     work = fresh_dir(spark, "deliveries")
     try:
         latest = latest_versions(split_schema_violations(new)[1])
-        added = spark.read.parquet(write_table(enrich_transactions(clean_transactions(latest), unique_customers(customers)), work))
+        added = spark.read.parquet(write_table(clean_joined(enrich_transactions(latest, unique_customers(customers), key_source=new), latest), work))
         changed = {r[0] for r in added.select(_block(block_size)).distinct().collect()}
         old = _stored_rows(spark, table, {b: state.blocks[b] for b in changed & state.blocks.keys()}, added.schema)
         ids = added.select("TransactionID")
@@ -153,9 +157,9 @@ def refresh_customers(spark: SparkSession, customers: DataFrame, table: str, blo
     state = table_state(spark, table)
     stored = _stored_rows(spark, table, state.blocks)
     kept = [c for c in stored.columns if c not in _CUSTOMER]
-    fresh = lambda rows: enrich_transactions(rows.select(*kept), unique_customers(customers)).select(*stored.columns)
+    fresh = lambda rows: enrich_transactions(rows.select(*kept), unique_customers(customers), key_source=stored).select(*stored.columns)
     old = stored.select("TransactionID", "CustomerID", *[F.col(c).alias(f"Old{c}") for c in _CUSTOMER])
-    new = enrich_transactions(old, unique_customers(customers))
+    new = enrich_transactions(old, unique_customers(customers), key_source=stored)
     differs = ~F.struct(*[f"Old{c}" for c in _CUSTOMER]).eqNullSafe(F.struct(*_CUSTOMER))
     found = new.where(differs).select("TransactionID", "CustomerID", *[c for name in _CUSTOMER for c in (F.col(f"Old{name}"), F.col(name).alias(f"New{name}"))])
     number = int(state.run.partition("-customers-")[2] or 0) + 1
