@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope import schemas
-from txnscope.operators.clean import clean_transactions, split_schema_violations
+from txnscope.operators.clean import clean_joined, clean_transactions, split_schema_violations
 from txnscope.operators.enrich import enrich_transactions
 from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, materialize_small, spread_small_input
 from txnscope.operators.outliers import attach_fences, outlier_order
@@ -66,7 +66,7 @@ def run_pipeline(
     Inputs are paths (Parquet or header CSV by suffix), DataFrames, or None
     to generate the default sample (20 customers, 600 transactions).  Writes
     ``tx_outliers.csv`` and ``monthly_region.csv`` (header CSV folders, each
-    replaced whole), optionally ``outlib.tx_outliers`` as Parquet, plus the
+    replaced whole; the parts of the first are gzipped unless ``single_file`` is set), optionally ``outlib.tx_outliers`` as Parquet, plus the
     region reports ``region_reports.csv`` and ``region_trend.csv``.
 
     The enriched table feeds every output.  When the customer table is
@@ -94,7 +94,7 @@ def run_pipeline(
 
     if spread_input:
         transactions = spread_small_input(transactions)
-    enriched = enrich_transactions(clean_transactions(transactions), customers, broadcast_max_rows=broadcast_max_rows)
+    enriched = clean_joined(enrich_transactions(transactions, customers, broadcast_max_rows=broadcast_max_rows), transactions)
     kept = None
     if write and customers.count() > broadcast_max_rows:
         path = write_table(enriched, fresh_dir(spark, "enriched") + "/enriched")
@@ -116,7 +116,7 @@ def run_pipeline(
     trend = region_trend(totals, report_regions)
     result = PipelineResult(transactions, customers, enriched, monthly, stats, outliers, reports, trend, written)
     if write:
-        result.written["tx_outliers"] = write_table(outliers, f"{output_base}/tx_outliers.csv", "csv", single_file=single_file)
+        result.written["tx_outliers"] = write_table(outliers, f"{output_base}/tx_outliers.csv", "csv", single_file=single_file, compressed=not single_file)
         result.written["monthly_region"] = write_table(monthly, f"{output_base}/monthly_region.csv", "csv", single_file=single_file)
         result.written["region_reports"] = write_table(reports, f"{output_base}/region_reports.csv", "csv", single_file=True)
         result.written["region_trend"] = write_table(trend, f"{output_base}/region_trend.csv", "csv", single_file=True)
