@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscope.functions import money_cents, normalize_status, utc_date
-from txnscope.operators.clean import clean_transactions
+from txnscope.operators.clean import clean_joined
 from txnscope.operators.enrich import enrich_transactions
 from txnscope.operators.joins import left_join_dimension
 from txnscope.operators.summaries import MONTHLY_KEYS
@@ -38,7 +38,9 @@ def monthly_restatements(transactions: DataFrame, customers: DataFrame) -> DataF
     Changes that cancel out are left out.  Summed over LoadMonth they give the totals
     over the latest versions.  ``Restated`` marks changes to a month that was over.
     """
-    changes = enrich_transactions(clean_transactions(version_changes(transactions)), customers)
+    used = transactions.select("TransactionID", "CustomerID", "TranDate", "Amount", "Status", "LoadedAt")
+    changed = version_changes(used)
+    changes = clean_joined(enrich_transactions(changed, customers, key_source=used), changed)
     sign, refunded = F.col("sign"), F.col("Status_clean") == "Refunded"
     sums = changes.groupBy(*MONTHLY_KEYS, "LoadMonth").agg(
         F.sum(sign).alias("NumTransChange"),
