@@ -68,6 +68,12 @@ def test_counting_frequent_keys_does_not_compute_the_fact_table(spark, tables):
     assert joined.count() == tx.count()
 
 
+def test_orphans_are_combined_per_customer_before_the_shuffle(spark, tables):
+    orphans = q.orphan_transactions(spark, tables)
+    assert "Join" not in _plan(orphans)
+    assert [(r["CustomerID"], r["tx_rows"]) for r in orphans.collect()] == [(None, 10)]
+
+
 def test_streams_spread_frequent_customers(spark, tables):
     stream = jobs._enriched_stream(spark, f"{tables}/payments.parquet", q.customers(spark, tables), None, {"broadcast_max_rows": 0})
     assert stream.isStreaming and "__salt" in stream._jdf.queryExecution().analyzed().toString()

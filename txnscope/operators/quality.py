@@ -146,17 +146,18 @@ def orphan_transactions(transactions: DataFrame, customers: DataFrame, key: str
     """Per customer key missing from the customer table (null is one group):
     rows, total of non-null amounts, first and last transaction date.
 
-    Transactions are aggregated per key first, so the anti-join meets one
-    row per key and a hot key is combined before any shuffle.
+    Customer keys are aggregated together with the transactions, so nothing is joined or
+    sorted by row, and a hot key is combined before the shuffle.
     """
-    per_key = transactions.groupBy(key).agg(
+    rows = transactions.select(key, money_cents("Amount").alias("__cents"), "TranDate", F.lit(False).alias("__known"))
+    known = customers.where(F.col(key).isNotNull()).select(key, F.lit(True).alias("__known"))
+    orphans = rows.unionByName(known, allowMissingColumns=True).groupBy(key).agg(
         F.count(F.lit(1)).alias("tx_rows"),
-        F.sum(money_cents("Amount")).alias("__cents"),
+        F.sum("__cents").alias("__cents"),
         F.min("TranDate").alias("first_date"),
         F.max("TranDate").alias("last_date"),
-    )
-    known = customers.select(key).where(F.col(key).isNotNull()).distinct()
-    orphans = per_key.join(known, on=key, how="left_anti")
+        F.bool_or("__known").alias("__known"),
+    ).where(~F.col("__known"))
     return orphans.select(
         key,
         F.col("tx_rows").cast("long").alias("tx_rows"),
