@@ -12,7 +12,7 @@ from txnscope import schemas
 from txnscope.operators.clean import clean_joined, clean_transactions, latest_versions
 from txnscope.operators.deliveries import monthly_restatements
 from txnscope.operators.enrich import enrich_transactions
-from txnscope.operators.joins import left_join_dimension
+from txnscope.operators.joins import left_join_dimension, materialize
 from txnscope.plans import queries as q
 from txnscope.plans.pipeline import run_pipeline
 from txnscope.plans.settled import run_settled, settle
@@ -74,6 +74,19 @@ def test_orphans_are_combined_per_customer_before_the_shuffle(spark, tables):
     assert [(r["CustomerID"], r["tx_rows"]) for r in orphans.collect()] == [(None, 10)]
 
 
+def test_large_tables_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def costly(n):
+        computed.add(1)
+        return n
+
+    kept, rows = materialize(spark.range(100).select(costly("id").alias("n")).repartition("n"), max_rows=5)
+    assert rows is None and kept.agg(F.sum("n")).first()[0] == 4950
+    assert computed.value == 100
+
+
 def test_streams_spread_frequent_customers(spark, tables):
     stream = jobs._enriched_stream(spark, f"{tables}/payments.parquet", q.customers(spark, tables), None, {"broadcast_max_rows": 0})
     assert stream.isStreaming and "__salt" in stream._jdf.queryExecution().analyzed().toString()
