@@ -122,6 +122,20 @@ def test_customer_refresh_corrects_rows_and_totals_once(spark, scratch):
     assert stored_table.refresh_customers(spark, customers, scratch, block_size=3).collect() == []
 
 
+def test_customer_refresh_shuffles_no_stored_transaction(spark, scratch, monkeypatch):
+    tx, customers = made_inputs(spark)
+    stored_table.append_deliveries(spark, tx, customers.where("CustomerID = 8"), scratch, dt.date(2024, 3, 6), block_size=3)
+    write, plans = stored_table._write_rows, []
+
+    def watched(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args)
+
+    monkeypatch.setattr(stored_table, "_write_rows", watched)
+    assert stored_table.refresh_customers(spark, customers, scratch, block_size=3).count() == 3
+    assert len(plans) == 1 and "partitioning(" not in plans[0]
+
+
 def test_stored_table_equals_the_settled_run_on_delivered_files(spark, odd_dir, scratch):
     tx = readers.load_transactions(spark, table_path(odd_dir, "payments"))
     customers = readers.load_customers(spark, table_path(odd_dir, "customers"))

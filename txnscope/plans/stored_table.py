@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from txnscope.functions import money_cents, money_mean
 from txnscope.operators.clean import clean_joined, clean_transactions, latest_versions, split_schema_violations, unique_customers
 from txnscope.operators.enrich import enrich_transactions
+from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, left_join_dimension
 from txnscope.operators.outliers import attach_fences
 from txnscope.operators.quantiles import exact_quartiles
 from txnscope.operators.summaries import MONTHLY_KEYS
@@ -79,13 +80,14 @@ def _block(block_size: int) -> Column:
     return F.floor(F.col("TransactionID") / F.lit(block_size)).cast("long")
 
 
-def _publish(spark: SparkSession, table: str, state: TableState, day: dt.date, run: str, added: DataFrame, removed: DataFrame, rewritten: DataFrame, changed: set[int], block_size: int) -> None:
-    """Write the ``changed`` blocks, the new sums and quartiles, then the log entry that makes them visible."""
-    # What cleaning adds follows from the stored columns, so it is added after the shuffle.
-    source = rewritten.drop(*_CLEANED)
-    placed = source.withColumn("block", _block(block_size)).repartitionByRange("block", "TransactionID")
-    cleaned = clean_transactions(placed).select(*rewritten.columns, "block")
-    cleaned.write.options(**PARQUET_WRITE_OPTIONS).mode("overwrite").partitionBy("block").parquet(f"{table}/rows/run={run}")
+def _write_rows(rows: DataFrame, table: str, run: str, block_size: int) -> None:
+    """Write whole blocks of a run; nobody reads them before its log entry."""
+    placed = rows.withColumn("block", _block(block_size))
+    placed.write.options(**PARQUET_WRITE_OPTIONS).mode("overwrite").partitionBy("block").parquet(f"{table}/rows/run={run}")
+
+
+def _publish(spark: SparkSession, table: str, state: TableState, day: dt.date, run: str, added: DataFrame, removed: DataFrame, changed: set[int]) -> None:
+    """Write the new sums and quartiles, then the log entry that makes them and the ``changed`` blocks visible."""
     sides = [side.select("Region", "YearMonth", "Amount", F.lit(sign).alias("sign")) for side, sign in ((added, 1), (removed, -1))]
     changes = sides[0].union(sides[1])
     cents, sign = money_cents("Amount"), F.col("sign")
@@ -115,15 +117,27 @@ def append_deliveries(spark: SparkSession, transactions: DataFrame, customers: D
     new = transactions.where(F.col("LoadedAt") < utc_midnight(through_day + dt.timedelta(days=1)))
     if state.day is not None:
         new = new.where(F.col("LoadedAt") >= utc_midnight(state.day + dt.timedelta(days=1)))
+    run = through_day.isoformat()
+    valid = split_schema_violations(new)[1]
+    # With customers joined first, one shuffle settles the versions and brings them into stored order.
+    latest = latest_versions(enrich_transactions(valid, unique_customers(customers)), ranged=True)
+    delivered = clean_joined(latest, valid)
+    if not state.blocks:
+        _write_rows(delivered, table, run, block_size)
+        added = spark.read.schema(delivered.schema).parquet(f"{table}/rows/run={run}")
+        changed = {r[0] for r in added.select(_block(block_size)).distinct().collect()}
+        _publish(spark, table, state, through_day, run, added, added.limit(0), changed)
+        return True
     work = fresh_dir(spark, "deliveries")
     try:
-        latest = latest_versions(split_schema_violations(new)[1])
-        added = spark.read.parquet(write_table(clean_joined(enrich_transactions(latest, unique_customers(customers), key_source=new), latest), work))
+        added = spark.read.parquet(write_table(delivered, work))
         changed = {r[0] for r in added.select(_block(block_size)).distinct().collect()}
         old = _stored_rows(spark, table, {b: state.blocks[b] for b in changed & state.blocks.keys()}, added.schema)
-        ids = added.select("TransactionID")
-        _publish(spark, table, state, through_day, through_day.isoformat(), added, old.join(ids, "TransactionID", "left_semi"),
-                 old.join(ids, "TransactionID", "left_anti").unionByName(added), changed, block_size)
+        # Stored rows were loaded on earlier days, so the latest version is always a new one.
+        merged = latest_versions(old.unionByName(added).drop(*_CLEANED), ranged=True)
+        _write_rows(clean_transactions(merged).select(*added.columns), table, run, block_size)
+        removed = old.join(added.select("TransactionID"), "TransactionID", "left_semi")
+        _publish(spark, table, state, through_day, run, added, removed, changed)
     finally:
         discard_dir(spark, work)
     return True
@@ -147,28 +161,50 @@ def read_monthly(spark: SparkSession, table: str) -> DataFrame:
 _CUSTOMER = ["Name", "Region", "SignupDate"]
 
 
+def _changed_customers(stored: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers of stored transactions whose values differ from those in ``customers``, with the new ones."""
+    held = stored.select("CustomerID", *[F.col(c).alias(f"Old{c}") for c in _CUSTOMER]).distinct()
+    new = enrich_transactions(held, unique_customers(customers), keys_to_salt=[])
+    return new.where(_differs("")).select("CustomerID", *[F.col(c).alias(f"New{c}") for c in _CUSTOMER]).distinct()
+
+
+def _differs(prefix: str) -> Column:
+    return ~F.struct(*[f"Old{c}" for c in _CUSTOMER]).eqNullSafe(F.struct(*[f"{prefix}{c}" for c in _CUSTOMER]))
+
+
 def refresh_customers(spark: SparkSession, customers: DataFrame, table: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Bring the stored transactions in line with a new customer file; returns what was corrected.
 
     One row per stored transaction whose Name, Region or SignupDate changes, with the old and
     the new values.  Only blocks with such rows are written again; monthly totals and
     quartiles follow by the difference.  The same file again changes nothing.
+
+    Transactions are joined to the changed customers only.  While these are few enough to
+    broadcast, no transaction is shuffled.
     """
     state = table_state(spark, table)
     stored = _stored_rows(spark, table, state.blocks)
-    kept = [c for c in stored.columns if c not in _CUSTOMER]
-    fresh = lambda rows: enrich_transactions(rows.select(*kept), unique_customers(customers), key_source=stored).select(*stored.columns)
-    old = stored.select("TransactionID", "CustomerID", *[F.col(c).alias(f"Old{c}") for c in _CUSTOMER])
-    new = enrich_transactions(old, unique_customers(customers), key_source=stored)
-    differs = ~F.struct(*[f"Old{c}" for c in _CUSTOMER]).eqNullSafe(F.struct(*_CUSTOMER))
-    found = new.where(differs).select("TransactionID", "CustomerID", *[c for name in _CUSTOMER for c in (F.col(f"Old{name}"), F.col(name).alias(f"New{name}"))])
     number = int(state.run.partition("-customers-")[2] or 0) + 1
     run = f"{state.day.isoformat()}-customers-{number:04d}"
-    corrections = spark.read.parquet(write_table(found, f"{table}/corrections/run={run}"))
-    changed = {r[0] for r in corrections.select(_block(block_size)).distinct().collect()}
-    if changed:
-        rows = _stored_rows(spark, table, {b: state.blocks[b] for b in changed})
-        ids = corrections.select("TransactionID")
-        removed = rows.join(ids, "TransactionID", "left_semi")
-        _publish(spark, table, state, state.day, run, fresh(removed), removed, fresh(rows), changed, block_size)
-    return corrections
+    work = fresh_dir(spark, "changed-customers")
+    try:
+        news = spark.read.parquet(write_table(_changed_customers(stored, customers), work)).withColumn("IsNew", F.lit(True))
+        old = stored.select("TransactionID", "CustomerID", "YearMonth", "Amount", *[F.col(c).alias(f"Old{c}") for c in _CUSTOMER])
+        found = left_join_dimension(old, news, "CustomerID", key_source=stored).where(F.col("IsNew") & _differs("New"))
+        values = [f"{age}{c}" for c in _CUSTOMER for age in ("Old", "New")]
+        corrections = spark.read.parquet(write_table(
+            found.select("TransactionID", "CustomerID", *values, "YearMonth", "Amount"), f"{table}/corrections/run={run}"))
+        changed = {r[0] for r in corrections.select(_block(block_size)).distinct().collect()}
+        if changed:
+            rows = _stored_rows(spark, table, {b: state.blocks[b] for b in changed})
+            joined = left_join_dimension(rows.drop(*_CLEANED), news, "CustomerID", key_source=rows)
+            current = joined.withColumns({c: F.when(F.col("IsNew"), F.col(f"New{c}")).otherwise(F.col(c)) for c in _CUSTOMER})
+            current = current.select(*[c for c in rows.columns if c not in _CLEANED])
+            if news.count() > DEFAULT_BROADCAST_MAX_ROWS:
+                current = current.repartitionByRange("TransactionID")  # the join has moved the rows
+            _write_rows(clean_transactions(current).select(*rows.columns), table, run, block_size)
+            added, removed = (corrections.withColumn("Region", F.col(f"{age}Region")) for age in ("New", "Old"))
+            _publish(spark, table, state, state.day, run, added, removed, changed)
+    finally:
+        discard_dir(spark, work)
+    return corrections.select("TransactionID", "CustomerID", *values)
