@@ -123,3 +123,16 @@ def test_large_csv_outputs_are_compressed_and_read_back(spark, tables, scratch):
     for path, n in ((settled, settle(tx, people).count()), (full, tx.count())):
         assert glob.glob(f"{path}/part-*.csv.gz") and not glob.glob(f"{path}/part-*.csv")
         assert readers.read_csv(spark, path, schemas.OUTLIERS).count() == n
+
+
+def test_sorted_tables_are_read_back_in_order(spark, scratch):
+    rows = spark.range(1000).repartitionByRange(5, "id").sortWithinPartitions("id")
+    path = sinks.write_table(rows, f"{scratch}/in order 100%")
+    assert len(glob.glob(f"{path}/part-*")) == 5
+    assert [r["id"] for r in sinks.read_in_order(spark, path).collect()] == list(range(1000))
+
+
+def test_full_run_sorts_the_outlier_table_once(spark, tables):
+    result = q.full_run_exact_quartiles(spark, tables)
+    assert "Sort [" not in _plan(result)
+    assert result.collect() == q.flag_outliers_discrete(spark, tables).collect()

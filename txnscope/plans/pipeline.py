@@ -13,14 +13,14 @@ from txnscope import schemas
 from txnscope.operators.clean import clean_joined, clean_transactions, split_schema_violations
 from txnscope.operators.enrich import enrich_transactions
 from txnscope.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, materialize_small, spread_small_input
-from txnscope.operators.outliers import attach_fences, outlier_order
+from txnscope.operators.outliers import attach_fences
 from txnscope.operators.quantiles import group_quartiles
 from txnscope.operators.reports import region_reports, region_trend
 from txnscope.operators.summaries import MONTHLY_KEYS, monthly_region
 from txnscope.sources.generate import generate_customers, generate_transactions
 from txnscope.sources.readers import load_customers, load_transactions, report_regions_frame
 from txnscope.session import fresh_dir
-from txnscope.sources.sinks import write_table
+from txnscope.sources.sinks import read_in_order, write_table
 
 log = logging.getLogger("txnscope.pipeline")
 
@@ -106,12 +106,15 @@ def run_pipeline(
     monthly = totals.orderBy(*[F.col(k).asc_nulls_first() for k in MONTHLY_KEYS])
     stats = group_quartiles(enriched, "Region", "Amount", method=quartiles, accuracy=accuracy)
     unsorted = attach_fences(enriched, stats, sort=False)
+    # Cleaned columns follow from the others, so the sort does not carry them.
+    sorted_rows = attach_fences(enriched.drop(*schemas.CLEAN_COLUMNS), stats)
+    outliers = clean_transactions(sorted_rows).select(*unsorted.columns)
     written = {}
     if write and write_parquet_copy:
-        # Parquet readers do not keep row order, so the copy needs no sort.  All that follows reads it.
-        written["outlib.tx_outliers"] = write_table(unsorted, f"{output_base}/outlib.tx_outliers")
+        # Sorted once: all that follows reads the copy, in its order where that matters.
+        written["outlib.tx_outliers"] = write_table(outliers, f"{output_base}/outlib.tx_outliers")
         unsorted = spark.read.parquet(written["outlib.tx_outliers"])
-    outliers = unsorted.orderBy(*outlier_order(unsorted))
+        outliers = read_in_order(spark, written["outlib.tx_outliers"])
     reports = region_reports(unsorted, report_regions)
     trend = region_trend(totals, report_regions)
     result = PipelineResult(transactions, customers, enriched, monthly, stats, outliers, reports, trend, written)
