@@ -92,6 +92,20 @@ def test_streams_spread_frequent_customers(spark, tables):
     assert stream.isStreaming and "__salt" in stream._jdf.queryExecution().analyzed().toString()
 
 
+def test_join_tasks_grow_with_the_transactions(spark, tables, scratch):
+    tx, people = q.payments(spark, tables), q.customers(spark, tables)
+    options = {"broadcast_max_rows": 0, "rows_per_task": 2}
+    joined = enrich_transactions(tx, people, **options)
+    planned = joined._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange hashpartitioning") == 2  # one for each side
+    assert joined.rdd.getNumPartitions() == 21 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plain = enrich_transactions(tx, people)
+    assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
+    jobs.clean_enrich_stream(spark, f"{tables}/payments.parquet", people, f"{scratch}/out", f"{scratch}/checkpoint", **options)
+    streamed = spark.read.parquet(f"{scratch}/out").select(*plain.columns)
+    assert streamed.exceptAll(plain).isEmpty() and plain.exceptAll(streamed).isEmpty()
+
+
 def test_restatements_shuffle_no_unused_columns(spark, tables):
     assert "PaymentMethod" not in _plan(monthly_restatements(q.payments(spark, tables), q.customers(spark, tables)))
 
