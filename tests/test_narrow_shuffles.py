@@ -150,3 +150,15 @@ def test_full_run_sorts_the_outlier_table_once(spark, tables):
     result = q.full_run_exact_quartiles(spark, tables)
     assert "Sort [" not in _plan(result)
     assert result.collect() == q.flag_outliers_discrete(spark, tables).collect()
+
+
+def test_masked_export_settles_transactions_once(spark, tables, monkeypatch):
+    computed, settled = spark.sparkContext.accumulator(0), q._settled
+
+    @F.udf("double")
+    def costly(amount):
+        computed.add(1)
+        return amount
+
+    monkeypatch.setattr(q, "_settled", lambda *at: settled(*at).withColumn("Amount", costly("Amount")))
+    assert q.masked_export(spark, tables).count() == computed.value == 30
